@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add ``name`` = 1-based place of each row in ``order`` (ties broken as sorted).
@@ -14,8 +16,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     window without ``partitionBy`` funnels the table into one task.  The sorted data is
     checkpointed once so both passes see the same partitioning.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
-                  .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    sorted_df = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                            .withColumn("_mid", F.monotonically_increasing_id()))
     counts = sorted_df.groupBy("_pid").count().orderBy("_pid").collect()
     offsets, running = [], 0
     for r in counts:

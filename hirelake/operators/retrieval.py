@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
 from ..rules import VECTOR_DIM
+from ..session import cut_lineage
 from .embedding import vector_problem
 
 SCORE_SCHEMA = StructType([StructField("query_id", LongType()), StructField("embedding_id", LongType()),
@@ -222,8 +223,8 @@ def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7,
 
     assigned = None
     for _ in range(max_rounds):
-        assigned = units.select("embedding_id", "model_name", "embedding").mapInPandas(
-            _assigner(spark, centroids), ASSIGN_SCHEMA).checkpoint(eager=True)
+        assigned = cut_lineage(units.select("embedding_id", "model_name", "embedding").mapInPandas(
+            _assigner(spark, centroids), ASSIGN_SCHEMA))
         sums = _centroids_of(assigned, units.select("embedding_id", "_u"))
         moved = 0.0
         reseeded = False

@@ -17,7 +17,7 @@ from .operators import ranking as RK
 from .plans import curation as PC
 from .plans import search as PS
 from .rules import DEFAULT_MODEL, ChunkSettings
-from .session import apply_defaults, new_work_dir
+from .session import apply_defaults, cut_lineage, new_work_dir
 from .sources import feeds as FD
 from .sources.tables import read_table
 
@@ -267,10 +267,175 @@ def ann_topk(spark, base, run_id: str = RUN_ID, pool: int = 40, probes: int = 8)
 
 def ann_recall(spark, base, run_id: str = RUN_ID, pool: int = 40, probes: int = 8):
     from .operators.reports import recall
-    vectors = current_vectors(spark, base).checkpoint()
+    vectors = cut_lineage(current_vectors(spark, base))
     assignments, centroids = RT.build_ann_index(vectors)
-    chunks = RT.gold_chunks(vectors, gold(spark, base, run_id)).checkpoint()
+    chunks = cut_lineage(RT.gold_chunks(vectors, gold(spark, base, run_id)))
     queries = _queries(spark, base)
     exact = RT.vector_topk(chunks, queries, pool=pool)
     approx = RT.ann_topk(chunks, assignments, centroids, queries, pool=pool, probes=probes)
     return recall(exact, approx, queries)
+
+
+# ---------------------------------------------------------------- tracker
+
+def _batch(spark, base, run_id: str = RUN_ID):
+    from .operators.tracker import TrackerBatch
+    return TrackerBatch(_t(spark, base, "tracker_actions"), gold(spark, base, run_id), _t(spark, base, "profiles"),
+                        _t(spark, base, "saved_jobs"), _t(spark, base, "applications"),
+                        _t(spark, base, "interview_notes"))
+
+
+def reject_actions(spark, base, run_id: str = RUN_ID):
+    return _batch(spark, base, run_id).rejected()
+
+
+def save_jobs(spark, base, run_id: str = RUN_ID):
+    return _batch(spark, base, run_id).saved_jobs()
+
+
+def set_stages(spark, base, run_id: str = RUN_ID):
+    return _batch(spark, base, run_id).applications_next()
+
+
+def append_notes(spark, base, run_id: str = RUN_ID):
+    return _batch(spark, base, run_id).notes_next()
+
+
+def audit_log(spark, base, run_id: str = RUN_ID):
+    return _batch(spark, base, run_id).audit_log()
+
+
+def tracker_replay(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    from .plans.tracker import replay
+    return replay(spark, _batch(spark, base, run_id), target or new_work_dir(spark, "tracker"))
+
+
+def list_applications(spark, base):
+    from .operators.reports import list_applications as run
+    return run(_t(spark, base, "applications"))
+
+
+def stale_applications(spark, base, as_of: str = "2026-01-01T00:00:00Z", days: int = 7):
+    from .operators.reports import stale_applications as run
+    return run(_t(spark, base, "applications"), as_of, days)
+
+
+def stage_board(spark, base):
+    from .operators.reports import stage_board as run
+    return run(_t(spark, base, "profiles"), _t(spark, base, "applications"))
+
+
+def _state(spark, base) -> dict:
+    names = ("profiles", "profile_skills", "saved_jobs", "applications", "interview_notes", "job_vectors")
+    return {n: _t(spark, base, n) for n in names}
+
+
+def constraint_violations(spark, base):
+    from .operators.integrity import constraint_violations as run
+    return run(_state(spark, base))
+
+
+def purge_profiles(spark, base, ids: tuple = (1,), target: str | None = None):
+    from .operators.integrity import purge_profiles as run
+    from .sources.storage import VersionedTable
+    report, nxt = run(_state(spark, base), list(ids))
+    target = target or new_work_dir(spark, "purge")
+    for name, df in nxt.items():
+        VersionedTable(spark, f"{target}/{name}").commit(df)
+    return report
+
+
+def state_scan(spark, base, run_id: str = RUN_ID):
+    from .sources.tables import state_scan as run
+    return run(spark, base, gold_builder=lambda: gold(spark, base, run_id))
+
+
+def catalog_stats(spark, base, run_id: str = RUN_ID):
+    from .operators.reports import catalog_stats as run
+    return run(lambda: gold(spark, base, run_id))
+
+
+def activity_stats(spark, base):
+    from .operators.reports import activity_stats as run
+    return run(_t(spark, base, "profiles"), _t(spark, base, "saved_jobs"), _t(spark, base, "applications"),
+               current_vectors(spark, base))
+
+
+def job_lookup(spark, base, run_id: str = RUN_ID):
+    ids = _t(spark, base, "saved_jobs").select("job_id").unionByName(
+        _t(spark, base, "applications").select("job_id")).unionByName(
+        _t(spark, base, "tracker_actions").select("job_id")).distinct()
+    cols = ["dedup_key", "source", "source_url", "apply_url", "company", "title", "location", "salary_min",
+            "salary_max", "tags", "description_text", "published_at", "ingested_at", "quality_score",
+            "relevance_score", "quality_flags", "extracted_skills", "is_data_ai_role"]
+    rows = C.gold_by_job(gold(spark, base, run_id)).select("job_id", F.lit(True).alias("_found"), *cols)
+    return ids.join(rows, "job_id", "left").select(
+        "job_id", F.coalesce("_found", F.lit(False)).alias("found"), *cols)
+
+
+# ---------------------------------------------------------------- profiles
+
+def upsert_profiles(spark, base):
+    from .operators.profiles import upsert_profiles as run
+    return run(_t(spark, base, "profiles"), _t(spark, base, "profile_updates"))
+
+
+def replace_skills(spark, base):
+    from .operators.profiles import replace_skills as run
+    return run(_t(spark, base, "profiles"), _t(spark, base, "profile_skills"), _t(spark, base, "profile_updates"))
+
+
+def profiles_with_skills(spark, base):
+    from .operators.profiles import profiles_with_skills as run
+    return run(_t(spark, base, "profiles"), _t(spark, base, "profile_skills"))
+
+
+def seed_profiles(spark, base, name: str = "Demo Candidate"):
+    from .operators.profiles import seed_profile
+    from .rules import DemoProfile
+    result, _, _ = seed_profile(spark, _t(spark, base, "profiles"), _t(spark, base, "profile_skills"),
+                                DemoProfile(display_name=name))
+    return result
+
+
+# ---------------------------------------------------------------- serving copy
+
+def export_json(spark, base, run_id: str = RUN_ID, folder: str | None = None):
+    from .operators.sync import export_json as run
+    return run(gold(spark, base, run_id), folder or new_work_dir(spark, "export"))
+
+
+def publish_snapshot(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    from .operators.sync import publish_snapshot as run
+    from .sources.storage import VersionedTable
+    report, _ = run(gold(spark, base, run_id), VersionedTable(spark, target or new_work_dir(spark, "serving")))
+    return report
+
+
+def gold_changes(spark, base, cutoff: str = "2025-10-01T00:00:00Z", run_id: str = RUN_ID):
+    from .functions.time import parse_iso_timestamp
+    from .operators.sync import gold_changes as run
+    postings = _postings(spark, base)
+    older = postings.where(parse_iso_timestamp(F.col("ingested_at")) < F.to_timestamp(F.lit(cutoff)))
+    old = C.to_gold(C.silver_jobs(C.bronze_jobs(older, run_id)))
+    return run(old, gold(spark, base, run_id))
+
+
+# ---------------------------------------------------------------- incremental embedding and refresh
+
+def embed_backfill(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, limit: int | None = None,
+                   target: str | None = None):
+    from .plans.embedding import embed_backfill as run
+    from .sources.tables import table_path
+    from .sources.vector_store import VectorStore
+    store = VectorStore(spark, target or new_work_dir(spark, "vectors"), base=table_path(base, "job_vectors"))
+    return run(spark, gold(spark, base, run_id), store, model, limit=limit)
+
+
+def refresh_catalog(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, target: str | None = None):
+    from .plans.embedding import refresh_catalog as run
+    from .sources.tables import table_path
+    from .sources.vector_store import VectorStore
+    target = target or new_work_dir(spark, "refresh")
+    store = VectorStore(spark, f"{target}/vectors", base=table_path(base, "job_vectors"))
+    return run(spark, _t(spark, base, "feed_pages"), store, run_id, target, model)

@@ -29,7 +29,7 @@ TITLE_BONUS = 55
 # Canonical skills in output order, each with its whole-word regex alternatives.
 SKILLS = (("python", ("python",)),
           ("sql", ("sql",)),
-          ("spark", ("spark", r"apache\s+spark", "pyspark")),
+          ("spark", ("spark", r"apache[ \t\n\r\f\x0B]+spark", "pyspark")),
           ("databricks", ("databricks",)),
           ("airflow", ("airflow",)),
           ("dbt", ("dbt",)),

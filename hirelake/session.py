@@ -48,14 +48,18 @@ def apply_defaults(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` first, then the SparkContext checkpoint folder.
+    Reads ``spark.checkpoint.dir`` first, then the SparkContext checkpoint folder.  Only a
+    local-mode session without either gets a fresh local folder; a cluster session must
+    name a shared one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.startswith("local"):
+            return ensure_checkpoint_dir(spark)
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -77,3 +81,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` under the checkpoint folder and return the truncated plan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
