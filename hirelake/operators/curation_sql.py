@@ -38,17 +38,19 @@ _SKILLS = "list_filter([" + ", ".join(
     f"CASE WHEN regexp_matches(st, '(?i){_word(alts)}') THEN '{name}' END" for name, alts in R.SKILLS) \
     + "], lambda x: x IS NOT NULL)"
 
-SCORED_CTE = f"""
-p AS (
+def layers_cte(source: str = "job_postings", px: str = "") -> str:
+    """CTEs ``{px}scored``, ``{px}silver`` and ``{px}gold`` over the posting rows of ``source``."""
+    return f"""
+{px}p AS (
   SELECT * REPLACE (regexp_replace(description_text, '{_WS}', ' ', 'g') AS description_text)
-  FROM job_postings
+  FROM {source}
 ),
-s AS (
+{px}s AS (
   SELECT *, lower(concat_ws(' ', coalesce(title, ''), coalesce(company, ''), coalesce(location, ''),
                             coalesce(description_text, ''), coalesce(array_to_string(tags, ' '), ''))) AS st
-  FROM p
+  FROM {px}p
 ),
-r AS (
+{px}r AS (
   SELECT *,
     coalesce(length(trim(description_text, ' ')) < 180, false) AS r_short_desc,
     coalesce(regexp_matches(title, '{_PLACEHOLDER}'), false) AS r_ph_title,
@@ -56,9 +58,9 @@ r AS (
     coalesce(length(trim(title, ' ')) < 4, false) AS r_short_title,
     coalesce(length(trim(company, ' ')) < 2, false) AS r_short_company,
     coalesce(NOT regexp_matches(source_url, '(?i)^https?://'), false) AS r_bad_url
-  FROM s
+  FROM {px}s
 ),
-scored AS (
+{px}scored AS (
   SELECT *,
     greatest(0, 100 - (40 * r_short_desc::INT + 35 * r_ph_title::INT + 25 * r_ph_desc::INT
                        + 20 * r_short_title::INT + 20 * r_short_company::INT + 10 * r_bad_url::INT))::INT
@@ -72,9 +74,29 @@ scored AS (
     sha256(concat_ws('||', {_part('company')}, {_part('title')}, {_part('location')})) AS dedup_key,
     {_iso('ingested_at')} AS ingested_at_ts,
     {_iso('published_at')} AS published_at_ts
-  FROM r
+  FROM {px}r
+),
+{px}silver AS (
+  SELECT job_id, source, source_native_id, source_url, apply_url, company, title, location, salary_min, salary_max,
+         tags, description_html, description_text, 'run-00000000' AS pipeline_run_id, ingested_at_ts,
+         published_at_ts, quality_score, relevance_score, quality_flags, extracted_skills, dedup_key,
+         quality_score >= 65 AS is_high_quality, relevance_score >= 55 AS is_data_ai_role
+  FROM {px}scored
+  QUALIFY row_number() OVER (PARTITION BY dedup_key ORDER BY quality_score DESC, published_at_ts DESC NULLS LAST,
+                                                            job_id ASC, ingested_at_ts DESC NULLS LAST) = 1
+),
+{px}gold AS (
+  SELECT job_id, source, source_native_id, source_url, apply_url, company, title, location, salary_min, salary_max,
+         tags, description_text, published_at_ts AS published_at, ingested_at_ts AS ingested_at, pipeline_run_id,
+         quality_score, relevance_score, quality_flags, extracted_skills, dedup_key, is_data_ai_role
+  FROM {px}silver WHERE is_high_quality
 )"""
 
+
+SCORED_CTE = layers_cte()
+SILVER_CTE = SCORED_CTE
+
+
 COLLAPSE_DESCRIPTION_SQL = f"""
 SELECT job_id, ingested_at, regexp_replace(description_text, '{_WS}', ' ', 'g') AS description_text
 FROM job_postings"""
@@ -96,23 +118,6 @@ SELECT job_id, source, source_native_id, source_url, apply_url, company, title,
        {_iso('ingested_at')} AS ingested_at_ts, {_iso('published_at')} AS published_at_ts
 FROM job_postings"""
 
-SILVER_CTE = f"""{SCORED_CTE},
-silver AS (
-  SELECT job_id, source, source_native_id, source_url, apply_url, company, title, location, salary_min, salary_max,
-         tags, description_html, description_text, 'run-00000000' AS pipeline_run_id, ingested_at_ts,
-         published_at_ts, quality_score, relevance_score, quality_flags, extracted_skills, dedup_key,
-         quality_score >= 65 AS is_high_quality, relevance_score >= 55 AS is_data_ai_role
-  FROM scored
-  QUALIFY row_number() OVER (PARTITION BY dedup_key ORDER BY quality_score DESC, published_at_ts DESC NULLS LAST,
-                                                            job_id ASC, ingested_at_ts DESC NULLS LAST) = 1
-),
-gold AS (
-  SELECT job_id, source, source_native_id, source_url, apply_url, company, title, location, salary_min, salary_max,
-         tags, description_text, published_at_ts AS published_at, ingested_at_ts AS ingested_at, pipeline_run_id,
-         quality_score, relevance_score, quality_flags, extracted_skills, dedup_key, is_data_ai_role
-  FROM silver WHERE is_high_quality
-)"""
-
 SILVER_JOBS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
 GOLD_JOBS_SQL = f"WITH {SILVER_CTE} SELECT * FROM gold"
 CURATION_METRICS_SQL = f"""WITH {SILVER_CTE}

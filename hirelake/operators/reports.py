@@ -18,8 +18,8 @@ def catalog_stats(gold_builder) -> DataFrame:
         row = gold.agg(
             F.count(F.lit(1)).alias("total_jobs"),
             F.count_if(F.col("quality_score") >= 80).cast("bigint").alias("high_quality_jobs"),
-            F.round(F.sum("quality_score").cast("decimal(38,6)") / F.count("quality_score"), 1)
-             .cast("double").alias("avg_quality"),
+            (F.expr("(20 * sum(quality_score) + count(quality_score)) div (2 * count(quality_score))") / 10.0)
+             .alias("avg_quality"),
             F.max("ingested_at").alias("last_ingested_at"))
         row.first()
         return row
