@@ -10,7 +10,8 @@ No group is unbounded: a hot cell or model is split into more blocks, and a bloc
 memory is ``chunk_block x query_block`` doubles.
 
 The inverted-file index (Jégou et al., 2011) assigns every chunk to the cosine cell of
-its nearest centroid; approximate search scores only the cells nearest each query.
+its nearest centroid, with a spill copy in its second-nearest cell; approximate search
+scores only the cells nearest each query.
 """
 
 from __future__ import annotations
@@ -164,19 +165,26 @@ def _assigner(spark: SparkSession, centroids: dict):
                 x /= np.linalg.norm(x, axis=1)[:, None]
                 sims = x @ cents[model].T
                 best = np.argmax(sims, axis=1)
+                if sims.shape[1] > 1:
+                    masked = sims.copy()
+                    masked[np.arange(len(best)), best] = -np.inf
+                    spill = np.argmax(masked, axis=1)
+                else:
+                    spill = best
                 out.append(pd.DataFrame({"embedding_id": part["embedding_id"].to_numpy(), "model_name": model,
                                          "cell": best.astype(np.int32),
-                                         "cos": sims[np.arange(len(best)), best]}))
+                                         "cos": sims[np.arange(len(best)), best],
+                                         "spill": spill.astype(np.int32)}))
             if out:
                 yield pd.concat(out, ignore_index=True)
     return assign
 
 
-ASSIGN_SCHEMA = "embedding_id bigint, model_name string, cell int, cos double"
+ASSIGN_SCHEMA = "embedding_id bigint, model_name string, cell int, cos double, spill int"
 
 
 def _centroids_of(assigned: DataFrame, units: DataFrame) -> dict:
-    sums = (assigned.select("embedding_id", "cell").join(units, "embedding_id")
+    sums = (assigned.select("embedding_id", "model_name", "cell").join(units, "embedding_id")
             .groupBy("model_name", "cell").agg(Summarizer.sum(F.col("_u")).alias("s"))
             .select("model_name", "cell", vector_to_array("s").alias("s")).collect())
     out: dict = {}
@@ -185,50 +193,14 @@ def _centroids_of(assigned: DataFrame, units: DataFrame) -> dict:
     return out
 
 
-def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7, max_iter: int = 40,
-                    tol: float = 1e-10, max_rounds: int = 30):
-    """Assign each model's chunks to cosine cells; returns (assignments, centroids).
-
-    Cells default to round(sqrt(chunk count)) per model.  Spark ML's k-means (cosine)
-    seeds the centroids; Lloyd rounds then run until every chunk sits in the cell of its
-    most similar centroid and every centroid is the normalized mean of its members.  An
-    empty cell is re-seeded with the chunk farthest from its own centroid.  Centroids are
-    at most cells x dim doubles per model and are broadcast; their size is checked.
-    """
-    spark = vectors.sparkSession
-    units = vectors.select("embedding_id", "model_name", "embedding",
-                           array_to_vector(_unit(F.col("embedding"))).alias("_u")).cache()
-    counts = {r["model_name"]: (int(r["n"]), int(r["d"])) for r in units.groupBy("model_name").agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("embedding").alias("d")).collect()}
-    centroids: dict = {}
-    for model, (n, distinct) in counts.items():
-        k = cells if cells else max(1, int(round(math.sqrt(n))))
-        if k * VECTOR_DIM * 8 > MAX_CENTROID_BYTES:
-            raise ValueError(f"{k} cells of model {model} exceed the centroid broadcast budget")
-        rows = units.where(F.col("model_name") == model)
-        if k == 1:
-            centroids[model] = None
-            continue
-        km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, distanceMeasure="cosine",
-                    featuresCol="_u", predictionCol="_c").fit(rows)
-        c = np.asarray([np.asarray(v, dtype=np.float64) for v in km.clusterCenters()])
-        centroids[model] = c
-    dims = {}
-    for model in counts:
-        if centroids[model] is None:
-            centroids[model] = np.ones((1, VECTOR_DIM)) / math.sqrt(VECTOR_DIM)
-        c = centroids[model]
-        centroids[model] = c / np.linalg.norm(c, axis=1)[:, None]
-        dims[model] = c.shape[0]
-
+def _lloyd(spark: SparkSession, units: DataFrame, distinct: dict, centroids: dict, tol: float, max_rounds: int):
+    """Lloyd rounds to a fixed point; returns (assignments, centroids, objective per model)."""
     assigned = None
     for _ in range(max_rounds):
         assigned = cut_lineage(units.select("embedding_id", "model_name", "embedding").mapInPandas(
             _assigner(spark, centroids), ASSIGN_SCHEMA))
         sums = _centroids_of(assigned, units.select("embedding_id", "_u"))
-        moved = 0.0
-        reseeded = False
-        new = {}
+        moved, reseeded, new = 0.0, False, {}
         for model, c in centroids.items():
             k = c.shape[0]
             fresh = c.copy()
@@ -236,25 +208,73 @@ def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7,
             empty = [i for i in range(k) if i not in members]
             for i, s in members.items():
                 fresh[i] = s / np.linalg.norm(s)
-            if empty and counts[model][1] >= k:
+            if empty and distinct[model] >= k:
                 far = assigned.where(F.col("model_name") == model).orderBy("cos", "embedding_id") \
                     .limit(len(empty)).select("embedding_id").collect()
                 ids = [r[0] for r in far]
                 vecs = units.where(F.col("embedding_id").isin(ids)).select("embedding_id", "embedding").collect()
                 by_id = {r[0]: np.asarray(r[1], dtype=np.float64) for r in vecs}
                 for i, eid in zip(empty, ids):
-                    v = by_id[eid]
-                    fresh[i] = v / np.linalg.norm(v)
+                    fresh[i] = by_id[eid] / np.linalg.norm(by_id[eid])
                 reseeded = True
             moved = max(moved, float(np.max(np.abs(fresh - c))))
             new[model] = fresh
         centroids = new
         if moved <= tol and not reseeded:
             break
+    objective = {r[0]: float(r[1]) for r in assigned.groupBy("model_name").agg(F.sum("cos")).collect()}
+    return assigned, centroids, objective
+
+
+def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7, max_iter: int = 40,
+                    tol: float = 1e-10, max_rounds: int = 30, restarts: int = 2):
+    """Assign each model's chunks to cosine cells; returns (assignments, centroids).
+
+    Cells default to round(sqrt(chunk count)) per model.  Each of ``restarts`` runs seeds
+    centroids with Spark ML's k-means (cosine distance) and continues with distributed
+    Lloyd rounds until every chunk sits in the cell of its most similar centroid and every
+    centroid is the normalized mean of its members; the run with the highest total cosine
+    wins, per model.  An empty cell is re-seeded with the chunk farthest from its own
+    centroid.  Centroids are cells x dim doubles per model and are broadcast to the
+    assignment tasks; their size is checked against a fixed budget.
+    """
+    spark = vectors.sparkSession
+    units = vectors.select("embedding_id", "model_name", "embedding",
+                           array_to_vector(_unit(F.col("embedding"))).alias("_u")).cache()
+    counts = {r["model_name"]: (int(r["n"]), int(r["d"])) for r in units.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("embedding").alias("d")).collect()}
+    distinct = {m: d for m, (_, d) in counts.items()}
+    ks = {m: (cells if cells else max(1, int(round(math.sqrt(n))))) for m, (n, _) in counts.items()}
+    for model, k in ks.items():
+        if k * VECTOR_DIM * 8 > MAX_CENTROID_BYTES:
+            raise ValueError(f"{k} cells of model {model} exceed the centroid broadcast budget")
+    best: dict = {}
+    for attempt in range(restarts):
+        seeds = {}
+        for model, k in ks.items():
+            if k == 1:
+                seeds[model] = np.ones((1, VECTOR_DIM)) / math.sqrt(VECTOR_DIM)
+                continue
+            km = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=1e-9, distanceMeasure="cosine",
+                        initMode="k-means||" if attempt % 2 == 0 else "random",
+                        featuresCol="_u", predictionCol="_c").fit(units.where(F.col("model_name") == model))
+            c = np.asarray([np.asarray(v, dtype=np.float64) for v in km.clusterCenters()])
+            if c.shape[0] < k:
+                c = np.vstack([c, np.tile(c[:1], (k - c.shape[0], 1))])
+            seeds[model] = c / np.linalg.norm(c, axis=1)[:, None]
+        _, fitted, objective = _lloyd(spark, units, distinct, seeds, tol, max_rounds)
+        for model, c in fitted.items():
+            if model not in best or objective.get(model, 0.0) > best[model][0]:
+                best[model] = (objective.get(model, 0.0), c)
+        if all(ks[m] == 1 for m in ks):
+            break
+    centroids = {m: c for m, (_, c) in best.items()}
+    assigned = cut_lineage(units.select("embedding_id", "model_name", "embedding").mapInPandas(
+        _assigner(spark, centroids), ASSIGN_SCHEMA))
     units.unpersist()
     centroid_rows = [(m, int(i), [float(x) for x in c[i]]) for m, c in centroids.items() for i in range(c.shape[0])]
     centroid_df = spark.createDataFrame(centroid_rows, "model_name string, cell int, centroid array<double>")
-    return assigned.select("embedding_id", "model_name", "cell"), centroid_df
+    return assigned.select("embedding_id", "model_name", "cell", "spill"), centroid_df
 
 
 def _prober(spark: SparkSession, centroids: dict, probes: int):
@@ -283,7 +303,12 @@ def _prober(spark: SparkSession, centroids: dict, probes: int):
 
 def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, queries: DataFrame,
              pool=40, probes: int = 8, **blocks) -> DataFrame:
-    """Approximate top pool: exact similarity over the ``probes`` cells nearest each query."""
+    """Approximate top pool: exact similarity over the ``probes`` cells nearest each query.
+
+    Each chunk is listed in its own cell and, as a spill copy, in its second-nearest cell,
+    so a neighbour just across a cell boundary is still found; a chunk reached through
+    both of its cells is scored once per block and de-duplicated before the cut.
+    """
     spark = chunks.sparkSession
     cents: dict = {}
     for r in centroids.orderBy("model_name", "cell").collect():
@@ -293,7 +318,9 @@ def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, qu
     q = _query_side(queries, pool_col)
     probed = q.mapInPandas(_prober(spark, cents, probes),
                            "query_id bigint, model_name string, cell int, qvec array<float>, pool int")
-    c = chunks.join(assignments.select("embedding_id", "cell"), "embedding_id")
-    scores = block_scores(c, probed, **blocks)
+    cells = F.array_distinct(F.array("cell", F.coalesce("spill", "cell"))) if "spill" in assignments.columns \
+        else F.array("cell")
+    c = chunks.join(assignments.select("embedding_id", F.explode(cells).alias("cell")), "embedding_id")
+    scores = block_scores(c, probed, **blocks).dropDuplicates(["query_id", "embedding_id"])
     max_pool = pool if isinstance(pool, int) else 1000
     return top_pool(scores, q.select("query_id", "pool"), max_pool)

@@ -255,7 +255,7 @@ def search_jobs_compact(spark, base, run_id: str = RUN_ID):
 
 def ann_index_build(spark, base, cells: int | None = None):
     assignments, _ = RT.build_ann_index(current_vectors(spark, base), cells=cells)
-    return assignments
+    return assignments.select("embedding_id", "model_name", "cell")
 
 
 def ann_topk(spark, base, run_id: str = RUN_ID, pool: int = 40, probes: int = 8):
