@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..rules import STAGES, VECTOR_DIM
@@ -39,11 +39,10 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[table]
         parts += [_rows(df, table, f"not_null:{c}", F.col(c).isNull()) for c in cols]
     for table, key in UNIQUE.items():
-        df = tables[table]
-        w = Window.partitionBy(*key)
-        counted = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])) \
-                    .withColumn("_n", F.count(F.lit(1)).over(w))
-        parts.append(_rows(counted, table, "unique:" + ",".join(key), F.col("_n") > 1))
+        df = tables[table].where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
+        # Repeated keys via a grouped count (combined map-side), then a semi join back.
+        repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+        parts.append(_rows(df.join(repeated, key, "left_semi"), table, "unique:" + ",".join(key), F.lit(True)))
     profile_ids = tables["profiles"].select(F.col("profile_id").alias("_pid")).distinct()
     for table in ("profile_skills", "saved_jobs", "applications"):
         df = tables[table].where(F.col("profile_id").isNotNull())

@@ -226,7 +226,7 @@ def _lloyd(spark: SparkSession, units: DataFrame, distinct: dict, centroids: dic
     return assigned, centroids, objective
 
 
-def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7, max_iter: int = 40,
+def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7, max_iter: int = 10,
                     tol: float = 1e-10, max_rounds: int = 30, restarts: int = 2):
     """Assign each model's chunks to cosine cells; returns (assignments, centroids).
 

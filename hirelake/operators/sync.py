@@ -16,11 +16,17 @@ RUN_COLUMNS = ("pipeline_run_id", "ingested_at")
 
 
 def export_json(gold: DataFrame, folder: str | None = None) -> DataFrame:
-    """One JSON document per Gold row (all 21 columns, ISO-8601 UTC timestamps)."""
+    """One JSON document per Gold row (all 21 columns, ISO-8601 UTC timestamps).
+
+    With ``folder`` the documents are written as JSON-lines files and the result is read
+    back from them, so the Gold plan runs once.
+    """
     docs = gold.select("dedup_key", F.to_json(F.struct(*gold.columns), JSON_OPTIONS).alias("json"))
-    if folder:
-        docs.select("json").write.mode("overwrite").text(folder)
-    return docs
+    if not folder:
+        return docs
+    docs.select("json").write.mode("overwrite").text(folder)
+    lines = gold.sparkSession.read.text(folder)
+    return lines.select(F.get_json_object("value", "$.dedup_key").alias("dedup_key"), F.col("value").alias("json"))
 
 
 class DuplicateKeyError(RuntimeError):
@@ -31,14 +37,19 @@ def duplicate_ids(gold: DataFrame) -> DataFrame:
     return gold.groupBy("job_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def publish_snapshot(gold: DataFrame, table: VersionedTable | None) -> tuple[DataFrame, bool]:
+def publish_snapshot(gold: DataFrame, table: VersionedTable | None,
+                     raise_on_duplicates: bool = False) -> tuple[DataFrame, bool]:
     """Publish Gold as a new serving version keyed by ``job_id``, or refuse on duplicates.
 
     Returns (report, published).  The key check runs before any write; the new version
-    becomes current only after it is completely written.
+    becomes current only after it is completely written.  On duplicate ids nothing is
+    written and the report lists each repeated id with its count (or, with
+    ``raise_on_duplicates``, ``DuplicateKeyError`` is raised).
     """
     dups = duplicate_ids(gold)
     if not dups.isEmpty():
+        if raise_on_duplicates:
+            raise DuplicateKeyError(f"{dups.count()} job ids occur more than once; nothing published")
         return dups.select("job_id", F.lit("duplicate_key").alias("status"), F.col("n").cast("bigint")), False
     if table is not None:
         table.commit(gold)

@@ -27,23 +27,29 @@ def normalized_from_pages(pages: DataFrame, quarantine: str | None = None) -> Da
 
 
 def write_layers(spark: SparkSession, normalized: DataFrame, run_id: str, target: str,
-                 fmt: str = "parquet") -> dict:
-    """Write Bronze, Silver and Gold under ``target``, replacing data and schema.
+                 fmt: str = "parquet", namespace: str | None = None) -> dict:
+    """Write Bronze, Silver and Gold, replacing data and schema, and return them read back.
 
-    Nothing is written when the input is empty.  Returns the written layers read back.
+    Layers go to ``<target>/<layer>`` paths, or, with ``namespace``, to the catalog tables
+    ``<namespace>.<layer>_jobs`` (the namespace is created when absent).  Nothing is
+    written when the input is empty.  Each layer is built from the previous one as written.
     """
     if normalized.isEmpty():
         raise FD.EmptyFeedError("no posting to curate; nothing written")
+    if namespace:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     layers = {}
-    bronze = C.bronze_jobs(normalized, run_id)
-    overwrite_table(bronze, f"{target}/bronze", fmt)
-    layers["bronze"] = spark.read.format(fmt).load(f"{target}/bronze")
-    silver = C.silver_jobs(layers["bronze"])
-    overwrite_table(silver, f"{target}/silver", fmt)
-    layers["silver"] = spark.read.format(fmt).load(f"{target}/silver")
-    gold = C.to_gold(layers["silver"])
-    overwrite_table(gold, f"{target}/gold", fmt)
-    layers["gold"] = spark.read.format(fmt).load(f"{target}/gold")
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        if namespace:
+            overwrite_table(df, None, fmt, table=f"{namespace}.{name}_jobs")
+            return spark.table(f"{namespace}.{name}_jobs")
+        overwrite_table(df, f"{target}/{name}", fmt)
+        return spark.read.format(fmt).load(f"{target}/{name}")
+
+    layers["bronze"] = write("bronze", C.bronze_jobs(normalized, run_id))
+    layers["silver"] = write("silver", C.silver_jobs(layers["bronze"]))
+    layers["gold"] = write("gold", C.to_gold(layers["silver"]))
     return layers
 
 
