@@ -44,6 +44,30 @@ def whole_word_regex(alternatives) -> str:
     return WORD_BEFORE + "(?:" + "|".join(alternatives) + ")" + WORD_AFTER
 
 
+def _literal_prefix(alternative: str) -> tuple[str, str]:
+    i = 0
+    while i < len(alternative) and (alternative[i].isalnum() or alternative[i] in " _"):
+        i += 1
+    return alternative[:i], alternative[i:]
+
+
+def has_whole_word(col: Column, alternatives) -> Column:
+    """True when lower-case ``col`` holds any alternative as a whole word.
+
+    Each alternative is its own pattern that starts with its literal prefix and checks the
+    preceding character with a fixed-length look-behind after it, so the JVM regex engine
+    can skip ahead with a literal search instead of trying every position.
+    """
+    tests = []
+    for alt in alternatives:
+        prefix, rest = _literal_prefix(alt)
+        tests.append(col.rlike(f"{prefix}(?<![A-Za-z0-9_]{prefix}){rest}{WORD_AFTER}"))
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return F.coalesce(out, F.lit(False))
+
+
 def round_half_up(col: Column, digits: int) -> Column:
     """Round half up on the decimal value: floor(x * 10^d + 0.5) / 10^d."""
     scale = float(10 ** digits)

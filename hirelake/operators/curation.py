@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rules as R
-from ..functions.text import collapse_ascii_spaces, whole_word_regex
+from ..functions.text import collapse_ascii_spaces, has_whole_word
 from ..functions.time import parse_iso_timestamp
 from ..schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -79,19 +79,18 @@ def _quality_flags() -> Column:
 
 
 def relevance_score_col(title: Column, search_text: Column) -> Column:
-    """+55 for a Data/AI title phrase, then whole-word keyword bonuses; capped at 100."""
+    """+55 for a Data/AI title phrase, then whole-word keyword bonuses on the lower-case
+    search text; capped at 100."""
     title_regex = "(?i)(?:" + "|".join(R.DATA_AI_TITLE_PHRASES) + ")"
     total = F.when(F.coalesce(title.rlike(title_regex), F.lit(False)), R.TITLE_BONUS).otherwise(0)
     for points, words in R.RELEVANCE_KEYWORDS:
-        total = total + F.when(F.coalesce(search_text.rlike("(?i)" + whole_word_regex(words)), F.lit(False)),
-                               points).otherwise(0)
+        total = total + F.when(has_whole_word(search_text, words), points).otherwise(0)
     return F.least(F.lit(100), total).cast("int")
 
 
 def extracted_skills_col(search_text: Column) -> Column:
-    """Canonical skills named in the search text, aliases included, in fixed order."""
-    tagged = [F.when(search_text.rlike("(?i)" + whole_word_regex(alts)), F.lit(name))
-              for name, alts in R.SKILLS]
+    """Canonical skills named in the (lower-case) search text, aliases included, in fixed order."""
+    tagged = [F.when(has_whole_word(search_text, alts), F.lit(name)) for name, alts in R.SKILLS]
     return F.filter(F.array(*tagged), lambda x: x.isNotNull())
 
 

@@ -85,15 +85,17 @@ def _block_scorer(keep_all: bool):
 
 
 def block_scores(chunks: DataFrame, queries: DataFrame, keep_all: bool = False,
-                 chunk_block: int = 4096, query_block: int = 512) -> DataFrame:
+                 chunk_block: int = 4096, query_block: int = 512, count_from: DataFrame | None = None) -> DataFrame:
     """Score queries against chunks of the same model and cell, block by block.
 
     ``chunks``: model_name, cell, embedding_id, job_id, chunk_index, embedding.
     ``queries``: model_name, cell, query_id, qvec, pool (cells the query probes, one row each).
+    ``count_from``: a cheaper superset of ``chunks`` (model_name, cell) used only to size
+    the blocks, so block sizing does not run the chunk plan's filters twice.
     Returns the local top ``pool`` per query and block (or every pair with ``keep_all``).
     """
     spark = chunks.sparkSession
-    chunk_counts = chunks.groupBy("model_name", "cell").count().collect()
+    chunk_counts = (count_from if count_from is not None else chunks).groupBy("model_name", "cell").count().collect()
     query_counts = queries.groupBy("model_name").agg(F.countDistinct("query_id").alias("n")).collect()
     csub = spark.createDataFrame([(r["model_name"], int(r["cell"]), max(1, math.ceil(r["count"] / chunk_block)))
                                   for r in chunk_counts], "model_name string, cell int, n_csub int")
@@ -134,12 +136,13 @@ def cosine_similarity(chunks: DataFrame, queries: DataFrame, **blocks) -> DataFr
 
 
 def vector_topk(chunks: DataFrame, queries: DataFrame, pool=40, max_pool: int | None = None,
-                **blocks) -> DataFrame:
+                count_from: DataFrame | None = None, **blocks) -> DataFrame:
     """Exact nearest chunks per query; ``pool`` is an int or a Column of ``queries``."""
     pool_col = pool if not isinstance(pool, int) else F.lit(pool)
     q = _query_side(queries, pool_col).withColumn("cell", F.lit(0))
     max_pool = max_pool or (pool if isinstance(pool, int) else 1000)
-    scores = block_scores(chunks.withColumn("cell", F.lit(0)), q, **blocks)
+    sizing = count_from.select("model_name", F.lit(0).alias("cell")) if count_from is not None else None
+    scores = block_scores(chunks.withColumn("cell", F.lit(0)), q, count_from=sizing, **blocks)
     return top_pool(scores, q.select("query_id", "pool"), max_pool)
 
 
@@ -321,6 +324,7 @@ def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, qu
     cells = F.array_distinct(F.array("cell", F.coalesce("spill", "cell"))) if "spill" in assignments.columns \
         else F.array("cell")
     c = chunks.join(assignments.select("embedding_id", F.explode(cells).alias("cell")), "embedding_id")
-    scores = block_scores(c, probed, **blocks).dropDuplicates(["query_id", "embedding_id"])
+    sizing = assignments.select("model_name", F.explode(cells).alias("cell"))
+    scores = block_scores(c, probed, count_from=sizing, **blocks).dropDuplicates(["query_id", "embedding_id"])
     max_pool = pool if isinstance(pool, int) else 1000
     return top_pool(scores, q.select("query_id", "pool"), max_pool)

@@ -21,7 +21,7 @@ def candidates(requests: DataFrame, chunks: DataFrame, gold: DataFrame, pool=40)
     """Best chunk per (request, posting) inside each request's exact top pool."""
     queries = RT.usable_queries(requests)
     pools = RT.vector_topk(RT.gold_chunks(chunks, gold), queries, pool=pool,
-                           max_pool=pool if isinstance(pool, int) else 80)
+                           max_pool=pool if isinstance(pool, int) else 80, count_from=chunks)
     return RK.best_chunk(pools)
 
 

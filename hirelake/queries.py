@@ -203,8 +203,9 @@ def cosine_similarity(spark, base):
 
 
 def vector_topk(spark, base, run_id: str = RUN_ID, pool: int = 40):
-    chunks = RT.gold_chunks(current_vectors(spark, base), gold(spark, base, run_id))
-    return RT.vector_topk(chunks, _queries(spark, base), pool=pool)
+    vectors = current_vectors(spark, base)
+    chunks = RT.gold_chunks(vectors, gold(spark, base, run_id))
+    return RT.vector_topk(chunks, _queries(spark, base), pool=pool, count_from=vectors)
 
 
 def best_chunk(spark, base, run_id: str = RUN_ID, pool: int = 40):
