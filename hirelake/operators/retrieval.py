@@ -186,34 +186,72 @@ def _assigner(spark: SparkSession, centroids: dict):
 ASSIGN_SCHEMA = "embedding_id bigint, model_name string, cell int, cos double, spill int"
 
 
-def _centroids_of(assigned: DataFrame, units: DataFrame) -> dict:
-    sums = (assigned.select("embedding_id", "model_name", "cell").join(units, "embedding_id")
-            .groupBy("model_name", "cell").agg(Summarizer.sum(F.col("_u")).alias("s"))
-            .select("model_name", "cell", vector_to_array("s").alias("s")).collect())
-    out: dict = {}
-    for r in sums:
-        out.setdefault(r["model_name"], {})[int(r["cell"])] = np.asarray(r["s"], dtype=np.float64)
-    return out
+def _cell_sums(spark: SparkSession, centroids: dict):
+    """mapInPandas function emitting, per batch, each cell's sum of unit vectors and cosines.
+
+    One Lloyd round therefore shuffles at most cells rows per model and task, never the
+    vectors themselves.
+    """
+    bc = spark.sparkContext.broadcast({m: c for m, c in centroids.items()})
+
+    def sums(batches):
+        cents = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for model, part in pdf.groupby("model_name", sort=False):
+                x = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+                x /= np.linalg.norm(x, axis=1)[:, None]
+                sims = x @ cents[model].T
+                best = np.argmax(sims, axis=1)
+                k = sims.shape[1]
+                total = np.zeros((k, x.shape[1]))
+                np.add.at(total, best, x)
+                n = np.bincount(best, minlength=k)
+                cos = np.bincount(best, weights=sims[np.arange(len(best)), best], minlength=k)
+                hit = np.nonzero(n)[0]
+                out.append(pd.DataFrame({"model_name": model, "cell": hit.astype(np.int32),
+                                         "s": list(total[hit]), "n": n[hit].astype(np.int64), "cos": cos[hit]}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+    return sums
+
+
+SUMS_SCHEMA = "model_name string, cell int, s array<double>, n bigint, cos double"
+
+
+def _round(spark: SparkSession, units: DataFrame, centroids: dict):
+    """One Lloyd round: per model, {cell: summed unit vector} and the total cosine."""
+    rows = (units.select("model_name", "embedding").mapInPandas(_cell_sums(spark, centroids), SUMS_SCHEMA)
+            .groupBy("model_name", "cell")
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s"), F.sum("cos").alias("cos"))
+            .collect())
+    sums: dict = {}
+    objective: dict = {}
+    for r in rows:
+        sums.setdefault(r["model_name"], {})[int(r["cell"])] = np.asarray(r["s"], dtype=np.float64)
+        objective[r["model_name"]] = objective.get(r["model_name"], 0.0) + float(r["cos"])
+    return sums, objective
 
 
 def _lloyd(spark: SparkSession, units: DataFrame, distinct: dict, centroids: dict, tol: float, max_rounds: int):
-    """Lloyd rounds to a fixed point; returns (assignments, centroids, objective per model)."""
-    assigned = None
+    """Lloyd rounds to a fixed point; returns (centroids, objective per model)."""
+    objective: dict = {}
     for _ in range(max_rounds):
-        assigned = cut_lineage(units.select("embedding_id", "model_name", "embedding").mapInPandas(
-            _assigner(spark, centroids), ASSIGN_SCHEMA))
-        sums = _centroids_of(assigned, units.select("embedding_id", "_u"))
+        sums, objective = _round(spark, units, centroids)
         moved, reseeded, new = 0.0, False, {}
         for model, c in centroids.items():
             k = c.shape[0]
             fresh = c.copy()
             members = sums.get(model, {})
             empty = [i for i in range(k) if i not in members]
-            for i, s in members.items():
-                fresh[i] = s / np.linalg.norm(s)
+            for i, v in members.items():
+                fresh[i] = v / np.linalg.norm(v)
             if empty and distinct[model] >= k:
-                far = assigned.where(F.col("model_name") == model).orderBy("cos", "embedding_id") \
-                    .limit(len(empty)).select("embedding_id").collect()
+                assigned = units.select("embedding_id", "model_name", "embedding").where(
+                    F.col("model_name") == model).mapInPandas(_assigner(spark, {model: c}), ASSIGN_SCHEMA)
+                far = assigned.orderBy("cos", "embedding_id").limit(len(empty)).select("embedding_id").collect()
                 ids = [r[0] for r in far]
                 vecs = units.where(F.col("embedding_id").isin(ids)).select("embedding_id", "embedding").collect()
                 by_id = {r[0]: np.asarray(r[1], dtype=np.float64) for r in vecs}
@@ -225,8 +263,7 @@ def _lloyd(spark: SparkSession, units: DataFrame, distinct: dict, centroids: dic
         centroids = new
         if moved <= tol and not reseeded:
             break
-    objective = {r[0]: float(r[1]) for r in assigned.groupBy("model_name").agg(F.sum("cos")).collect()}
-    return assigned, centroids, objective
+    return centroids, objective
 
 
 def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7, max_iter: int = 10,
@@ -243,7 +280,7 @@ def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7,
     """
     spark = vectors.sparkSession
     units = vectors.select("embedding_id", "model_name", "embedding",
-                           array_to_vector(_unit(F.col("embedding"))).alias("_u")).cache()
+                           array_to_vector(_unit(F.col("embedding"))).alias("_u")).persist()
     counts = {r["model_name"]: (int(r["n"]), int(r["d"])) for r in units.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("embedding").alias("d")).collect()}
     distinct = {m: d for m, (_, d) in counts.items()}
@@ -265,7 +302,7 @@ def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7,
             if c.shape[0] < k:
                 c = np.vstack([c, np.tile(c[:1], (k - c.shape[0], 1))])
             seeds[model] = c / np.linalg.norm(c, axis=1)[:, None]
-        _, fitted, objective = _lloyd(spark, units, distinct, seeds, tol, max_rounds)
+        fitted, objective = _lloyd(spark, units, distinct, seeds, tol, max_rounds)
         for model, c in fitted.items():
             if model not in best or objective.get(model, 0.0) > best[model][0]:
                 best[model] = (objective.get(model, 0.0), c)

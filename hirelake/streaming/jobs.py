@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import curation as C
 from ..operators import embedding as E
 from ..operators.sync import apply_changes, gold_changes
-from ..operators.tracker import PAIR, TrackerBatch, apply_stage_stats, merge_stage_stats
+from ..operators.tracker import TrackerBatch, apply_stage_stats, merge_stage_stats
 from ..rules import DEFAULT_MODEL, ChunkSettings
 from ..schemas import FEED_PAGES, JOB_POSTINGS, SILVER_COLUMNS, TRACKER_ACTIONS
 from ..sources import feeds as FD
@@ -186,4 +186,4 @@ def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, f
     return serving.read()
 
 
-__all__ = ["stream_curation", "stream_embed_backfill", "stream_tracker_actions", "incremental_sync", "PAIR"]
+__all__ = ["stream_curation", "stream_embed_backfill", "stream_tracker_actions", "incremental_sync"]
