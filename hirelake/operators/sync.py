@@ -24,7 +24,7 @@ def export_json(gold: DataFrame, folder: str | None = None) -> DataFrame:
     docs = gold.select("dedup_key", F.to_json(F.struct(*gold.columns), JSON_OPTIONS).alias("json"))
     if not folder:
         return docs
-    docs.select("json").write.mode("overwrite").text(folder)
+    docs.select("json").write.mode("errorifexists").text(folder)
     lines = gold.sparkSession.read.text(folder)
     return lines.select(F.get_json_object("value", "$.dedup_key").alias("dedup_key"), F.col("value").alias("json"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import embedding as E
 from ..operators.sync import publish_snapshot
 from ..rules import DEFAULT_MODEL, ChunkSettings
-from ..sources.storage import VersionedTable, read_text, write_text
+from ..sources.storage import VersionedTable, mark, marks
 from ..sources.vector_store import VectorStore
 from . import curation as PC
 
@@ -44,24 +44,20 @@ def refresh_catalog(spark: SparkSession, pages: DataFrame, store: VectorStore, r
                     model: str = DEFAULT_MODEL, run_time=None) -> DataFrame:
     """Curate landed pages, embed new Gold postings, publish the serving snapshot.
 
-    Stages record completion in ``<target>/_STAGE``; a rerun after a stop resumes after
-    the last finished stage (curation, then embedding, then publication).
+    Each finished stage leaves a marker in ``<target>/_stages``; a rerun after a stop
+    skips finished curation, re-embeds nothing already committed, and publishes.
     """
-    stage_file = f"{target}/_STAGE"
-    done = (read_text(spark, stage_file) or "").split()
+    stages = f"{target}/_stages"
+    done = marks(spark, stages)
     if "curated" not in done:
         PC.curation_run(spark, pages, run_id, f"{target}/layers")
-        done.append("curated")
-        write_text(spark, stage_file, " ".join(done))
+        mark(spark, stages, "curated")
     gold = spark.read.parquet(f"{target}/layers/gold")
     report = embed_backfill(spark, gold, store, model, run_time=run_time, batch_id=f"refresh-{run_id}")
-    if "embedded" not in done:
-        done.append("embedded")
-        write_text(spark, stage_file, " ".join(done))
+    mark(spark, stages, "embedded")
     rep = report.first()
     serving = VersionedTable(spark, f"{target}/serving")
     _, published = publish_snapshot(gold, serving)
-    done.append("published" if published else "refused")
-    write_text(spark, stage_file, " ".join(done))
+    mark(spark, stages, "published" if published else "refused")
     return spark.createDataFrame([(gold.count(), int(rep["jobs_processed"]), int(rep["chunks_embedded"]), published)],
                                  "gold_rows bigint, jobs_embedded bigint, chunks_embedded bigint, published boolean")

@@ -1,18 +1,21 @@
-"""Versioned Parquet tables on any Hadoop-compatible file system.
-
-Parquet cannot be updated in place, and overwriting a table that is being read
-fails.  Each new state of a table is therefore written to its own version folder;
-a small pointer file naming the current version is written last, so a reader never
-sees a half-written version and a stopped job leaves the previous version current.
-Only one writer per table is assumed.
+"""Versioned Parquet tables and commit markers on any Hadoop-compatible file system.
+
+Parquet cannot be updated in place, and overwriting a table that is being read fails.
+Each new state of a table is therefore written to its own, uniquely named version
+folder; an empty marker file naming that folder is created last.  Readers take the
+highest committed version, so a reader never sees a half-written version, a stopped job
+leaves the previous version current, and nothing is ever deleted or renamed.  Only one
+writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-POINTER = "_CURRENT"
+COMMITS = "_commits"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,67 +30,66 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename over."""
-    fs, hpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Create the empty marker ``folder/name`` unless it already exists."""
+    fs, hpath, jvm = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    if not fs.exists(hpath):
+        fs.create(hpath, False).close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _fs(spark, path)
+def marks(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the markers in ``folder`` (empty when the folder does not exist)."""
+    fs, hpath, _ = _fs(spark, folder)
     if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n for n in names if not n.startswith("."))
 
 
 class VersionedTable:
-    """A Parquet table whose every state is a new version folder plus a pointer."""
+    """A Parquet table whose every state is a new version folder plus a commit marker."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def current_version(self) -> int | None:
-        text = read_text(self.spark, f"{self.root}/{POINTER}")
-        return int(text.strip()) if text else None
+    def _latest(self) -> tuple[int, str] | None:
+        best = None
+        for name in marks(self.spark, f"{self.root}/{COMMITS}"):
+            version = int(name.split("-", 1)[0])
+            if best is None or version > best[0]:
+                best = (version, name)
+        return best
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+    def current_version(self) -> int | None:
+        latest = self._latest()
+        return latest[0] if latest else None
 
     def exists(self) -> bool:
-        return self.current_version() is not None
+        return self._latest() is not None
+
+    def current_path(self) -> str | None:
+        latest = self._latest()
+        return f"{self.root}/v{latest[1]}" if latest else None
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        path = self.current_path()
+        if path is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(self.version_path(version))
+        return reader.parquet(path)
 
     def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and switch the pointer to it last."""
+        """Write ``df`` as the next version and create its commit marker last."""
         version = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        write_text(self.spark, f"{self.root}/{POINTER}", str(version))
+        name = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/v{name}")
+        mark(self.spark, f"{self.root}/{COMMITS}", name)
         return version
 
 

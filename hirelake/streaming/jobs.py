@@ -12,6 +12,8 @@ otherwise ``processing_time`` runs periodically until stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from ..operators.tracker import TrackerBatch, apply_stage_stats, merge_stage_sta
 from ..rules import DEFAULT_MODEL, ChunkSettings
 from ..schemas import FEED_PAGES, JOB_POSTINGS, SILVER_COLUMNS, TRACKER_ACTIONS
 from ..sources import feeds as FD
-from ..sources.storage import VersionedTable, read_text, write_text
+from ..sources.storage import VersionedTable, mark, marks
+from ..session import cut_lineage
 from ..sources.vector_store import VectorStore
 
 SERVING_COLUMNS = ["job_id", "dedup_key", "title", "company", "location", "quality_score", "relevance_score",
@@ -45,17 +48,16 @@ def _reader(spark: SparkSession, schema, source: str, files_per_batch: int):
 
 
 class _Applied:
-    """Last applied batch id, stored beside the state it guards."""
+    """Batch ids whose effect is committed, kept as markers beside the state they guard."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def done(self, batch_id: int) -> bool:
-        text = read_text(self.spark, self.path)
-        return text is not None and int(text) >= batch_id
+        return str(batch_id) in marks(self.spark, self.path)
 
     def mark(self, batch_id: int) -> None:
-        write_text(self.spark, self.path, str(batch_id))
+        mark(self.spark, self.path, str(batch_id))
 
 
 def merge_silver(state: VersionedTable, candidates: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def stream_curation(spark: SparkSession, source: str, work: str, run_id: str, fi
         classified = FD.read_feed_pages(batch)
         classified.where(F.col("status") == "rejected").select(
             "page_id", "source", "search", "page_no", "fetched_at", "reason", "payload") \
-            .write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+            .write.mode("errorifexists").parquet(f"{work}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
         normalized = FD.union_sources(FD.normalize_remoteok(classified), FD.normalize_adzuna(classified),
                                       check_empty=False)
         scored = C.score_postings(C.bronze_jobs(normalized, run_id)).select(*SILVER_COLUMNS)
@@ -128,6 +130,9 @@ def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: Da
     """
     state = VersionedTable(spark, f"{work}/stage_state")
     applied = _Applied(spark, f"{work}/_APPLIED")
+    # The posting and profile sides are static for the stream: materialize them once.
+    gold = cut_lineage(gold.select("job_id", "dedup_key", "company", "title", "quality_score"))
+    profiles = cut_lineage(profiles.select("profile_id"))
     empty = spark.createDataFrame([], "saved_job_id bigint, profile_id bigint, job_id string, notes string, "
                                       "saved_at timestamp")
     empty_notes = spark.createDataFrame([], "note_id bigint, application_id bigint, note_text string, "
@@ -139,7 +144,7 @@ def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: Da
         tb = TrackerBatch(batch, gold, profiles, empty, applications, empty_notes)
         tb.checked().where(F.col("action").isin("save", "stage") & F.col("reason").isNotNull()) \
           .select("seq", "ts", "channel", "action", "profile_id", "job_id", "reason") \
-          .write.mode("overwrite").parquet(f"{work}/rejected/batch={batch_id}")
+          .write.mode("errorifexists").parquet(f"{work}/rejected/batch={batch_id}-{uuid.uuid4().hex[:8]}")
         stats = tb.stage_stats()
         merged = stats if not state.exists() else merge_stage_stats(state.read(), stats)
         state.commit(merged)
