@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import with_group_position
 from ..rules import ACTIVE_STAGES, BOARD_STAGES
 
 
@@ -47,12 +48,16 @@ def activity_stats(profiles: DataFrame, saved: DataFrame, applications: DataFram
 
 
 def list_applications(applications: DataFrame) -> DataFrame:
-    """Every application with snapshots shown as company and title, newest first per profile."""
-    w = Window.partitionBy("profile_id").orderBy(F.col("updated_at").desc(), F.col("application_id").asc())
-    return applications.select(
+    """Every application with snapshots shown as company and title, newest first per profile.
+
+    Positions are numbered without a per-profile window, so a very heavy profile is split
+    across tasks (see ``with_group_position``).
+    """
+    rows = applications.select(
         "application_id", "profile_id", "job_id", F.col("company_snapshot").alias("company"),
-        F.col("title_snapshot").alias("title"), "stage", "follow_up_at", "created_at", "updated_at",
-        F.row_number().over(w).cast("int").alias("pos"))
+        F.col("title_snapshot").alias("title"), "stage", "follow_up_at", "created_at", "updated_at")
+    return with_group_position(rows, ["profile_id"], [F.col("updated_at").desc(), F.col("application_id").asc()]) \
+        .select(*rows.columns, "pos")
 
 
 def stale_applications(applications: DataFrame, as_of: str = "2026-01-01T00:00:00Z", days: int = 7) -> DataFrame:
@@ -62,10 +67,11 @@ def stale_applications(applications: DataFrame, as_of: str = "2026-01-01T00:00:0
     cutoff = now - F.make_dt_interval(F.lit(days))
     stale = applications.where(F.col("stage").isin(*ACTIVE_STAGES) & (F.col("updated_at") < cutoff))
     age_days = F.floor((F.unix_micros(now) - F.unix_micros(F.col("updated_at"))) / F.lit(86_400_000_000))
-    w = Window.partitionBy("profile_id").orderBy(F.col("updated_at").asc(), F.col("application_id").asc())
-    return stale.select("application_id", "profile_id", "job_id", F.col("company_snapshot").alias("company"),
+    rows = stale.select("application_id", "profile_id", "job_id", F.col("company_snapshot").alias("company"),
                         F.col("title_snapshot").alias("title"), "stage", "updated_at",
-                        age_days.cast("int").alias("days_stale"), F.row_number().over(w).cast("int").alias("pos"))
+                        age_days.cast("int").alias("days_stale"))
+    return with_group_position(rows, ["profile_id"], [F.col("updated_at").asc(), F.col("application_id").asc()]) \
+        .select(*rows.columns, "pos")
 
 
 def stage_board(profiles: DataFrame, applications: DataFrame) -> DataFrame:

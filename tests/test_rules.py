@@ -259,3 +259,17 @@ def test_policy_pool_sizes(spark):
     tool_k, tool_pool = RK.policy_k_and_pool(F.col("top_k"), TOOL_POLICY)
     got = [tuple(r) for r in df.select(web_k, web_pool, tool_k, tool_pool).collect()]
     assert got == [(8, 32, 5, 25), (1, 4, 1, 10), (3, 12, 3, 15), (20, 80, 10, 60)]
+
+
+def test_group_positions_split_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from hirelake.functions.ordering import with_group_position
+    # One group holds most rows, with ties on the first order key.
+    rows = [(1, i, i % 7) for i in range(2000)] + [(g, i, i % 3) for g in range(2, 40) for i in range(5)]
+    df = spark.createDataFrame(rows, "g bigint, id bigint, k int")
+    got = with_group_position(df, ["g"], [F.col("k").desc(), F.col("id").asc()], partitions=8)
+    want = df.withColumn("pos", F.row_number().over(
+        Window.partitionBy("g").orderBy(F.col("k").desc(), F.col("id").asc())).cast("int"))
+    assert sorted(tuple(r) for r in got.select("g", "id", "k", "pos").collect()) == \
+        sorted(tuple(r) for r in want.select("g", "id", "k", "pos").collect())
