@@ -160,3 +160,21 @@ def test_seed_profile(spark):
     made, nxt, nxt_skills = P.seed_profile(spark, profiles(spark).where(F.col("profile_id") == 2), skills)
     assert tuple(made.first()) == (3, True)
     assert nxt.where(F.col("profile_id") == 3).count() == 1 and nxt_skills.count() == 11
+
+
+def test_running_state_splits_a_hot_pair(spark):
+    from pyspark.sql import Window
+
+    from hirelake.operators.tracker import running_stage_state
+    # One pair holds most actions; follow-ups are sparse and web actions rare.
+    rows = [act(i, i % 50, "web" if i % 97 == 0 else "tool", "stage", stage="applied",
+                follow=ts(200 + i) if i % 13 == 0 else None) for i in range(1, 1500)]
+    rows += [act(5000 + i, i, "tool", "stage", job="remoteok:2", stage="offer") for i in range(20)]
+    df = batch(spark, rows).accepted_stages()
+    got = running_stage_state(df, partitions=7).select("seq", "_run_fu", "_run_web", "_first_seq")
+    w = Window.partitionBy("profile_id", "job_id").orderBy("ts", "seq") \
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("seq", F.last("follow_up_at", ignorenulls=True).over(w).alias("_run_fu"),
+                     F.max(F.col("channel") == "web").over(w).alias("_run_web"),
+                     F.first("seq").over(w).alias("_first_seq"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
