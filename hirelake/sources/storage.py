@@ -100,3 +100,71 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", table: str |
         writer.saveAsTable(table)
     else:
         writer.save(path)
+
+
+class BucketedState:
+    """Keyed state split into hash buckets, each committed on its own.
+
+    A micro-batch rewrites only the buckets its keys fall in: the touched buckets' current
+    rows and the batch's rows are merged in one job, written partitioned by bucket to a new
+    folder, and each touched bucket gets a commit marker pointing at it.  Untouched buckets
+    keep their earlier folders.  Reading unions the latest committed folder of every bucket.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64,
+                 schema: StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self.schema = schema
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        from pyspark.sql import functions as F
+        return df.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
+    def _latest(self) -> dict:
+        """bucket -> folder of its latest committed version."""
+        out: dict = {}
+        for name in marks(self.spark, f"{self.root}/{COMMITS}"):
+            bucket, version, folder = name.split("-", 2)
+            b, v = int(bucket), int(version)
+            if b not in out or v > out[b][0]:
+                out[b] = (v, folder)
+        return {b: f"{self.root}/{folder}/bucket={b}" for b, (_, folder) in out.items()}
+
+    def exists(self) -> bool:
+        return bool(self._latest())
+
+    def read(self, buckets=None) -> DataFrame:
+        latest = self._latest()
+        paths = [p for b, p in latest.items() if buckets is None or b in buckets]
+        if not paths:
+            if self.schema is None:
+                raise FileNotFoundError(f"no committed bucket under {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*paths)
+
+    def merge(self, rows: DataFrame, combine) -> None:
+        """Merge ``rows`` into the buckets they touch; ``combine(df)`` reduces to one row per key.
+
+        ``combine`` must keep at least one row per key, so every touched bucket is rewritten.
+        """
+        staged = self.bucket_of(rows)
+        touched = sorted(r[0] for r in staged.select("bucket").distinct().collect())
+        if not touched:
+            return
+        current = self.read(set(touched)) if self.exists() else None
+        merged = staged.drop("bucket") if current is None else current.unionByName(staged.drop("bucket"))
+        versions = {}
+        for name in marks(self.spark, f"{self.root}/{COMMITS}"):
+            bucket, version, _ = name.split("-", 2)
+            versions[int(bucket)] = max(versions.get(int(bucket), 0), int(version))
+        folder = f"f{uuid.uuid4().hex[:12]}"
+        out = self.bucket_of(combine(merged))
+        out.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        for b in touched:
+            mark(self.spark, f"{self.root}/{COMMITS}", f"{b}-{versions.get(b, 0) + 1:08d}-{folder}")

@@ -24,7 +24,7 @@ from ..operators.tracker import TrackerBatch, apply_stage_stats, merge_stage_sta
 from ..rules import DEFAULT_MODEL, ChunkSettings
 from ..schemas import FEED_PAGES, JOB_POSTINGS, SILVER_COLUMNS, TRACKER_ACTIONS
 from ..sources import feeds as FD
-from ..sources.storage import VersionedTable, mark, marks
+from ..sources.storage import BucketedState, VersionedTable, mark, marks
 from ..session import cut_lineage
 from ..sources.vector_store import VectorStore
 
@@ -60,11 +60,14 @@ class _Applied:
         mark(self.spark, self.path, str(batch_id))
 
 
-def merge_silver(state: VersionedTable, candidates: DataFrame) -> DataFrame:
+def silver_state(spark: SparkSession, work: str) -> BucketedState:
+    """Keep-best Silver rows per ``dedup_key``, bucketed so a batch rewrites only its buckets."""
+    return BucketedState(spark, f"{work}/silver_state", "dedup_key")
+
+
+def merge_silver(state: BucketedState, candidates: DataFrame) -> DataFrame:
     """Keep the best row per ``dedup_key`` over the state and a batch of scored rows."""
-    current = state.read() if state.exists() else None
-    rows = candidates if current is None else current.unionByName(candidates)
-    state.commit(C.keep_best_per_key(rows).select(*SILVER_COLUMNS))
+    state.merge(candidates.select(*SILVER_COLUMNS), lambda df: C.keep_best_per_key(df).select(*SILVER_COLUMNS))
     return state.read()
 
 
@@ -73,7 +76,7 @@ def merge_silver(state: VersionedTable, candidates: DataFrame) -> DataFrame:
 def stream_curation(spark: SparkSession, source: str, work: str, run_id: str, files_per_batch: int = 1,
                     available_now: bool = True) -> DataFrame:
     """Curate feed pages as they land; returns Gold over everything seen so far."""
-    state = VersionedTable(spark, f"{work}/silver_state")
+    state = silver_state(spark, work)
     applied = _Applied(spark, f"{work}/_APPLIED")
 
     def handle(batch: DataFrame, batch_id: int):
@@ -99,7 +102,7 @@ def stream_embed_backfill(spark: SparkSession, source: str, work: str, run_id: s
                           model: str = DEFAULT_MODEL, settings: ChunkSettings = ChunkSettings(),
                           files_per_batch: int = 1, available_now: bool = True, encoder=None) -> DataFrame:
     """Embed each Gold posting once per model as postings land; returns the model's vectors."""
-    state = VersionedTable(spark, f"{work}/silver_state")
+    state = silver_state(spark, work)
     applied = _Applied(spark, f"{work}/_APPLIED")
 
     def handle(batch: DataFrame, batch_id: int):
@@ -168,7 +171,7 @@ def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, f
     against the previous serving version are applied by ``job_id`` and committed as the
     next serving version, guarded by the batch id so a replay is a no-op.
     """
-    state = VersionedTable(spark, f"{work}/silver_state")
+    state = silver_state(spark, work)
     serving = VersionedTable(spark, f"{work}/serving")
     applied = _Applied(spark, f"{work}/_APPLIED")
 
