@@ -111,17 +111,18 @@ class BucketedState:
     keep their earlier folders.  Reading unions the latest committed folder of every bucket.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64,
+    def __init__(self, spark: SparkSession, root: str, key, buckets: int = 64,
                  schema: StructType | None = None):
+        """``key``: the key column name, or a list of names for a compound key."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
+        self.key = [key] if isinstance(key, str) else list(key)
         self.buckets = buckets
         self.schema = schema
 
     def bucket_of(self, df: DataFrame) -> DataFrame:
         from pyspark.sql import functions as F
-        return df.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+        return df.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
     def _latest(self) -> dict:
         """bucket -> folder of its latest committed version."""

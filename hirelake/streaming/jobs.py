@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators import curation as C
 from ..operators import embedding as E
 from ..operators.sync import apply_changes, gold_changes
-from ..operators.tracker import TrackerBatch, apply_stage_stats, merge_stage_stats
+from ..operators.tracker import TrackerBatch, apply_stage_stats, fold_stage_stats
 from ..rules import DEFAULT_MODEL, ChunkSettings
 from ..schemas import FEED_PAGES, JOB_POSTINGS, SILVER_COLUMNS, TRACKER_ACTIONS
 from ..sources import feeds as FD
@@ -128,10 +128,11 @@ def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: Da
                            available_now: bool = True) -> DataFrame:
     """Fold stage actions into applications as they arrive, late and replayed ones included.
 
-    State is the per-pair stage statistics table; merging a batch is associative, so the
-    result equals folding all actions at once in (ts, seq) order.
+    State is the per-pair stage statistics table, bucketed by pair; merging a batch is
+    associative, so the result equals folding all actions at once in (ts, seq) order, and a
+    batch rewrites only the buckets of the pairs it touches.
     """
-    state = VersionedTable(spark, f"{work}/stage_state")
+    state = BucketedState(spark, f"{work}/stage_state", ["profile_id", "job_id"])
     applied = _Applied(spark, f"{work}/_APPLIED")
     # The posting and profile sides are static for the stream: materialize them once.
     gold = cut_lineage(gold.select("job_id", "dedup_key", "company", "title", "quality_score"))
@@ -148,9 +149,7 @@ def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: Da
         tb.checked().where(F.col("action").isin("save", "stage") & F.col("reason").isNotNull()) \
           .select("seq", "ts", "channel", "action", "profile_id", "job_id", "reason") \
           .write.mode("errorifexists").parquet(f"{work}/rejected/batch={batch_id}-{uuid.uuid4().hex[:8]}")
-        stats = tb.stage_stats()
-        merged = stats if not state.exists() else merge_stage_stats(state.read(), stats)
-        state.commit(merged)
+        state.merge(tb.stage_stats(), fold_stage_stats)
         applied.mark(batch_id)
 
     _run(_reader(spark, TRACKER_ACTIONS, source, files_per_batch), handle, f"{work}/checkpoint", available_now)
