@@ -111,7 +111,7 @@ class BucketedState:
     keep their earlier folders.  Reading unions the latest committed folder of every bucket.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key, buckets: int = 64,
+    def __init__(self, spark: SparkSession, root: str, key, buckets: int = 16,
                  schema: StructType | None = None):
         """``key``: the key column name, or a list of names for a compound key."""
         self.spark = spark
@@ -154,18 +154,21 @@ class BucketedState:
 
         ``combine`` must keep at least one row per key, so every touched bucket is rewritten.
         """
-        staged = self.bucket_of(rows)
+        staged = self.bucket_of(rows).persist()
         touched = sorted(r[0] for r in staged.select("bucket").distinct().collect())
         if not touched:
+            staged.unpersist()
             return
-        current = self.read(set(touched)) if self.exists() else None
-        merged = staged.drop("bucket") if current is None else current.unionByName(staged.drop("bucket"))
-        versions = {}
-        for name in marks(self.spark, f"{self.root}/{COMMITS}"):
+        committed = marks(self.spark, f"{self.root}/{COMMITS}")
+        versions: dict = {}
+        for name in committed:
             bucket, version, _ = name.split("-", 2)
             versions[int(bucket)] = max(versions.get(int(bucket), 0), int(version))
+        current = self.read(set(touched)) if committed else None
+        merged = staged.drop("bucket") if current is None else current.unionByName(staged.drop("bucket"))
         folder = f"f{uuid.uuid4().hex[:12]}"
-        out = self.bucket_of(combine(merged))
-        out.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        self.bucket_of(combine(merged)).write.mode("errorifexists").partitionBy("bucket") \
+            .parquet(f"{self.root}/{folder}")
+        staged.unpersist()
         for b in touched:
             mark(self.spark, f"{self.root}/{COMMITS}", f"{b}-{versions.get(b, 0) + 1:08d}-{folder}")
