@@ -28,7 +28,7 @@ def embed_backfill(spark: SparkSession, gold: DataFrame, store: VectorStore, mod
     for s in range(slices):
         name = f"{batch_id}-{s}"
         if store.has_batch(name):
-            written.append(store.append(spark.createDataFrame([], "job_id string"), name))
+            written.append(store.batch(name))
             continue
         pending_gold = gold.where(F.pmod(F.xxhash64("job_id"), F.lit(slices)) == s) if slices > 1 else gold
         rows = E.embed_pending(pending_gold, store.log(), model, settings, created_at=run_time,

@@ -47,6 +47,10 @@ class VectorStore:
             return self.spark.createDataFrame([], JOB_VECTORS)
         return self.spark.read.schema(JOB_VECTORS).parquet(*paths)
 
+    def batch(self, batch_id: str) -> DataFrame:
+        """The rows of one committed batch."""
+        return self.spark.read.schema(JOB_VECTORS).parquet(self._committed()[str(batch_id)])
+
     def current(self) -> DataFrame:
         return upsert_embeddings(self.log())
 

@@ -149,3 +149,16 @@ def test_streams_match_batch_and_survive_restart(spark, sf001):
     apps = S.stream_tracker_actions(spark, src2, new_work_dir(spark, "t-tracker"), Q.gold(spark, sf001),
                                     read_table(spark, sf001, "profiles"), read_table(spark, sf001, "applications"))
     assert rows(apps) == rows(Q.set_stages(spark, sf001))
+
+
+def test_sliced_backfill_resumes_without_reembedding(spark, sf0001):
+    gold = Q.gold(spark, sf0001)
+    store = VectorStore(spark, new_work_dir(spark, "t-slices"), base=table_path(sf0001, "job_vectors"))
+    whole = VectorStore(spark, new_work_dir(spark, "t-whole"), base=table_path(sf0001, "job_vectors"))
+    first = embed_backfill(spark, gold, store, batch_id="run", slices=3).first()
+    one = embed_backfill(spark, gold, whole, batch_id="run").first()
+    assert (first["jobs_processed"], first["chunks_embedded"]) == (one["jobs_processed"], one["chunks_embedded"])
+    committed = store.batches()
+    again = embed_backfill(spark, gold, store, batch_id="run", slices=3).first()
+    assert store.batches() == committed
+    assert again["chunks_embedded"] == first["chunks_embedded"]
