@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.llm import simhash
+from hirelake.llm import licenses, quality, simhash, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents: four-word shingles, fingerprints at most four bits apart."""
     return simhash.simhash_groups(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases, notices and full texts found in every document."""
+    return licenses.license_report(licenses.license_matches(_table(spark, folder, "documents")))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in tokens of the 50k byte-level vocabulary in ``TOKENIZER_DIR``."""
+    return tokens.token_counts(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -85,14 +85,16 @@ def find_words(block: list[bytes], inside: np.ndarray = NOT_SPACE) -> Words:
     return Words(text, ends - (stops - starts), ends, first)
 
 
-def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes and their places."""
+def hash_words(words: Words, stem: int | None = None) -> np.ndarray:
+    """A 64-bit hash of each word's bytes and their places, or of its first ``stem`` bytes only."""
     if not len(words.starts):
         return np.empty(0, dtype=np.uint64)
     lengths = words.ends - words.starts + 1
     place = np.arange(len(words.text)) - np.repeat(words.starts, lengths)
     codes = _BYTE_CODES[words.text] * (_PLACE_CODES[place & 63] + (place >> 6).astype(np.uint64))
     codes ^= codes >> np.uint64(29)
+    if stem is not None:
+        codes *= place < stem
     value = np.add.reduceat(codes, words.starts)
     value *= np.uint64(0x9E3779B97F4A7C15)
     return value ^ (value >> np.uint64(32))
