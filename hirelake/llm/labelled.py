@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.words import text_blocks
@@ -46,22 +46,21 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, lo
     return found["coded"].to_pylist(), found["label"].to_numpy().astype(np.float32)
 
 
-def scored(docs: DataFrame, model: object, threshold: float) -> DataFrame:
-    """``docs`` with ``held_out``, ``score`` and ``predicted``, from ``model.score(block of UTF-8 texts)``.
+def score_column(spark: SparkSession, model: object, text: str = "text") -> Column:
+    """``model.score`` of every text, called with blocks of UTF-8 texts; a null text is scored as an empty one."""
+    shared = spark.sparkContext.broadcast(model)
 
-    Keeps every row and its ``doc_id``; other columns are dropped.  A null text is scored as an empty one.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [shared.value.score(block) for block in text_blocks(texts)]
+        return pa.array(np.concatenate(scores or [np.empty(0)]).astype(np.float64))
+
+    return score(F.col(text).cast("string"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [shared.value.score(block) for block in text_blocks(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(scores or [np.empty(0)]).astype(np.float64))],
-                names=["doc_id", "score"])
 
-    kept = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return kept.mapInArrow(run, "doc_id bigint, score double").select(
+def scored(docs: DataFrame, model: object, threshold: float) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row; other columns are dropped."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), score_column(docs.sparkSession, model).alias("score")).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 

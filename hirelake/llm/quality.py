@@ -144,11 +144,15 @@ def fit(coded: list[bytes], labels: np.ndarray, steps: int = 300, batch: int = 1
     return model
 
 
+def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> QualityModel:
+    """Fit a model to labelled documents outside the held-out fold; ``labels`` holds ``doc_id`` and ``quality``."""
+    return fit(*training_rows(docs, labels, "quality", limit, LONGEST_TRAINING_TEXT, _encode))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS, threshold: float = 0.3) -> DataFrame:
     """Quality of every document: ``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (score >= threshold).
 
     ``labels`` holds ``doc_id`` and ``quality``; only texts are inputs of a score.  Null and empty texts share
     the score of a text without words, repeated rows get equal scores, and extra columns are ignored.
     """
-    coded, truth = training_rows(docs, labels, "quality", limit, LONGEST_TRAINING_TEXT, _encode)
-    return scored(docs, fit(coded, truth), threshold)
+    return scored(docs, train(docs, labels, limit), threshold)

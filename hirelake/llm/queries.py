@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelake.llm import licenses, quality, simhash, tokens, toxicity
+from hirelake.llm import decontamination, licenses, mixing, quality, simhash, tokens, toxicity, vector_tree
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every embedding whose id is divisible by 20."""
+    return vector_tree.nearest_vectors(_table(spark, folder, "embeddings"), lambda c: F.col(c) % 20 == 0, k=20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontamination.benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling probability of every document for the target mix of sources, languages and topics."""
+    return mixing.mixed(_table(spark, folder, "documents"))

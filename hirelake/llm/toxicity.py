@@ -213,11 +213,15 @@ def _calibrate(model: ToxicityModel, logits: np.ndarray, language: np.ndarray, l
             model.thresholds[code] = best(logits[own], labels[own])
 
 
+def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> ToxicityModel:
+    """Fit a model to labelled documents outside the held-out fold; ``labels`` holds ``doc_id`` and ``toxic``."""
+    return fit(*training_rows(docs, labels, "toxic", limit, LONGEST_TRAINING_TEXT, _encode))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:
     """Toxicity of every document: ``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (score >= 0.5).
 
     ``labels`` holds ``doc_id`` and ``toxic``; only texts are inputs of a score.  Null and empty texts get the
     score of a text without any learned word, repeated rows equal scores, and extra columns are ignored.
     """
-    coded, truth = training_rows(docs, labels, "toxic", limit, LONGEST_TRAINING_TEXT, _encode)
-    return scored(docs, fit(coded, truth), 0.5)
+    return scored(docs, train(docs, labels, limit), 0.5)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.session import new_work_dir
 
@@ -54,6 +55,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame, at_once: int = 500_000) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in ``ids``; rows with a null id stay.
+
+    Up to ``at_once`` ids are sent to where the documents are read, so that no text is shuffled.
+    """
+    gone = saved(ids.select("doc_id").distinct(), "removed-ids")
+    return docs.join(F.broadcast(gone) if gone.count() <= at_once else gone, "doc_id", "left_anti")
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """Consecutive texts as UTF-8, about ``limit`` bytes at a time; a null text is empty."""
     block, size = [], 0
