@@ -36,7 +36,8 @@ def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """``margin`` and its ``target`` share: the share of tokens to a power, scaled to add up to 1."""
     tokens = cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("tokens"))
     raised = tokens.select(margin, F.pow("tokens", F.lit(power)).alias("target"))
-    return raised.join(raised.agg(F.sum("target").alias("total")), F.lit(True)).select(margin, (F.col("target") / F.col("total")).alias("target"))
+    total = raised.agg(F.sum("target")).first()[0]
+    return raised.withColumn("target", F.col("target") / F.lit(total))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:

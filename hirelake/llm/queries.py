@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import decontamination, licenses, mixing, quality, simhash, tokens, toxicity, vector_tree
+from hirelake.llm import decontamination, language_model, licenses, mixing, quality, simhash, tokens, toxicity, vector_tree
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of every document for the target mix of sources, languages and topics."""
     return mixing.mixed(_table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under word frequencies and under the attention model."""
+    return language_model.document_scores(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
