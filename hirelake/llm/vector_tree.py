@@ -21,11 +21,11 @@ from hirelake.llm.words import saved
 
 #: Vectors the tree is fitted on, and sampled vectors in a leaf at most.
 TREE_SAMPLE = 20_000
-LEAF_SAMPLE = 64
+LEAF_SAMPLE = 512
 BRANCHES = 12
 #: Queries whose true neighbours are looked up, and the share of them to be found.
 CALIBRATION_QUERIES = 200
-RECALL = 0.97
+RECALL = 0.95
 #: Vectors, and queries, compared in one task.
 BLOCK = 4096
 
@@ -184,8 +184,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Callable[[str], Column], k: in
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 256):
-                part = frame.iloc[at:at + 256]
+            for at in range(0, len(frame), 64):
+                part = frame.iloc[at:at + 64]
                 visits = []
                 for query in _matrix(part["embedding"]):
                     seen, rows = [], 0
