@@ -43,8 +43,8 @@ class Tree:
             if len(rows) <= LEAF_SAMPLE:
                 continue
             centres, label = k_means(rows, BRANCHES, rng)
-            if len(centres) < 2:
-                continue  # copies of one vector
+            if len(centres) < 2 or np.bincount(label).max() > 0.9 * len(rows):
+                continue  # copies and near copies of one vector, which splitting would peel off one by one
             self.children[node] = np.arange(len(self.centres), len(self.centres) + len(centres))
             for i, centre in enumerate(centres):
                 open_nodes.append((len(self.centres), rows[label == i]))
