@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from hirelake.operators import profiles as P
+from hirelake.rules import DemoProfile
 from hirelake.operators.reports import stale_applications
 from hirelake.operators.tracker import TrackerBatch, apply_stage_stats, merge_stage_stats
 from hirelake.schemas import (APPLICATIONS, INTERVIEW_NOTES, PROFILE_SKILLS, PROFILE_UPDATES, PROFILES,
@@ -159,7 +160,8 @@ def test_seed_profile(spark):
     assert tuple(found.first()) == (1, False)
     made, nxt, nxt_skills = P.seed_profile(spark, profiles(spark).where(F.col("profile_id") == 2), skills)
     assert tuple(made.first()) == (3, True)
-    assert nxt.where(F.col("profile_id") == 3).count() == 1 and nxt_skills.count() == 11
+    assert nxt.where(F.col("profile_id") == 3).count() == 1
+    assert sorted(r["skill_name"] for r in nxt_skills.collect()) == sorted(DemoProfile().skills)
 
 
 def test_running_state_splits_a_hot_pair(spark):
