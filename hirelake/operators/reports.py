@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def catalog_stats(gold_builder) -> DataFrame:
             F.max("ingested_at").alias("last_ingested_at"))
         row.first()
         return row
-    except Exception:  # Gold unreadable: the documented zero row
+    except AnalysisException:  # Gold unreadable: the documented zero row
         from pyspark.sql import SparkSession
         spark = SparkSession.getActiveSession()
         return spark.createDataFrame([(0, 0, None, None)], "total_jobs bigint, high_quality_jobs bigint, "

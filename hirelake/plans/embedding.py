@@ -20,10 +20,12 @@ def embed_backfill(spark: SparkSession, gold: DataFrame, store: VectorStore, mod
 
     Pending postings are split into ``slices`` hash slices committed one by one, so a
     stopped run resumes with the slices not yet committed (finished postings are no
-    longer pending).  Returns the report row over everything this run wrote.
+    longer pending).  A run with a ``limit`` is one slice, so that the limit holds for the
+    whole run and the first postings in line are taken.  Returns the report row over everything this run wrote.
     """
     run_time = run_time or spark.range(1).select(F.current_timestamp()).first()[0]
     batch_id = batch_id or f"backfill-{model}-{run_time:%Y%m%dT%H%M%S%f}"
+    slices = 1 if limit is not None else slices
     written = []
     for s in range(slices):
         name = f"{batch_id}-{s}"

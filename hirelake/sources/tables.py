@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,6 @@ def state_scan(spark: SparkSession, base: str, gold_builder=None) -> DataFrame:
     if gold_builder is not None:
         try:
             rows.append(("gold", True, gold_builder().count()))
-        except Exception:  # Gold unreadable: reported, never fatal
+        except AnalysisException:  # Gold unreadable: reported, never fatal
             rows.append(("gold", False, 0))
     return spark.createDataFrame(rows, "table_name string, present boolean, row_count bigint")
