@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strip_unicode
 from ..rules import DemoProfile
-from ..sources.feeds import as_array, as_object, truthy, vtext, vtype
+from ..session import cut_lineage
+from ..sources.feeds import as_array, as_object, parse_whole, truthy, vtext, vtype
 
 NEW_PROFILE_BASE = 1_000_000_000_000
-INT_TEXT = r"(?U)^\s*[+-]?[0-9](?:_?[0-9])*\s*$"
+INT_TEXT = r"(?U)^\s*[+-]?[0-9]+\s*$"
 
 
 def _text_list(v: Column) -> Column:
@@ -30,7 +31,7 @@ def _min_salary(v: Column) -> tuple[Column, Column]:
     """(value, ok): null/absent -> (null, ok); integer or integer text -> value; else not ok."""
     t = vtype(v)
     text = F.try_variant_get(v, "$", "string")
-    from_text = F.regexp_replace(strip_unicode(text), "_", "").try_cast("int")
+    from_text = strip_unicode(text).try_cast("int")
     is_int_type = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     value = (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("int"))
              .when(is_int_type, F.try_variant_get(v, "$", "bigint").try_cast("int"))
@@ -41,7 +42,8 @@ def _min_salary(v: Column) -> tuple[Column, Column]:
 
 def parse_updates(updates: DataFrame) -> DataFrame:
     """Parse each request body; add its fields, ``reason`` (null when accepted) and order key."""
-    m = as_object(F.try_parse_json(F.col("body")))
+    body, valid = parse_whole(F.col("body"), "variant")
+    m = F.when(valid, as_object(body))
     parsed = updates.withColumn("_m", m)
 
     def f(name):
@@ -61,7 +63,7 @@ def parse_updates(updates: DataFrame) -> DataFrame:
         salary.alias("min_salary"),
         vtext(f("resume_text")).alias("resume_text"),
         _text_list(f("skills")).alias("skills"),
-        F.when(F.col("_m").isNull(), F.lit("bad_body")).when(~salary_ok, F.lit("bad_min_salary")).alias("reason"))
+        F.when(F.col("_m").isNull(), F.lit("not_an_object")).when(~salary_ok, F.lit("bad_min_salary")).alias("reason"))
     return out.drop("_m")
 
 
@@ -69,26 +71,44 @@ PROFILE_FIELDS = ["display_name", "headline", "target_roles", "preferred_locatio
                   "resume_text"]
 
 
+def _naming_created_profiles(candidates: DataFrame) -> DataFrame:
+    """Ids of the requests that write a profile which an earlier request created.
+
+    A request may name the id that an earlier request would give to a new profile.  That
+    profile exists only if the earlier request did insert it, which may depend on a still
+    earlier one: along such a chain, inserts and updates alternate.  The chains' lengths are
+    found by doubling the links.
+    """
+    c = candidates.select("update_id", "profile_id", "ts")
+    earlier = c.select(F.col("update_id").alias("named"), F.col("ts").alias("_ts"))
+    before = F.struct("_ts", "named") < F.struct("ts", "update_id")
+    links = cut_lineage(c.where(F.col("profile_id") > NEW_PROFILE_BASE).join(
+        earlier, (F.col("profile_id") - NEW_PROFILE_BASE == F.col("named")) & before)
+        .select("update_id", "named", F.lit(1).cast("bigint").alias("steps")))
+    while True:
+        onward = links.select(F.col("update_id").alias("named"), F.col("named").alias("_next"), F.col("steps").alias("_more"))
+        joined = links.join(onward, "named", "left")
+        if joined.where(F.col("_next").isNotNull()).isEmpty():
+            return links.where(F.col("steps") % 2 == 1).select("update_id")
+        links = cut_lineage(joined.select("update_id", F.coalesce("_next", "named").alias("named"),
+                                          (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps")))
+
+
 def accepted_with_targets(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     """Accepted requests with the profile id they write (known id, or a new id)."""
     parsed = parse_updates(updates).where(F.col("reason").isNull())
     known = profiles.select(F.col("profile_id").alias("_known")).distinct()
     with_known = parsed.join(known, parsed["profile_id"] == known["_known"], "left")
-    inserts = with_known.where(F.col("_known").isNull()).select(
-        (F.lit(NEW_PROFILE_BASE) + F.col("update_id")).alias("_new_id"), F.col("ts").alias("_ins_ts"),
-        F.col("update_id").alias("_ins_uid"))
-    # A request naming a profile created by an earlier request updates that profile.
-    j = with_known.join(inserts, with_known["profile_id"] == inserts["_new_id"], "left")
-    created_before = F.col("_new_id").isNotNull() & (
-        (F.col("_ins_ts") < F.col("ts")) | ((F.col("_ins_ts") == F.col("ts")) & (F.col("_ins_uid") < F.col("update_id"))))
-    target = (F.when(F.col("_known").isNotNull(), F.col("profile_id"))
-              .when(created_before, F.col("profile_id"))
+    created = _naming_created_profiles(with_known.where(F.col("_known").isNull())).withColumn("_created", F.lit(True))
+    target = (F.when(F.col("_known").isNotNull() | F.col("_created"), F.col("profile_id"))
               .otherwise(F.lit(NEW_PROFILE_BASE) + F.col("update_id")))
-    return j.withColumn("_target", target).drop("_known", "_new_id", "_ins_ts", "_ins_uid")
+    return with_known.join(created, "update_id", "left").withColumn("_target", target).drop("_known", "_created")
 
 
 def rejected_updates(updates: DataFrame) -> DataFrame:
-    return parse_updates(updates).where(F.col("reason").isNotNull()).select("update_id", "profile_id", "ts", "reason")
+    """Requests without effect, each once: the body is no JSON object, or its salary no 32-bit integer."""
+    return parse_updates(updates).where(F.col("reason").isNotNull()).select(
+        "update_id", "profile_id", "ts", "reason").distinct()
 
 
 def upsert_profiles(profiles: DataFrame, updates: DataFrame) -> DataFrame:

@@ -20,9 +20,7 @@ def normalized_from_pages(pages: DataFrame, quarantine: str | None = None) -> Da
     """Classify pages, write rejected ones to ``quarantine`` and flatten the good ones."""
     classified = FD.read_feed_pages(pages)
     if quarantine:
-        classified.where(F.col("status") == "rejected").select(
-            "page_id", "source", "search", "page_no", "fetched_at", "reason", "payload") \
-            .write.mode("append").parquet(quarantine)
+        FD.rejected_pages(classified).write.mode("append").parquet(quarantine)
     return FD.union_sources(FD.normalize_remoteok(classified), FD.normalize_adzuna(classified))
 
 

@@ -83,9 +83,7 @@ def stream_curation(spark: SparkSession, source: str, work: str, run_id: str, fi
         if applied.done(batch_id):
             return
         classified = FD.read_feed_pages(batch)
-        classified.where(F.col("status") == "rejected").select(
-            "page_id", "source", "search", "page_no", "fetched_at", "reason", "payload") \
-            .write.mode("errorifexists").parquet(f"{work}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+        FD.rejected_pages(classified).write.mode("errorifexists").parquet(f"{work}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
         normalized = FD.union_sources(FD.normalize_remoteok(classified), FD.normalize_adzuna(classified),
                                       check_empty=False)
         scored = C.score_postings(C.bronze_jobs(normalized, run_id)).select(*SILVER_COLUMNS)
@@ -167,7 +165,7 @@ def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, f
     """Keep the serving copy of Gold current from Gold's change stream.
 
     After each batch Gold is the keep-best state over all postings so far; its changes
-    against the previous serving version are applied by ``job_id`` and committed as the
+    against the current serving version are applied by ``job_id`` and committed as the
     next serving version, guarded by the batch id so a replay is a no-op.
     """
     state = silver_state(spark, work)
@@ -177,15 +175,12 @@ def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, f
     def handle(batch: DataFrame, batch_id: int):
         if applied.done(batch_id):
             return
-        previous = C.to_gold(state.read()) if state.exists() else None
         scored = C.score_postings(C.bronze_jobs(batch, run_id)).select(*SILVER_COLUMNS)
-        gold = C.to_gold(merge_silver(state, scored))
-        if previous is None:
-            previous = gold.limit(0)
-        changes = gold_changes(previous, gold, columns=SERVING_COLUMNS[1:])
-        current = serving.read() if serving.exists() else \
-            spark.createDataFrame([], C.gold_by_job(gold).select(*SERVING_COLUMNS).schema)
-        serving.commit(apply_changes(current, changes.select("job_id", "change", *SERVING_COLUMNS[1:])))
+        gold = C.gold_by_job(C.to_gold(merge_silver(state, scored))).select(*SERVING_COLUMNS)
+        # Compared with what is served, not with the state before this batch: if a run stops after
+        # the state was merged, its replay still finds every row that the serving copy lacks.
+        current = serving.read() if serving.exists() else gold.limit(0)
+        serving.commit(apply_changes(current, gold_changes(current, gold, columns=SERVING_COLUMNS[1:])))
         applied.mark(batch_id)
 
     _run(_reader(spark, JOB_POSTINGS, source, files_per_batch), handle, f"{work}/checkpoint", available_now,

@@ -12,7 +12,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from hirelake.session import build_session
     session = build_session("local[4]", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="hirelake-test-")})
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="hirelake-test-"),
+                                   "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

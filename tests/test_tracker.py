@@ -151,7 +151,7 @@ def test_profile_updates_defaults_and_inserts(spark):
         ("Candidate", 85000, True, ts(2))
     assert out[2]["display_name"] == "Other"
     reasons = {r["update_id"]: r["reason"] for r in P.rejected_updates(updates).collect()}
-    assert reasons == {3: "bad_min_salary", 4: "bad_body"}
+    assert reasons == {3: "bad_min_salary", 4: "not_an_object"}
 
 
 def test_seed_profile(spark):
