@@ -2,18 +2,18 @@
 
 Word counts cover all training text.  The attention model reads subword ids; its vocabulary statistics come from
 the word counts, and its weights from windows of every training document: each partition trains a copy, and the
-copies are averaged.  A word's chance is the product over its subwords, interpolated with the word's own frequency
-where it is common.
+copies are averaged.  A word's chance is the product over its subwords, interpolated with the word's own frequency.
+Common words are looked up in memory, all others by a join with the word counts.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,8 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 END = "\n"
 #: Words with at least this share of all tokens are looked up in memory: at most 250,000, of at most COMMON_BYTES.
 COMMON_SHARE, COMMON_BYTES = 4e-6, 64
-#: Weight of the frequencies of common words against the attention model.
-MEMORY = 0.4
+#: Weight of the word frequencies against the attention model.
+MEMORY = 0.5
 #: Of each training text, one window in so many is learned from.
 EVERY = 8
 REMEMBERED = 400_000
@@ -181,12 +181,9 @@ def train(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
     return model
 
 
-def _word_logs(model: AttentionModel, texts: list[np.ndarray], sizes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Natural log of every word's chance; ``common`` holds its share of all common words, or 0."""
-    logs = np.add.reduceat(model.log_chances(texts), np.cumsum(sizes) - sizes) + np.log(1 - MEMORY)
-    at = np.flatnonzero(common)
-    logs[at] = np.logaddexp(logs[at], np.log(MEMORY * common[at]))
-    return logs
+def _word_logs(model: AttentionModel, texts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """The attention model's part of every word's chance, as natural logs."""
+    return np.add.reduceat(model.log_chances(texts), np.cumsum(sizes) - sizes) + np.log(1 - MEMORY)
 
 
 def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -206,39 +203,47 @@ def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
     common = {w.encode(): n for w, n in counts.filter(
         (F.col("count") >= total * COMMON_SHARE) & (F.octet_length("word") <= COMMON_BYTES)).collect()}
     shared = spark.sparkContext.broadcast((train(training, counts, vocabulary), common))
-    weight = max(1, sum(common.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value
-        rare_type = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int32())]))
+        rare_type = pa.list_(pa.struct([("word", pa.string()), ("logs", pa.list_(pa.float64()))]))
         for batch in batches:
             ids = batch.column("doc_id")
             at = 0
             for block in text_blocks(batch.column("text")):
                 split = _split(block)
                 texts, parts = subwords(vocabulary).texts(split)
-                rare = []
                 for words in split:
                     words.append(END.encode())
-                    rare.append([{"word": w.decode("utf-8", "replace"), "n": n}
-                                 for w, n in Counter([w for w in words if w not in known]).items()])
                 sizes = np.array([len(words) for words in split])
                 first = np.cumsum(sizes) - sizes
                 count = np.fromiter((known.get(w, 0) for words in split for w in words), dtype=np.float64, count=sizes.sum())
-                score = np.add.reduceat(_word_logs(model, texts, parts, count / weight), first) / np.log(10)
+                logs = _word_logs(model, texts, parts)
+                flat, owner = list(chain.from_iterable(split)), np.repeat(np.arange(len(split)), sizes)
+                missing = np.flatnonzero(count == 0)
+                rare = [defaultdict(list) for _ in split]
+                for place, text, chance in zip(missing.tolist(), owner[missing].tolist(), logs[missing].tolist(), strict=True):
+                    rare[text][flat[place]].append(chance)
+                seen = np.flatnonzero(count)
+                logs[seen] = np.logaddexp(logs[seen], np.log(MEMORY * count[seen] / total))
+                score = np.add.reduceat(logs, first) / np.log(10)
                 found = np.add.reduceat((count > 0).astype(np.int64), first)
                 sums = np.add.reduceat(np.where(count > 0, np.log10(count + 1), 0), first)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(at, len(block)), pa.array(sizes, pa.int64()), pa.array(found, pa.int64()), pa.array(sums, pa.float64()),
-                     pa.array(rare, rare_type), pa.array(score, pa.float64())], names=["doc_id", "n_tokens", "found", "sum", "rare", "score"])
+                     pa.array([[{"word": w.decode("utf-8", "replace"), "logs": c} for w, c in r.items()] for r in rare], rare_type), pa.array(score, pa.float64())], names=["doc_id", "n_tokens", "found", "sum", "rare", "score"])
                 at += len(block)
 
-    scored = saved(kept.mapInArrow(run, "doc_id bigint, n_tokens bigint, found bigint, sum double, rare array<struct<word:string,n:int>>, "
+    scored = saved(kept.mapInArrow(run, "doc_id bigint, n_tokens bigint, found bigint, sum double, rare array<struct<word:string,logs:array<double>>>, "
                                         "score double").withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    looked_up = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n").join(counts, "word").groupBy("row").agg(
-        F.sum("n").alias("more_found"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("more"))
+    # What a counted word's frequency adds to the attention model's part alone.
+    gain = lambda x: F.log(F.exp(x) + F.col("count") * (MEMORY / max(1, total))) - x
+    looked_up = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.logs").join(counts, "word").groupBy("row").agg(
+        F.sum(F.size("logs")).alias("more_found"), F.sum(F.size("logs") * F.log10(F.col("count") + 1)).alias("more"),
+        F.sum(F.aggregate("logs", F.lit(0.0), lambda all_, x: all_ + gain(x))).alias("gained"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     return scored.drop("rare").join(looked_up, "row", "left").select(
         "doc_id", held_out().alias("held_out"), "n_tokens", (F.col("found") + zero("more_found")).cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("sum") + zero("more") - F.col("n_tokens") * log10(total + distinct + 1)).alias("base_score"), "score")
+        (F.col("sum") + zero("more") - F.col("n_tokens") * log10(total + distinct + 1)).alias("base_score"),
+        (F.col("score") + zero("gained") / log(10)).alias("score"))
