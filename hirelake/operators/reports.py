@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import with_group_position
@@ -94,3 +94,38 @@ def recall(exact: DataFrame, approx: DataFrame, queries: DataFrame) -> DataFrame
     per_query = hits.groupBy("query_id").agg((F.count("_hit") / F.count(F.lit(1))).alias("r"))
     return per_query.join(queries.select("query_id", "model_name"), "query_id").groupBy("model_name").agg(
         F.count(F.lit(1)).alias("queries"), F.avg("r").alias("mean_recall"))
+
+
+def skill_demand(gold: DataFrame, profile_skills: DataFrame) -> DataFrame:
+    """Per skill: the Gold postings that ask for it, their share, and the profiles that have it.
+
+    ``profile_skills`` holds each profile's normalized ``skills`` list.  A posting or profile
+    counts once per skill; a skill that only one side knows has 0 on the other.
+    """
+    asked = gold.select(F.explode(F.array_distinct("extracted_skills")).alias("skill"), F.lit(1).alias("p"), F.lit(0).alias("c"))
+    held = profile_skills.select(F.explode(F.array_distinct("skills")).alias("skill"), F.lit(0).alias("p"), F.lit(1).alias("c"))
+    total = gold.count()
+    counts = asked.unionByName(held).groupBy("skill").agg(F.sum("p").alias("postings"), F.sum("c").alias("profiles"))
+    return counts.select("skill", "postings", (F.col("postings") / max(1, total)).alias("posting_share"), "profiles")
+
+
+def application_funnel(stages: DataFrame) -> DataFrame:
+    """How visits to a stage lead on to the next one: number, share of the stage's visits, median days.
+
+    ``stages`` holds accepted stage actions (``profile_id``, ``job_id``, ``ts``, ``seq``, ``stage_norm``).
+    Setting the same stage again continues a visit.  ``next_stage`` is null for visits not left yet.
+    """
+    pair = Window.partitionBy("profile_id", "job_id").orderBy("ts", "seq")
+    starts = stages.select("profile_id", "job_id", "ts", "seq", F.col("stage_norm").alias("stage")) \
+        .withColumn("_before", F.lag("stage").over(pair)).where(F.col("_before").isNull() | (F.col("_before") != F.col("stage")))
+    visits = starts.select("stage", F.lead("stage").over(pair).alias("next_stage"),
+                           (F.unix_micros(F.lead("ts").over(pair)) - F.unix_micros("ts")).alias("_time"))
+    # Places are given over sorted slices, so the median of a large group needs no task of its own.
+    placed = with_group_position(visits.withColumn("_next", F.coalesce("next_stage", F.lit(""))), ["stage", "_next"], [F.col("_time").asc()])
+    # At most one row for each two stages.
+    sizes = placed.groupBy("stage", "_next").agg(F.count(F.lit(1)).alias("visits"))
+    middle = placed.join(F.broadcast(sizes), ["stage", "_next"]).where(
+        F.col("pos").isin(F.floor((F.col("visits") + 1) / 2), F.floor(F.col("visits") / 2) + 1))
+    medians = middle.groupBy("stage", "_next").agg(F.avg(F.col("_time") / 86_400_000_000).alias("median_days"), F.first("visits").alias("visits"))
+    return medians.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("stage"))).select(
+        "stage", F.when(F.col("_next") != "", F.col("_next")).alias("next_stage"), "visits", "share", "median_days")

@@ -7,13 +7,14 @@ Gold row and the profile's skill set -> blended score -> top k per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import round_half_up
+from ..functions.text import round_half_up, strip_unicode
 from ..operators import ranking as RK
 from ..operators import retrieval as RT
 from ..operators.curation import gold_by_job
+from ..operators.embedding import vector_problem
 from ..rules import TOOL_POLICY, WEB_POLICY, SearchPolicy
 
 
@@ -59,7 +60,7 @@ def search(requests: DataFrame, chunks: DataFrame, gold: DataFrame, profiles: Da
 
 def search_jobs(requests, chunks, gold, profiles, skills) -> DataFrame:
     """Web search output: scores, skill gap and the best chunk's text."""
-    ranked = search(requests, chunks, gold, profiles, skills, WEB_POLICY)
+    ranked = search(requests.where(refusal().isNull()), chunks, gold, profiles, skills, WEB_POLICY)
     texts = chunks.select("embedding_id", "chunk_text")
     return ranked.join(texts, "embedding_id", "left").select(
         "query_id", "rank", "job_id", "title", "company", "location", "quality_score", "relevance_score",
@@ -76,10 +77,14 @@ def search_jobs_compact(requests, chunks, gold, profiles, skills) -> DataFrame:
         F.substring(F.coalesce(F.col("description_text"), F.lit("")), 1, 700).alias("preview"))
 
 
+def refusal() -> Column:
+    """Why a web request is refused before ranking, or null: blank text, or an unusable vector."""
+    text, vector = strip_unicode(F.col("query_text")), F.col("embedding")
+    return (F.when(text.isNull() | (text == ""), F.lit("blank_text")).when(vector.isNull(), F.lit("no_vector"))
+            .otherwise(vector_problem(vector)))
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
-    """Web requests refused because their text is blank or their embedding unusable."""
-    web = requests.where(F.col("channel") == "web")
-    usable = RT.usable_queries(web).select("query_id")
-    return web.join(usable, "query_id", "left_anti").select(
-        "query_id", "profile_id", F.when(F.col("embedding").isNull(), "rejected_blank")
-        .otherwise("bad_embedding").alias("reason"))
+    """Refused web requests, each with the first rule it breaks."""
+    return requests.where(F.col("channel") == WEB_POLICY.channel).withColumn("reason", refusal()) \
+        .where(F.col("reason").isNotNull()).select("query_id", "profile_id", "requested_at", "reason")

@@ -19,6 +19,7 @@ from .plans import search as PS
 from .rules import DEFAULT_MODEL, ChunkSettings
 from .session import apply_defaults, cut_lineage, new_work_dir
 from .sources import feeds as FD
+from .sources.storage import VersionedTable
 from .sources.tables import read_table
 
 RUN_ID = "run-00000000"
@@ -43,6 +44,13 @@ def current_vectors(spark: SparkSession, base: str) -> DataFrame:
     return E.upsert_embeddings(_t(spark, base, "job_vectors"))
 
 
+def _written(spark: SparkSession, rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Commit ``rows`` as the next version of table ``name`` under ``target`` and return them as written."""
+    table = VersionedTable(spark, f"{target or new_work_dir(spark, name)}/{name}")
+    table.commit(rows)
+    return table.read()
+
+
 # ---------------------------------------------------------------- curation rules
 
 def _scored(spark, base) -> DataFrame:
@@ -114,8 +122,10 @@ def _pages(spark, base):
     return FD.read_feed_pages(_t(spark, base, "feed_pages"))
 
 
-def read_feed_pages(spark, base):
-    return FD.page_report(_pages(spark, base))
+def read_feed_pages(spark, base, target: str | None = None):
+    pages = _pages(spark, base)
+    _written(spark, FD.rejected_pages(pages), "rejected_pages", target)
+    return FD.page_report(pages)
 
 
 def normalize_remoteok(spark, base):
@@ -180,12 +190,14 @@ def embed_queries(spark, base):
     return E.embed_queries(_t(spark, base, "search_requests"))
 
 
-def validate_vectors(spark, base):
-    return E.validate_vectors(_t(spark, base, "job_vectors"))
+def validate_vectors(spark, base, target: str | None = None):
+    vectors = _t(spark, base, "job_vectors")
+    _written(spark, E.invalid_vectors(vectors), "rejected_vectors", target)
+    return E.validate_vectors(vectors)
 
 
-def upsert_embeddings(spark, base):
-    return current_vectors(spark, base)
+def upsert_embeddings(spark, base, target: str | None = None):
+    return _written(spark, current_vectors(spark, base), "job_vectors", target)
 
 
 def stale_embeddings(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL):
@@ -254,6 +266,17 @@ def search_jobs_compact(spark, base, run_id: str = RUN_ID):
     return PS.search_jobs_compact(*_search_inputs(spark, base, run_id))
 
 
+def _of_both(spark, base, refused, given: str, queued: str) -> DataFrame:
+    """What ``refused`` finds in the given and in the queued requests, with the name of their table."""
+    found = [refused(_t(spark, base, name)).select(F.lit(name).alias("table_name"), "*") for name in (given, queued)]
+    return found[0].unionByName(found[1])
+
+
+def rejected_requests(spark, base, target: str | None = None):
+    """Web searches refused before ranking, and why, so that a client can be told."""
+    return _written(spark, _of_both(spark, base, PS.rejected_requests, "search_requests", "queued_searches"), "rejected_requests", target)
+
+
 def ann_index_build(spark, base, cells: int | None = None):
     assignments, _ = RT.build_ann_index(current_vectors(spark, base), cells=cells)
     return assignments.select("embedding_id", "model_name", "cell")
@@ -286,24 +309,30 @@ def _batch(spark, base, run_id: str = RUN_ID):
                         _t(spark, base, "interview_notes"))
 
 
-def reject_actions(spark, base, run_id: str = RUN_ID):
-    return _batch(spark, base, run_id).rejected()
+def reject_actions(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    return _written(spark, _batch(spark, base, run_id).rejected(), "rejected_actions", target)
 
 
-def save_jobs(spark, base, run_id: str = RUN_ID):
-    return _batch(spark, base, run_id).saved_jobs()
+def save_jobs(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    return _written(spark, _batch(spark, base, run_id).saved_jobs(), "saved_jobs", target)
 
 
-def set_stages(spark, base, run_id: str = RUN_ID):
-    return _batch(spark, base, run_id).applications_next()
+def set_stages(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    return _written(spark, _batch(spark, base, run_id).applications_next(), "applications", target)
 
 
-def append_notes(spark, base, run_id: str = RUN_ID):
-    return _batch(spark, base, run_id).notes_next()
+def append_notes(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    return _written(spark, _batch(spark, base, run_id).notes_next(), "interview_notes", target)
 
 
-def audit_log(spark, base, run_id: str = RUN_ID):
-    return _batch(spark, base, run_id).audit_log()
+def audit_log(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    return _written(spark, _batch(spark, base, run_id).audit_log(), "agent_action_log", target)
+
+
+def application_funnel(spark, base, run_id: str = RUN_ID):
+    """How applications move from stage to stage, and how long that takes."""
+    from .operators.reports import application_funnel as run
+    return run(_batch(spark, base, run_id).accepted_stages())
 
 
 def tracker_replay(spark, base, run_id: str = RUN_ID, target: str | None = None):
@@ -338,7 +367,6 @@ def constraint_violations(spark, base):
 
 def purge_profiles(spark, base, ids: tuple = (1,), target: str | None = None):
     from .operators.integrity import purge_profiles as run
-    from .sources.storage import VersionedTable
     report, nxt = run(_state(spark, base), list(ids))
     target = target or new_work_dir(spark, "purge")
     for name, df in nxt.items():
@@ -376,14 +404,26 @@ def job_lookup(spark, base, run_id: str = RUN_ID):
 
 # ---------------------------------------------------------------- profiles
 
-def upsert_profiles(spark, base):
+def upsert_profiles(spark, base, target: str | None = None):
     from .operators.profiles import upsert_profiles as run
-    return run(_t(spark, base, "profiles"), _t(spark, base, "profile_updates"))
+    return _written(spark, run(_t(spark, base, "profiles"), _t(spark, base, "profile_updates")), "profiles", target)
+
+
+def rejected_updates(spark, base, target: str | None = None):
+    """Profile write requests without effect, and why."""
+    from .operators.profiles import rejected_updates as run
+    return _written(spark, _of_both(spark, base, run, "profile_updates", "queued_profile_updates"), "rejected_updates", target)
+
+
+def skill_demand(spark, base, run_id: str = RUN_ID):
+    """Skills that trusted postings ask for beside those that candidates have."""
+    from .operators.reports import skill_demand as run
+    return run(cut_lineage(gold(spark, base, run_id).select("extracted_skills")), normalize_skills(spark, base))
 
 
-def replace_skills(spark, base):
+def replace_skills(spark, base, target: str | None = None):
     from .operators.profiles import replace_skills as run
-    return run(_t(spark, base, "profiles"), _t(spark, base, "profile_skills"), _t(spark, base, "profile_updates"))
+    return _written(spark, run(_t(spark, base, "profiles"), _t(spark, base, "profile_skills"), _t(spark, base, "profile_updates")), "profile_skills", target)
 
 
 def profiles_with_skills(spark, base):
@@ -391,11 +431,15 @@ def profiles_with_skills(spark, base):
     return run(_t(spark, base, "profiles"), _t(spark, base, "profile_skills"))
 
 
-def seed_profiles(spark, base, name: str = "Demo Candidate"):
+def seed_profiles(spark, base, name: str = "Demo Candidate", target: str | None = None):
     from .operators.profiles import seed_profile
     from .rules import DemoProfile
-    result, _, _ = seed_profile(spark, _t(spark, base, "profiles"), _t(spark, base, "profile_skills"),
-                                DemoProfile(display_name=name))
+    result, profiles, skills = seed_profile(spark, _t(spark, base, "profiles"), _t(spark, base, "profile_skills"),
+                                            DemoProfile(display_name=name))
+    if result.first()["created"]:
+        target = target or new_work_dir(spark, "seed")
+        _written(spark, skills, "profile_skills", target)
+        _written(spark, profiles, "profiles", target)
     return result
 
 
@@ -408,7 +452,6 @@ def export_json(spark, base, run_id: str = RUN_ID, folder: str | None = None):
 
 def publish_snapshot(spark, base, run_id: str = RUN_ID, target: str | None = None):
     from .operators.sync import publish_snapshot as run
-    from .sources.storage import VersionedTable
     report, _ = run(gold(spark, base, run_id), VersionedTable(spark, target or new_work_dir(spark, "serving")))
     return report
 

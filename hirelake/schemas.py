@@ -76,6 +76,8 @@ TABLES = {
     "interview_notes": INTERVIEW_NOTES,
     "contacts": CONTACTS,
     "agent_action_log": AGENT_ACTION_LOG,
+    "queued_searches": SEARCH_REQUESTS,
+    "queued_profile_updates": PROFILE_UPDATES,
 }
 
 BRONZE_COLUMNS = ["job_id", "source", "source_native_id", "source_url", "apply_url", "company", "title",
