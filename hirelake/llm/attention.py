@@ -65,10 +65,10 @@ class AttentionModel:
             self.weights[name] = flat[at:at + w.size].reshape(w.shape).astype(np.float32)
             at += w.size
 
-    def windows(self, texts: list[np.ndarray], every: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def windows(self, texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of input rows (-1: before or beyond the text), next tokens (-1: none) and the tokens' places among all.
 
-        ``texts`` hold token ids with the closing one.  Of each text, every ``every``-th window is taken.
+        ``texts`` hold token ids with the closing one.
         """
         count = np.array([-(-len(t) // HALF) for t in texts])
         lengths = np.array([len(t) for t in texts])
@@ -76,9 +76,8 @@ class AttentionModel:
         flat = np.concatenate(texts)
         owner = np.repeat(np.arange(len(texts)), count)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        chosen = np.flatnonzero((number + owner) % every == 0)
-        for at in range(0, len(chosen), BATCH_WINDOWS):
-            part = chosen[at:at + BATCH_WINDOWS]
+        for at in range(0, len(owner), BATCH_WINDOWS):
+            part = slice(at, at + BATCH_WINDOWS)
             place = (number[part, None] - 1) * HALF + np.arange(WINDOW)
             inside = (place >= 0) & (place < lengths[owner[part], None])
             token = flat[np.where(inside, place + begin[owner[part], None], 0)]
@@ -112,9 +111,9 @@ class AttentionModel:
             out[place.ravel()[real]] = f["logits"][real, self.words.group[flat[real]]] - f["total"][real, 0] + self.words.log_share[flat[real]]
         return out
 
-    def learn(self, texts: list[np.ndarray], squares: dict[str, np.ndarray], every: int, rate: float = 0.2, batch: int = 128) -> None:
-        """AdaGrad steps on some windows of each text; ``squares`` carries the steps' scale from call to call."""
-        for all_rows, all_tokens, _ in self.windows(texts, every):
+    def learn(self, texts: list[np.ndarray], squares: dict[str, np.ndarray], rate: float = 0.2, batch: int = 128) -> None:
+        """AdaGrad steps on every window of each text; ``squares`` carries the steps' scale from call to call."""
+        for all_rows, all_tokens, _ in self.windows(texts):
             for at in range(0, len(all_rows), batch):
                 rows, token = all_rows[at:at + batch], all_tokens[at:at + batch].ravel()
                 for name, step in self.gradients(rows, token).items():

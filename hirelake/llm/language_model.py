@@ -1,7 +1,7 @@
 """Log probabilities of whole documents: a word-frequency baseline and a causal self-attention model.
 
 Word counts cover all training text.  The attention model reads subword ids; its vocabulary statistics come from
-the word counts, and its weights from windows of every training document: each partition trains a copy, and the
+the word counts, and its weights from every window of every training document: each partition trains a copy, and the
 copies are averaged.  A word's chance is the product over its subwords, interpolated with the word's own frequency.
 Common words are looked up in memory, all others by a join with the word counts.
 """
@@ -33,8 +33,6 @@ END = "\n"
 COMMON_SHARE, COMMON_BYTES = 4e-6, 64
 #: Weight of the word frequencies against the attention model.
 MEMORY = 0.5
-#: Of each training text, one window in so many is learned from.
-EVERY = 8
 REMEMBERED = 400_000
 COUNTED_AT_ONCE = 300_000
 
@@ -168,7 +166,7 @@ def train(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
         seen = 0
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                own.learn(subwords(path).texts(_split(block))[0], squares, EVERY)
+                own.learn(subwords(path).texts(_split(block))[0], squares)
                 seen += sum(map(len, block))
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([own.flat()], pa.list_(pa.float32())), pa.array([float(seen)])], names=["weights", "seen"])

@@ -78,5 +78,12 @@ def test_training_beats_the_counts_it_starts_from(spark, sf001):
     assert trained.log_chances(texts).mean() > start.log_chances(texts).mean() + 0.02
 
 
+def test_short_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(0, "red green blue"), (1, "one two three")], "doc_id long, text string").coalesce(1)
+    counts = word_counts(docs)
+    first, both = train(docs.filter("doc_id = 0"), counts, VOCABULARY), train(docs, counts, VOCABULARY)
+    assert not np.array_equal(first.flat(), both.flat())
+
+
 def test_empty_table(spark):
     assert document_scores(spark.createDataFrame([], SCHEMA), VOCABULARY).collect() == []
