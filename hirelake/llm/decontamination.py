@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.words import saved
 
-#: Places that each mask reads, from the start of its window.
-MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 7, 8), (0, 1, 2, 5, 6, 9))
+#: Places that each mask reads, from the start of its window.  Whichever two of 13 words are replaced, one mask misses both.
+MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 7, 8), (0, 1, 2, 5, 6, 9), (0, 1, 4, 6, 7, 9))
 WINDOW = 1 + max(map(max, MASKS))
 #: Words of a verified overlap, and how many of them have to agree.  A shorter item has to be there as a whole.
 OVERLAP = 13

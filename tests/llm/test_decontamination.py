@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -42,6 +43,13 @@ def test_planted_passages(spark, monkeypatch, hits, seeds):
         assert first <= r.first_word <= first + 9 and last - 9 <= r.last_word <= last
 
 
+def test_any_two_replaced_words(spark):
+    item = invented(random.Random(3), 13)
+    docs = [(i, " ".join("changed" if at in pair else w for at, w in enumerate(item)), "", 0) for i, pair in enumerate(combinations(range(13), 2))]
+    found = benchmark_overlaps(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, " ".join(item), 0)], ITEMS)).collect()
+    assert sorted((r.doc_id, r.same_words) for r in found) == [(i, 11) for i in range(78)]
+
+
 def test_empty_tables(spark):
     none, item = spark.createDataFrame([], DOCS), spark.createDataFrame([(1, "a " * 20, 0)], ITEMS)
     assert benchmark_overlaps(none, item).collect() == []
