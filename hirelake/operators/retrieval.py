@@ -35,6 +35,8 @@ SCORE_SCHEMA = StructType([StructField("query_id", LongType()), StructField("emb
                            StructField("job_id", StringType()), StructField("chunk_index", IntegerType()),
                            StructField("similarity", DoubleType())])
 MAX_CENTROID_BYTES = 256 * 1024 * 1024
+#: Two vectors have one direction when their cosine falls short of 1 by less than this.
+SAME_DIRECTION = 1e-12
 
 
 def usable_queries(requests: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
@@ -235,10 +237,12 @@ def _round(spark: SparkSession, units: DataFrame, centroids: dict):
     return sums, objective
 
 
-def _lloyd(spark: SparkSession, units: DataFrame, distinct: dict, centroids: dict, tol: float, max_rounds: int):
-    """Lloyd rounds to a fixed point; returns (centroids, objective per model)."""
-    objective: dict = {}
-    for _ in range(max_rounds):
+def _lloyd(spark: SparkSession, units: DataFrame, centroids: dict, tol: float):
+    """Lloyd rounds to a fixed point, however many it takes; returns (centroids, objective per model).
+
+    A cell stays empty only if every vector already has the direction of its centroid.
+    """
+    while True:
         sums, objective = _round(spark, units, centroids)
         moved, reseeded, new = 0.0, False, {}
         for model, c in centroids.items():
@@ -247,27 +251,28 @@ def _lloyd(spark: SparkSession, units: DataFrame, distinct: dict, centroids: dic
             members = sums.get(model, {})
             empty = [i for i in range(k) if i not in members]
             for i, v in members.items():
-                fresh[i] = v / np.linalg.norm(v)
-            if empty and distinct[model] >= k:
+                norm = np.linalg.norm(v)
+                if norm > tol:  # opposite vectors have no mean direction
+                    fresh[i] = v / norm
+            if empty:
                 assigned = units.select("embedding_id", "model_name", "embedding").where(
                     F.col("model_name") == model).mapInPandas(_assigner(spark, {model: c}), ASSIGN_SCHEMA)
-                far = assigned.orderBy("cos", "embedding_id").limit(len(empty)).select("embedding_id").collect()
+                far = assigned.where(F.col("cos") < 1 - SAME_DIRECTION).orderBy("cos", "embedding_id").limit(len(empty)).select("embedding_id").collect()
                 ids = [r[0] for r in far]
                 vecs = units.where(F.col("embedding_id").isin(ids)).select("embedding_id", "embedding").collect()
                 by_id = {r[0]: np.asarray(r[1], dtype=np.float64) for r in vecs}
                 for i, eid in zip(empty, ids):
                     fresh[i] = by_id[eid] / np.linalg.norm(by_id[eid])
-                reseeded = True
+                reseeded = reseeded or bool(ids)
             moved = max(moved, float(np.max(np.abs(fresh - c))))
             new[model] = fresh
         centroids = new
         if moved <= tol and not reseeded:
-            break
-    return centroids, objective
+            return centroids, objective
 
 
 def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7, max_iter: int = 10,
-                    tol: float = 1e-10, max_rounds: int = 30, restarts: int = 2):
+                    tol: float = 1e-10, restarts: int = 2):
     """Assign each model's chunks to cosine cells; returns (assignments, centroids).
 
     Cells default to round(sqrt(chunk count)) per model.  Each of ``restarts`` runs seeds
@@ -281,10 +286,8 @@ def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7,
     spark = vectors.sparkSession
     units = vectors.select("embedding_id", "model_name", "embedding",
                            array_to_vector(_unit(F.col("embedding"))).alias("_u")).persist()
-    counts = {r["model_name"]: (int(r["n"]), int(r["d"])) for r in units.groupBy("model_name").agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("embedding").alias("d")).collect()}
-    distinct = {m: d for m, (_, d) in counts.items()}
-    ks = {m: (cells if cells else max(1, int(round(math.sqrt(n))))) for m, (n, _) in counts.items()}
+    counts = {r["model_name"]: int(r["n"]) for r in units.groupBy("model_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ks = {m: (cells if cells else max(1, int(round(math.sqrt(n))))) for m, n in counts.items()}
     for model, k in ks.items():
         if k * VECTOR_DIM * 8 > MAX_CENTROID_BYTES:
             raise ValueError(f"{k} cells of model {model} exceed the centroid broadcast budget")
@@ -302,7 +305,7 @@ def build_ann_index(vectors: DataFrame, cells: int | None = None, seed: int = 7,
             if c.shape[0] < k:
                 c = np.vstack([c, np.tile(c[:1], (k - c.shape[0], 1))])
             seeds[model] = c / np.linalg.norm(c, axis=1)[:, None]
-        fitted, objective = _lloyd(spark, units, distinct, seeds, tol, max_rounds)
+        fitted, objective = _lloyd(spark, units, seeds, tol)
         for model, c in fitted.items():
             if model not in best or objective.get(model, 0.0) > best[model][0]:
                 best[model] = (objective.get(model, 0.0), c)

@@ -123,6 +123,25 @@ def test_index_cells_are_a_fixed_point(spark, sf001):
         assert all((model, i) in by_cell for i in c)
 
 
+def test_index_build_runs_until_the_cells_are_settled(spark):
+    angles = np.sort(np.random.default_rng(0).random(3000)) * 1.5
+    x = np.c_[np.cos(angles), np.sin(angles)]
+    vectors = spark.createDataFrame([(i, "m", v.tolist()) for i, v in enumerate(x)], "embedding_id long, model_name string, embedding array<double>")
+    assignments, centroids = RT.build_ann_index(vectors, cells=40, max_iter=1, restarts=1)
+    cell = np.array([r["cell"] for r in assignments.orderBy("embedding_id").collect()])
+    for r in centroids.collect():
+        mean = x[cell == r["cell"]].sum(axis=0)
+        assert np.allclose(mean / np.linalg.norm(mean), r["centroid"], atol=1e-8)
+
+
+def test_index_build_ends_with_fewer_directions_than_cells(spark):
+    vectors = spark.createDataFrame([(i, "m", [float(i), 2.0 * i]) for i in range(1, 6)] + [(9, "m", [1.0, 0.0])],
+                                    "embedding_id long, model_name string, embedding array<double>")
+    assignments, _ = RT.build_ann_index(vectors, cells=4)
+    cell = {r["embedding_id"]: r["cell"] for r in assignments.collect()}
+    assert len({cell[i] for i in range(1, 6)}) == 1 and cell[9] != cell[1]
+
+
 def _land(spark, df, order_col, folder, pieces=3):
     df.repartitionByRange(pieces, order_col).write.mode("overwrite").parquet(folder)
     names = sorted(n for n in os.listdir(folder) if n.endswith(".parquet"))
