@@ -2,7 +2,8 @@
 
 A seed reads some words of a short window and ignores the others, so a passage is still found after words in
 it were replaced.  Seeds of benchmark items and documents are joined; around each hit the two texts are laid
-side by side and the words that agree are counted.  Everything runs in built-in functions.
+side by side and the words that agree are counted.  Items too short for that are looked up as a whole.
+Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from hirelake.llm.words import saved
 #: Places that each mask reads, from the start of its window.  Whichever two of 13 words are replaced, one mask misses both.
 MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 7, 8), (0, 1, 2, 5, 6, 9), (0, 1, 4, 6, 7, 9))
 WINDOW = 1 + max(map(max, MASKS))
-#: Words of a verified overlap, and how many of them have to agree.  A shorter item has to be there as a whole.
+#: Words of a verified overlap, and how many of them have to agree.  Shorter items are also looked up as a whole.
 OVERLAP = 13
 SAME = 0.8
 #: Benchmark seeds sent to every executor at once; a larger benchmark is searched in slices of this size.
@@ -52,12 +53,30 @@ def _agreement(item: Column, text: Column, shift: Column, span: Column) -> Colum
         start.alias("start"), F.aggregate(F.sequence(start, start + span - 1), F.lit(0), lambda n, i: n + same(i)).alias("same")))
 
 
+def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents that hold all words of an item shorter than ``OVERLAP`` in a row; None without such items."""
+    short = items.select("item_id", F.size("item").alias("words"), F.xxhash64("item").alias("run")).filter(
+        F.col("words").between(1, OVERLAP - 1)).distinct()
+    lengths = {n: count for n, count in short.groupBy("words").count().collect()}
+    if not lengths:
+        return None
+    placed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _word_codes(F.col("text")).alias("codes")).select(
+        "doc_id", "codes", F.posexplode_outer("codes").alias("at", "code")).filter(F.col("at") <= F.size("codes") - min(lengths))
+    runs = placed.select("doc_id", "at", F.size("codes").alias("size"), F.explode(F.array(*[
+        F.struct(F.lit(n).alias("words"), F.xxhash64(F.slice("codes", F.col("at") + 1, n)).alias("run")) for n in sorted(lengths)])).alias("r"))
+    runs = runs.filter(F.col("at") + F.col("r.words") <= F.col("size")).select("doc_id", "at", "r.*")
+    few = sum(lengths.values()) <= SEEDS_AT_ONCE
+    return runs.join(F.broadcast(short) if few else short, ["words", "run"]).groupBy("doc_id", "item_id").agg(
+        F.min("at").alias("first_word"), F.max(F.col("at") + F.col("words") - 1).alias("last_word"), F.max("words").alias("same_words"))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item, words replaced here and there included.
 
     Returns one row per ``doc_id`` and ``item_id`` with the first and last word of the overlap in the document and
     ``same_words``, the most words that agree in any ``OVERLAP`` consecutive ones.  Null and empty texts overlap
-    with nothing, items of under ten words are too short to tell a leak from chance, repeated rows count once, rows with a null id are left out, and extra columns are ignored.
+    with nothing, repeated rows count once, rows with a null id are left out, and extra columns are ignored.  An item of
+    under ten words is found only where all its words stand in a row, which a very short one may do by chance.
     """
     named = benchmark.filter("item_id IS NOT NULL")
     seeds = saved(_seeded(named, "item_id").withColumnRenamed("at", "item_at"), "benchmark-seeds")
@@ -79,7 +98,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = pairs.select(
         "doc_id", "item_id", "shift", span.alias("span"),
         F.filter(_agreement(F.col("item"), F.col("codes"), F.col("shift"), span), lambda w: w["same"] >= F.ceil(span * SAME)).alias("good"))
-    return compared.filter(F.size("good") > 0).groupBy("doc_id", "item_id").agg(
+    found = compared.filter(F.size("good") > 0).groupBy("doc_id", "item_id").agg(
         F.min(F.greatest(F.lit(0), F.col("good")[0]["start"] + F.col("shift"))).alias("first_word"),
         F.max(F.element_at("good", -1)["start"] + F.col("shift") + F.col("span") - 1).alias("last_word"),
         F.max(F.array_max(F.transform("good", lambda w: w["same"]))).alias("same_words"))
+    whole = _whole_items(docs.filter("doc_id IS NOT NULL"), items)
+    if whole is None:
+        return found
+    return found.unionAll(whole).groupBy("doc_id", "item_id").agg(
+        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("same_words").alias("same_words"))

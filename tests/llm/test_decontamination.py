@@ -50,6 +50,16 @@ def test_any_two_replaced_words(spark):
     assert sorted((r.doc_id, r.same_words) for r in found) == [(i, 11) for i in range(78)]
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    rng = random.Random(4)
+    items = [invented(rng, n) for n in (1, 4, 9, 12)]
+    docs = [(k, " ".join(["before", *t, "between", *t]), "", 0) for k, t in enumerate(items)]
+    docs += [(10, " ".join(items[2][:-1]), "", 0), (11, "", "", 0), (12, " ".join(items[1]), "", 0)]
+    table = spark.createDataFrame([(k, " ".join(t), 0) for k, t in enumerate(items)], ITEMS)
+    found = benchmark_overlaps(spark.createDataFrame(docs, DOCS), table).collect()
+    assert sorted(tuple(r) for r in found) == [(k, k, 1, 2 * len(t) + 1, len(t)) for k, t in enumerate(items)] + [(12, 1, 0, 3, 4)]
+
+
 def test_empty_tables(spark):
     none, item = spark.createDataFrame([], DOCS), spark.createDataFrame([(1, "a " * 20, 0)], ITEMS)
     assert benchmark_overlaps(none, item).collect() == []
