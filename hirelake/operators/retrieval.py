@@ -130,6 +130,11 @@ def _query_side(queries: DataFrame, pool_col) -> DataFrame:
                           pool_col.cast("int").alias("pool"))
 
 
+def largest_pool(queries: DataFrame, pool) -> int:
+    """The largest pool any query asks for; ``pool`` is an int or a Column of ``queries``."""
+    return pool if isinstance(pool, int) else queries.agg(F.max(pool)).first()[0] or 1
+
+
 def cosine_similarity(chunks: DataFrame, queries: DataFrame, **blocks) -> DataFrame:
     """Similarity of every usable query to every chunk of the same model."""
     c = chunks.withColumn("cell", F.lit(0))
@@ -142,7 +147,7 @@ def vector_topk(chunks: DataFrame, queries: DataFrame, pool=40, max_pool: int |
     """Exact nearest chunks per query; ``pool`` is an int or a Column of ``queries``."""
     pool_col = pool if not isinstance(pool, int) else F.lit(pool)
     q = _query_side(queries, pool_col).withColumn("cell", F.lit(0))
-    max_pool = max_pool or (pool if isinstance(pool, int) else 1000)
+    max_pool = max_pool or largest_pool(queries, pool)
     sizing = count_from.select("model_name", F.lit(0).alias("cell")) if count_from is not None else None
     scores = block_scores(chunks.withColumn("cell", F.lit(0)), q, count_from=sizing, **blocks)
     return top_pool(scores, q.select("query_id", "pool"), max_pool)
@@ -366,5 +371,4 @@ def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, qu
     c = chunks.join(assignments.select("embedding_id", F.explode(cells).alias("cell")), "embedding_id")
     sizing = assignments.select("model_name", F.explode(cells).alias("cell"))
     scores = block_scores(c, probed, count_from=sizing, **blocks).dropDuplicates(["query_id", "embedding_id"])
-    max_pool = pool if isinstance(pool, int) else 1000
-    return top_pool(scores, q.select("query_id", "pool"), max_pool)
+    return top_pool(scores, q.select("query_id", "pool"), largest_pool(queries, pool))

@@ -21,7 +21,7 @@ from ..rules import TOOL_POLICY, WEB_POLICY, SearchPolicy
 def candidates(requests: DataFrame, chunks: DataFrame, gold: DataFrame, pool=40) -> DataFrame:
     """Best chunk per (request, posting) inside each request's exact top pool."""
     queries = RT.usable_queries(requests)
-    largest = pool if isinstance(pool, int) else queries.agg(F.max(pool)).first()[0] or 1
+    largest = RT.largest_pool(queries, pool)
     pools = RT.vector_topk(RT.gold_chunks(chunks, gold), queries, pool=pool, max_pool=largest, count_from=chunks)
     return RK.best_chunk(pools)
 

@@ -142,6 +142,17 @@ def test_index_build_ends_with_fewer_directions_than_cells(spark):
     assert len({cell[i] for i in range(1, 6)}) == 1 and cell[9] != cell[1]
 
 
+def test_a_pool_given_by_a_column_is_returned_whole(spark):
+    chunks = spark.range(1, 1301).selectExpr("id AS embedding_id", "string(id) AS job_id", "0 AS chunk_index", "'m' AS model_name",
+                                             "array(float(id), 1f) AS embedding")
+    queries = spark.createDataFrame([(1, "m", [1.0, 0.0], 1200), (2, "m", [0.0, 1.0], 3)],
+                                    "query_id long, model_name string, embedding array<float>, wanted int")
+    cells = chunks.selectExpr("embedding_id", "model_name", "0 AS cell")
+    centroids = spark.createDataFrame([("m", 0, [1.0, 0.0])], "model_name string, cell int, centroid array<double>")
+    for found in (RT.vector_topk(chunks, queries, F.col("wanted")), RT.ann_topk(chunks, cells, centroids, queries, F.col("wanted"))):
+        assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == {1: 1200, 2: 3}
+
+
 def _land(spark, df, order_col, folder, pieces=3):
     df.repartitionByRange(pieces, order_col).write.mode("overwrite").parquet(folder)
     names = sorted(n for n in os.listdir(folder) if n.endswith(".parquet"))
