@@ -18,9 +18,9 @@ NOTICES = {
     "licensed under [[the]] [[creative commons]] [[cc]] [[attribution]] by nc 4 0": "cc-by-nc-4.0",
     "licensed under [[the]] [[creative commons]] [[cc]] by 4 0": "cc-by-4.0",
     "licensed under [[the]] [[creative commons]] [[cc]] by sa 4 0": "cc-by-sa-4.0",
-    "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]]"
+    "[[licensed]] under the [[terms of the]] gnu general public license [[as published by the free software foundation]]"
     " [[either]] version 3": "gpl-3.0",
-    "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]]"
+    "[[licensed]] under the [[terms of the]] gnu general public license [[as published by the free software foundation]]"
     " [[either]] version 2": "gpl-2.0",
     "licensed under the mozilla public license [[version]] [[v]] 2 0": "mpl-2.0",
     "copyright [[c]] {{1-12}} all rights reserved": "copyright-notice",

@@ -30,6 +30,14 @@ def test_phrases_match_brute_force(spark):
     assert all(0 <= r.score <= 1 and set(r.base_labels.split(",")) <= {*r.labels.split(","), ""} for r in found)
 
 
+def test_standard_gpl_notice(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+              " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    docs = spark.createDataFrame([("x", n, notice.format(n)) for n in (2, 3)], SCHEMA)
+    found = {r.doc_id: r.labels.split(",") for r in license_report(license_matches(docs)).collect()}
+    assert "gpl-2.0" in found[2] and "gpl-3.0" in found[3]
+
+
 @pytest.mark.parametrize(("template", "text", "end"), [
     ("under the [[terms of the]] mit license", "under the mit license", 4),
     ("under the [[terms of the]] mit license", "under the terms of the mit license now", 7),
