@@ -25,7 +25,7 @@ LEAF_SAMPLE = 512
 BRANCHES = 12
 #: Queries whose true neighbours are looked up, and the share of them to be found.
 CALIBRATION_QUERIES = 200
-RECALL = 0.95
+RECALL = 0.97
 #: Vectors, and queries, compared in one task.
 BLOCK = 4096
 

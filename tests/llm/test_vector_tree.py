@@ -51,3 +51,10 @@ def test_few_and_unusable_rows(spark):
     bad = [(40, None), (60, [0, 0]), (80, [1, None]), (3, [float("nan"), 1]), (4, [float("inf"), 1]), (5, []), (6, [1, 2, 3]), (None, [1, 1])]
     assert found(spark, good + bad + good[:1]) == {0: [(20, 3.0), (1, 1.0), (2, 0.5)], 20: [(0, 3.0), (1, 3.0), (2, 1.5)]}
     assert found(spark, [(1, [1, 0])]) == {} == found(spark, [])
+
+
+def test_recall_without_clusters(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=16).astype(np.float32)) for i in range(4000)]
+    truth, got = exact(rows, 20), found(spark, rows)
+    assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in truth[q]}) / 20 for q in truth]) >= 0.97
