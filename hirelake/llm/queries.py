@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import decontamination, language_model, licenses, mixing, quality, simhash, tokens, toxicity, vector_tree
+from hirelake.llm import (decontamination, language_model, licenses, mixing, packing, phrases, quality, simhash, spelling, tokens,
+                          toxicity, vector_tree)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,18 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under word frequencies and under the attention model."""
     return language_model.document_scores(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents beside the frequent word that each is a misspelling of."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in training sequences of 2,048 tokens."""
+    return packing.packed_sequences(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
