@@ -61,7 +61,7 @@ class PhraseTrie:
         """Count distinct ``phrases``, one row of word ids each, rows with one first word together."""
         rests = (phrases[:, 1] if self.length == 2 else phrases[:, 1] << 32 | phrases[:, 2]).tolist()
         starts = np.flatnonzero(np.diff(phrases[:, 0], prepend=-1))
-        ends = np.append(starts[1:], len(phrases)).tolist()
+        ends = np.append(starts, len(phrases))[1:].tolist()
         counts = counts.tolist()
         for first, start, end in zip(phrases[starts, 0].tolist(), starts.tolist(), ends, strict=True):
             node, grown = self.root.setdefault(first, {}), 0
