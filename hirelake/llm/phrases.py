@@ -29,11 +29,11 @@ BETWEEN = b" \t"
 PARTING = b".,;:!?\n\x0b\x0c\r"
 #: Phrases a container holds before it bursts, and a task's trie before subtrees leave it.
 BURST = 2_000
-HELD = 1_000_000
+HELD = 300_000
 #: Distinct words that a task remembers before it writes out its trie and starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Bytes of text whose words are counted at once.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 #: Size of the table of frequent parts as a power of two, in bits.
 TABLE_BITS = 26
 
@@ -201,13 +201,12 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for language, texts in _by_language(batch):
-                counts = totals.setdefault(language, {})
                 for block in text_blocks(texts, BLOCK):
-                    words = split_words(block)
+                    words, counts = split_words(block), totals.setdefault(language, {})
                     for word, n in zip(words.found, np.bincount(words.ids, minlength=len(words.found)).tolist(), strict=True):
                         counts[word] = counts.get(word, 0) + n
-            if sum(map(len, totals.values())) > REMEMBERED:
-                yield from passed_on()
+                    if sum(map(len, totals.values())) > REMEMBERED:
+                        yield from passed_on()
         yield from passed_on()
 
     return _texts(docs).mapInArrow(run, "lang string, w1 string, a long").groupBy("lang", "w1").agg(F.sum("a").alias("a"))
@@ -236,12 +235,12 @@ def count_phrases(docs: DataFrame, length: int, parts: DataFrame, min_count: int
 
         for batch in batches:
             for language, texts in _by_language(batch):
-                trie, ids = tries.setdefault(language, (PhraseTrie(length), {}))
                 start = xxhash.xxh64_intdigest(language.encode(), 42)
                 for block in text_blocks(texts, BLOCK):
                     words = split_words(block)
                     if len(words.ids) < length:
                         continue
+                    trie, ids = tries.setdefault(language, (PhraseTrie(length), {}))
                     hashes = np.array([xxhash.xxh64_intdigest(w, start) for w in words.found], dtype=np.uint64)
                     own = np.array([ids.setdefault(w, len(ids)) for w in words.found], dtype=np.int64)
                     h = hashes[words.ids]
@@ -249,15 +248,18 @@ def count_phrases(docs: DataFrame, length: int, parts: DataFrame, min_count: int
                     whole = (words.piece[length - 1:] == words.piece[:1 - length]) & known[1:] & known[:-1]
                     at = np.flatnonzero(whole)
                     trie.add(*_distinct([own[words.ids[at + i]] for i in range(length)], len(ids)))
-            if sum(len(ids) for _, ids in tries.values()) > REMEMBERED:
-                yield from passed_on(0)
-                tries.clear()
-            elif sum(trie.held for trie, _ in tries.values()) > HELD:
-                yield from passed_on(HELD // 2)
+                    if sum(len(ids) for _, ids in tries.values()) > REMEMBERED:
+                        yield from passed_on(0)
+                        tries.clear()
+                    elif sum(trie.held for trie, _ in tries.values()) > HELD:
+                        yield from passed_on(HELD // 2)
         yield from passed_on(0)
 
     schema = ", ".join(["lang string", *[f"{c} string" for c in columns], "a long"])
-    return _texts(docs).mapInArrow(run, schema).groupBy("lang", *columns).agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
+    # Runs hold each phrase once, so they are merged after the shuffle only.  Dealing them by whole phrases
+    # spreads even a very frequent prefix over all partitions.
+    runs = _texts(docs).mapInArrow(run, schema).repartition("lang", *columns)
+    return runs.groupBy("lang", *columns).agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
 
 def score(a: Column, left: Column, right: Column) -> Column:
