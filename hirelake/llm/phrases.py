@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -229,9 +230,9 @@ def count_phrases(docs: DataFrame, length: int, parts: DataFrame, min_count: int
                 names = pa.array(ids, pa.binary()).cast(pa.string(), safe=False)
                 for start in range(0, len(rows), 100_000):
                     part = rows[start:start + 100_000]
+                    words = [names.take(pa.array(part[:, i])) for i in range(length)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([language] * len(part), pa.string()), *[names.take(pa.array(part[:, i])) for i in range(length)], pa.array(part[:, length])],
-                        names=["lang", *columns, "a"])
+                        [pc.binary_join_element_wise(*words, language, " "), pa.array(part[:, length])], names=["key", "a"])
 
         for batch in batches:
             for language, texts in _by_language(batch):
@@ -255,11 +256,13 @@ def count_phrases(docs: DataFrame, length: int, parts: DataFrame, min_count: int
                         yield from passed_on(HELD // 2)
         yield from passed_on(0)
 
-    schema = ", ".join(["lang string", *[f"{c} string" for c in columns], "a long"])
     # Runs hold each phrase once, so they are merged after the shuffle only.  Dealing them by whole phrases
-    # spreads even a very frequent prefix over all partitions.
-    runs = _texts(docs).mapInArrow(run, schema).repartition("lang", *columns)
-    return runs.groupBy("lang", *columns).agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
+    # spreads even a very frequent prefix over all partitions.  One text, the words and then the language,
+    # takes less room there than a column for each.
+    merged = _texts(docs).mapInArrow(run, "key string, a long").repartition("key").groupBy("key").agg(F.sum("a").alias("a"))
+    split = F.split("key", " ", length + 1)
+    return merged.where(F.col("a") >= min_count).select(
+        split[length].alias("lang"), *[split[i].alias(c) for i, c in enumerate(columns)], "a")
 
 
 def score(a: Column, left: Column, right: Column) -> Column:
