@@ -355,7 +355,8 @@ def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, qu
 
     Each chunk is listed in its own cell and, as a spill copy, in its second-nearest cell,
     so a neighbour just across a cell boundary is still found; a chunk reached through
-    both of its cells is scored once per block and de-duplicated before the cut.
+    both of its cells is scored once per block and de-duplicated before the cut.  ``chunks``
+    read from a stored index bring their cells along; ``assignments`` then only size the blocks.
     """
     spark = chunks.sparkSession
     cents: dict = {}
@@ -368,7 +369,10 @@ def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, qu
                            "query_id bigint, model_name string, cell int, qvec array<float>, pool int")
     cells = F.array_distinct(F.array("cell", F.coalesce("spill", "cell"))) if "spill" in assignments.columns \
         else F.array("cell")
-    c = chunks.join(assignments.select("embedding_id", F.explode(cells).alias("cell")), "embedding_id")
+    if "cell" in chunks.columns:
+        c = chunks.withColumn("cell", F.explode(cells))
+    else:
+        c = chunks.join(assignments.select("embedding_id", F.explode(cells).alias("cell")), "embedding_id")
     sizing = assignments.select("model_name", F.explode(cells).alias("cell"))
     scores = block_scores(c, probed, count_from=sizing, **blocks).dropDuplicates(["query_id", "embedding_id"])
     return top_pool(scores, q.select("query_id", "pool"), largest_pool(queries, pool))

@@ -17,10 +17,11 @@ from .operators import ranking as RK
 from .plans import curation as PC
 from .plans import search as PS
 from .rules import DEFAULT_MODEL, ChunkSettings
-from .session import apply_defaults, cut_lineage, new_work_dir
+from .session import apply_defaults, checkpoint_root, cut_lineage, new_work_dir
 from .sources import feeds as FD
-from .sources.storage import VersionedTable
-from .sources.tables import read_table
+from .sources.storage import VersionedTable, table_state
+from .sources.tables import read_table, table_path
+from .sources.vector_index import VectorIndex
 
 RUN_ID = "run-00000000"
 
@@ -277,27 +278,41 @@ def rejected_requests(spark, base, target: str | None = None):
     return _written(spark, _of_both(spark, base, PS.rejected_requests, "search_requests", "queued_searches"), "rejected_requests", target)
 
 
-def ann_index_build(spark, base, cells: int | None = None):
-    assignments, _ = RT.build_ann_index(current_vectors(spark, base), cells=cells)
-    return assignments.select("embedding_id", "model_name", "cell")
+def _index(spark, base) -> VectorIndex:
+    """The stored index of the vector table as it stands; built when its first search finds none."""
+    path = table_path(base, "job_vectors")
+    index = VectorIndex(spark, f"{checkpoint_root(spark)}/vector-index-{table_state(spark, path)}")
+    if not index.exists():
+        index.build(cut_lineage(current_vectors(spark, base)))
+    return index
+
+
+def ann_index_build(spark, base, cells: int | None = None, target: str | None = None):
+    """Build the search index and store it with its centroids; without ``target``, where searches look for it."""
+    apply_defaults(spark)
+    root = target or f"{checkpoint_root(spark)}/vector-index-{table_state(spark, table_path(base, 'job_vectors'))}"
+    index = VectorIndex(spark, root)
+    index.build(cut_lineage(current_vectors(spark, base)), cells)
+    return index.entries().select("embedding_id", "model_name", "cell")
 
 
 def ann_topk(spark, base, run_id: str = RUN_ID, pool: int = 40, probes: int = 8):
-    vectors = current_vectors(spark, base)
-    assignments, centroids = RT.build_ann_index(vectors)
-    chunks = RT.gold_chunks(vectors, gold(spark, base, run_id))
-    return RT.ann_topk(chunks, assignments, centroids, _queries(spark, base), pool=pool, probes=probes)
+    queries, index = _queries(spark, base), _index(spark, base)
+    chunks = RT.gold_chunks(index.entries(), gold(spark, base, run_id))
+    return RT.ann_topk(chunks, index.entries(), index.centroids(), queries, pool=pool, probes=probes)
 
 
-def ann_recall(spark, base, run_id: str = RUN_ID, pool: int = 40, probes: int = 8):
+def ann_recall(spark, base, run_id: str = RUN_ID, pool: int = 40, probes: int = 8, target: str | None = None):
+    """Recall of the stored index against exact search, recorded with the settings used."""
     from .operators.reports import recall
-    vectors = cut_lineage(current_vectors(spark, base))
-    assignments, centroids = RT.build_ann_index(vectors)
-    chunks = cut_lineage(RT.gold_chunks(vectors, gold(spark, base, run_id)))
-    queries = _queries(spark, base)
+    queries, index = _queries(spark, base), _index(spark, base)
+    chunks = cut_lineage(RT.gold_chunks(index.entries(), gold(spark, base, run_id)))
     exact = RT.vector_topk(chunks, queries, pool=pool)
-    approx = RT.ann_topk(chunks, assignments, centroids, queries, pool=pool, probes=probes)
-    return recall(exact, approx, queries)
+    approx = RT.ann_topk(chunks, index.entries(), index.centroids(), queries, pool=pool, probes=probes)
+    cells = index.centroids().groupBy("model_name").agg(F.count("*").alias("cells"))
+    found = recall(exact, approx, queries).join(cells, "model_name").select(
+        "*", F.lit(pool).alias("pool"), F.lit(probes).alias("probes"), F.current_timestamp().alias("measured_at"))
+    return _written(spark, found, "search_recall", target).select("model_name", "queries", "mean_recall")
 
 
 # ---------------------------------------------------------------- tracker
@@ -470,7 +485,6 @@ def gold_changes(spark, base, cutoff: str = "2025-10-01T00:00:00Z", run_id: str
 def embed_backfill(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, limit: int | None = None,
                    target: str | None = None):
     from .plans.embedding import embed_backfill as run
-    from .sources.tables import table_path
     from .sources.vector_store import VectorStore
     store = VectorStore(spark, target or new_work_dir(spark, "vectors"), base=table_path(base, "job_vectors"))
     return run(spark, gold(spark, base, run_id), store, model, limit=limit)
@@ -478,7 +492,6 @@ def embed_backfill(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL
 
 def refresh_catalog(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, target: str | None = None):
     from .plans.embedding import refresh_catalog as run
-    from .sources.tables import table_path
     from .sources.vector_store import VectorStore
     target = target or new_work_dir(spark, "refresh")
     store = VectorStore(spark, f"{target}/vectors", base=table_path(base, "job_vectors"))

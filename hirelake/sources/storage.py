@@ -10,6 +10,7 @@ writer per table is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever files of the table at ``path`` are added, removed or rewritten."""
+    fs, hpath, _ = _fs(spark, path)
+    files = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in fs.listStatus(hpath))
+    return hashlib.sha256("\n".join([path, *files]).encode()).hexdigest()[:16]
+
+
 def mark(spark: SparkSession, folder: str, name: str) -> None:
     """Create the empty marker ``folder/name`` unless it already exists."""
     fs, hpath, jvm = _fs(spark, f"{folder.rstrip('/')}/{name}")

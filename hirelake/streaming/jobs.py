@@ -22,10 +22,11 @@ from ..operators import embedding as E
 from ..operators.sync import apply_changes, gold_changes
 from ..operators.tracker import TrackerBatch, apply_stage_stats, fold_stage_stats
 from ..rules import DEFAULT_MODEL, ChunkSettings
-from ..schemas import FEED_PAGES, JOB_POSTINGS, SILVER_COLUMNS, TRACKER_ACTIONS
+from ..schemas import FEED_PAGES, JOB_POSTINGS, JOB_VECTORS, SILVER_COLUMNS, TRACKER_ACTIONS
 from ..sources import feeds as FD
 from ..sources.storage import BucketedState, VersionedTable, mark, marks
 from ..session import cut_lineage
+from ..sources.vector_index import VectorIndex
 from ..sources.vector_store import VectorStore
 
 SERVING_COLUMNS = ["job_id", "dedup_key", "title", "company", "location", "quality_score", "relevance_score",
@@ -119,6 +120,15 @@ def stream_embed_backfill(spark: SparkSession, source: str, work: str, run_id: s
         "job_id", "chunk_index", "model_name", "chunk_text", "embedding")
 
 
+def stream_vector_index(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+                        available_now: bool = True) -> DataFrame:
+    """Keep the stored search index current as chunk vectors are written; returns each chunk's cell."""
+    index = VectorIndex(spark, f"{work}/index")
+    _run(_reader(spark, JOB_VECTORS, source, files_per_batch), lambda batch, batch_id: index.add(batch, str(batch_id)),
+         f"{work}/checkpoint", available_now)
+    return index.entries().select("embedding_id", "model_name", "cell")
+
+
 # ---------------------------------------------------------------- tracker
 
 def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: DataFrame, profiles: DataFrame,
@@ -188,4 +198,4 @@ def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, f
     return serving.read()
 
 
-__all__ = ["stream_curation", "stream_embed_backfill", "stream_tracker_actions", "incremental_sync"]
+__all__ = ["stream_curation", "stream_embed_backfill", "stream_vector_index", "stream_tracker_actions", "incremental_sync"]
