@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from ..operators import curation as C
 from ..sources import feeds as FD
+from ..session import cut_lineage
+from ..sources.http import fetched_pages
 from ..sources.storage import overwrite_table
 
 
-def normalized_from_pages(pages: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """Classify pages, write rejected ones to ``quarantine`` and flatten the good ones."""
-    classified = FD.read_feed_pages(pages)
-    if quarantine:
-        FD.rejected_pages(classified).write.mode("append").parquet(quarantine)
-    return FD.union_sources(FD.normalize_remoteok(classified), FD.normalize_adzuna(classified))
+def flatten_pages(classified: DataFrame) -> DataFrame:
+    """Normalized postings of all well-formed pages, with the ``page_id`` that each comes from."""
+    columns = ["page_id", *FD.NORMALIZED_COLUMNS]
+    return FD.normalize_remoteok(classified).select(*columns).unionByName(FD.normalize_adzuna(classified).select(*columns))
 
 
 def write_layers(spark: SparkSession, normalized: DataFrame, run_id: str, target: str,
@@ -69,9 +69,40 @@ def curation_metrics(bronze: DataFrame, silver: DataFrame, gold: DataFrame, run_
                "low_quality_rows bigint, data_ai_rows bigint")
 
 
+def _curate(spark: SparkSession, pages: DataFrame, run_id: str, target: str) -> tuple[DataFrame, DataFrame, dict]:
+    """Write layers, quarantine and metrics of all ``pages``; returns (checked pages, their postings, layers).
+
+    Pages are parsed once, into a table of postings that every layer is built from.  If no posting
+    survives, the run fails before it writes anything to ``target``.
+    """
+    classified = FD.read_feed_pages(pages)
+    flat = cut_lineage(flatten_pages(classified))
+    layers = write_layers(spark, flat.select(*FD.NORMALIZED_COLUMNS), run_id, target)
+    overwrite_table(FD.rejected_pages(classified), f"{target}/quarantine")
+    overwrite_table(curation_metrics(layers["bronze"], layers["silver"], layers["gold"], run_id), f"{target}/metrics")
+    return classified, flat, layers
+
+
 def curation_run(spark: SparkSession, pages: DataFrame, run_id: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Run the whole job; returns (Gold read back, metrics row)."""
-    normalized = normalized_from_pages(pages, quarantine=f"{target}/quarantine")
-    layers = write_layers(spark, normalized, run_id, target)
-    metrics = curation_metrics(layers["bronze"], layers["silver"], layers["gold"], run_id)
-    return layers["gold"], metrics
+    """Run the whole job; returns (Gold, metrics row), both as written."""
+    _, _, layers = _curate(spark, pages, run_id, target)
+    return layers["gold"], spark.read.parquet(f"{target}/metrics")
+
+
+def ingest_feeds(spark: SparkSession, fetched: DataFrame, run_id: str, target: str) -> DataFrame:
+    """Curate all pages that ``fetched`` requests gave, in one run; returns what became of each request.
+
+    ``outcome`` is ``failed`` without a page, the reason for a page set aside, or ``ok``; ``postings`` counts
+    the page's postings and ``gold_postings`` its distinct job identities that Gold holds.
+    """
+    classified, flat, layers = _curate(spark, fetched_pages(fetched), run_id, target)
+    keys = flat.select("page_id", C.dedup_key_col(F.col("company"), F.col("title"), F.col("location")).alias("dedup_key"))
+    counts = keys.groupBy("page_id").agg(F.count("*").alias("postings"))
+    trusted = keys.distinct().join(layers["gold"].select("dedup_key"), "dedup_key", "left_semi").groupBy("page_id").agg(
+        F.count("*").alias("gold_postings"))
+    found = FD.page_report(classified).select("page_id", F.coalesce("reason", F.lit("ok")).alias("outcome"), "n_elements")
+    return (fetched.select("request_id", "source", "attempts").join(found, F.col("request_id") == F.col("page_id"), "left").drop("page_id")
+            .join(counts.withColumnRenamed("page_id", "request_id"), "request_id", "left")
+            .join(trusted.withColumnRenamed("page_id", "request_id"), "request_id", "left")
+            .select("request_id", "source", "attempts", F.coalesce("outcome", F.lit("failed")).alias("outcome"), "n_elements",
+                    F.coalesce("postings", F.lit(0)).alias("postings"), F.coalesce("gold_postings", F.lit(0)).alias("gold_postings")))

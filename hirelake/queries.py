@@ -129,6 +129,25 @@ def read_feed_pages(spark, base, target: str | None = None):
     return FD.page_report(pages)
 
 
+def _fetched(spark, base, target: str | None) -> DataFrame:
+    """All feed requests, fetched once from the recorded answers and written; failed ones are reported beside them."""
+    from .sources import http
+    target = target or new_work_dir(spark, "feeds")
+    fetched = _written(spark, http.fetch_requests(_t(spark, base, "feed_requests"), _t(spark, base, "feed_responses")), "fetched", target)
+    _written(spark, http.failed_requests(fetched), "failed_requests", target)
+    return fetched
+
+
+def feed_scan(spark, base, target: str | None = None):
+    from .sources.http import fetched_pages
+    return fetched_pages(_fetched(spark, base, target))
+
+
+def ingest_feeds(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    target = target or new_work_dir(spark, "ingest")
+    return PC.ingest_feeds(spark, _fetched(spark, base, target), run_id, f"{target}/layers")
+
+
 def normalize_remoteok(spark, base):
     return FD.normalize_remoteok(_pages(spark, base))
 

@@ -20,6 +20,12 @@ VECTOR = ArrayType(FloatType())
 FEED_PAGES = _s(("page_id", LONG), ("source", STR), ("search", STR), ("page_no", INT),
                 ("payload", STR), ("fetched_at", TS))
 
+FEED_REQUESTS = _s(("request_id", LONG), ("source", STR), ("country", STR), ("search", STR), ("place", STR), ("page_no", INT),
+                   ("results_per_page", INT), ("requested_at", TS))
+
+FEED_RESPONSES = _s(("response_id", LONG), ("request_id", LONG), ("attempt", INT), ("status", INT), ("retry_after", INT),
+                    ("body", STR), ("answered_at", TS))
+
 #: The 15 columns both feed adapters emit.
 NORMALIZED = _s(("job_id", STR), ("source", STR), ("source_native_id", STR), ("source_url", STR),
                 ("apply_url", STR), ("company", STR), ("title", STR), ("location", STR),
@@ -64,6 +70,8 @@ AGENT_ACTION_LOG = _s(("action_id", LONG), ("profile_id", LONG), ("tool_name", S
 #: Input tables by file name.
 TABLES = {
     "feed_pages": FEED_PAGES,
+    "feed_requests": FEED_REQUESTS,
+    "feed_responses": FEED_RESPONSES,
     "job_postings": JOB_POSTINGS,
     "job_vectors": JOB_VECTORS,
     "search_requests": SEARCH_REQUESTS,

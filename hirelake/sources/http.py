@@ -10,6 +10,9 @@ honouring ``Retry-After``; the adzuna search does not retry and needs ``app_id``
 ``app_key``; its page size is clamped to 1..50.  The transport is pluggable: the option
 ``transport`` names ``module:function`` taking (url, params, timeout) and returning
 (status, headers, body text); the default uses ``urllib``.
+
+``fetch_requests`` runs the same protocol over a whole table of requests, live or against
+recorded answers, and reports every request instead of failing on a bad one.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -93,7 +100,8 @@ def request_for(spec: dict, options: dict) -> tuple[str, dict, RetryPolicy]:
         app_id, app_key = options.get("app_id"), options.get("app_key")
         if not app_id or not app_key:
             raise ValueError("adzuna requests need the app_id and app_key options")
-        size = max(1, min(50, int(spec.get("results_per_page", 50))))
+        size = spec.get("results_per_page")
+        size = max(1, min(50, 50 if size is None else int(size)))
         params = {"app_id": app_id, "app_key": app_key, "what": spec.get("search") or "",
                   "results_per_page": size, "content-type": "application/json"}
         if spec.get("where"):
@@ -151,5 +159,97 @@ class FeedPageSource(DataSource):
         return FeedPageReader(self.options)
 
 
+class Recorded:
+    """A transport that replays the answers recorded for one request, attempt by attempt."""
+
+    def __init__(self, answers):
+        self.answers = {a["attempt"]: a for a in answers if a is not None}
+        self.attempt = 0
+
+    def __call__(self, url, params, timeout):
+        self.attempt += 1
+        answer = self.answers.get(self.attempt)
+        if answer is None or answer["status"] is None:
+            raise TransportError("no answer")
+        self.answered_at = answer["answered_at"]
+        return answer["status"], {"Retry-After": answer["retry_after"]}, answer["body"]
+
+
+def _fetch_one(row: dict, options: dict) -> tuple:
+    """(attempts, last status, body, time of the answer) of one request; no body unless it succeeded."""
+    if row["source"] not in ("remoteok", "adzuna"):
+        return 0, None, None, None
+    recorded = Recorded(row["answers"]) if "answers" in row else None
+    send = recorded or resolve_transport(options.get("transport"))
+    spec = {"source": row["source"], "search": row["search"], "where": row["place"], "country": row["country"] or "us",
+            "page_no": row["page_no"], "results_per_page": row["results_per_page"]}
+    url, params, policy = request_for(spec, options)
+    attempts, status = 0, None
+
+    def counted(*request):
+        nonlocal attempts, status
+        attempts, status = attempts + 1, None
+        answer = send(*request)
+        status = answer[0]
+        return answer
+
+    try:
+        _, body = fetch(counted, url, params, float(options.get("timeout", 30)), policy, sleep=(lambda s: None) if recorded else time.sleep)
+    except TransportError:
+        return attempts, None, None, None
+    if status >= 400:
+        return attempts, status, None, None
+    return attempts, status, body or "", recorded.answered_at if recorded else dt.datetime.now(dt.timezone.utc)
+
+
+FETCHED = ("request_id long, source string, search string, page_no int, requested_at timestamp, attempts int, status int, "
+           "payload string, fetched_at timestamp")
+FETCHED_ARROW = pa.schema([
+    ("request_id", pa.int64()), ("source", pa.string()), ("search", pa.string()), ("page_no", pa.int32()),
+    ("requested_at", pa.timestamp("us", "UTC")), ("attempts", pa.int32()), ("status", pa.int32()), ("payload", pa.string()),
+    ("fetched_at", pa.timestamp("us", "UTC"))])
+
+
+def fetch_requests(requests: DataFrame, responses: DataFrame | None = None, tasks: int | None = None, **options) -> DataFrame:
+    """Fetch every row of a request table, retrying as its feed allows; one row per request.
+
+    With ``responses``, recorded answers stand in for the servers: attempt n of a request gets the answer
+    recorded for it, the one of smallest ``response_id`` if there are several.  Otherwise requests go out over
+    HTTP from ``tasks`` tasks at once, with the options that ``feed_pages_http`` takes.  A failed request has a
+    null ``payload``, the number of ``attempts`` made (0 if its feed is unknown) and the last ``status``.
+    """
+    if responses is None:
+        asked = requests.repartition(tasks) if tasks else requests
+    else:
+        options = {"app_id": "recorded", "app_key": "recorded", **options}
+        # Later attempts are never made, and only an answer that succeeds needs its body.
+        made = responses.where(F.col("attempt").between(1, REMOTEOK_POLICY.retries + 1))
+        answer = F.struct("attempt", "status", "retry_after", F.when(F.col("status") < 400, F.col("body")).alias("body"), "answered_at")
+        by_attempt = made.groupBy("request_id", "attempt").agg(F.min_by(answer, "response_id").alias("answer"))
+        asked = requests.join(by_attempt.groupBy("request_id").agg(F.collect_list("answer").alias("answers")), "request_id", "left") \
+            .withColumn("answers", F.coalesce("answers", F.array().cast(T.ArrayType(by_attempt.schema["answer"].dataType))))
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                # One page at a time, as pages may be large.
+                given = [row[c] for c in FETCHED_ARROW.names[:5]]
+                columns = [pa.array([v], f.type) for v, f in zip([*given, *_fetch_one(row, options)], FETCHED_ARROW, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema=FETCHED_ARROW)
+
+    return asked.mapInArrow(run, FETCHED)
+
+
+def fetched_pages(fetched: DataFrame) -> DataFrame:
+    """The pages of successful requests in the ``feed_pages`` schema; a page has the id of its request."""
+    return fetched.where(F.col("payload").isNotNull()).select(
+        F.col("request_id").alias("page_id"), "source", "search", "page_no", "payload", "fetched_at")
+
+
+def failed_requests(fetched: DataFrame) -> DataFrame:
+    """Requests that gave no page, with the attempts made and the last status (null: no answer)."""
+    return fetched.where(F.col("payload").isNull()).select("request_id", "source", "search", "page_no", "requested_at", "attempts", "status")
+
+
 def register(spark) -> None:
     spark.dataSource.register(FeedPageSource)
