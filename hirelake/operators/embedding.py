@@ -190,14 +190,30 @@ def embed_pending(gold: DataFrame, vectors: DataFrame, model: str = DEFAULT_MODE
     pending = pending_rows(gold, vectors, model)
     if limit is not None:
         pending = pending.orderBy(*pending_order()).limit(limit)
-    pending = first_pending_per_job(pending)
-    chunks = chunk_text(semantic_text(pending), settings=settings)
+    return embed_postings(first_pending_per_job(pending), model, settings, created_at, encoder)
+
+
+def embed_postings(postings: DataFrame, model: str = DEFAULT_MODEL, settings: ChunkSettings = ChunkSettings(),
+                   created_at=None, encoder=None) -> DataFrame:
+    """Vector rows for every chunk of ``postings``, Gold rows with distinct job ids."""
+    return embed_new_chunks(chunk_text(semantic_text(postings), settings=settings), model, created_at, encoder)
+
+
+def embed_new_chunks(chunks: DataFrame, model: str = DEFAULT_MODEL, created_at=None, encoder=None) -> DataFrame:
+    """Vector rows for ``chunks`` (job_id, chunk_index, chunk_text), with ids made from their keys."""
     stamped = F.lit(created_at).cast("timestamp") if created_at is not None else F.current_timestamp()
     return embed_chunks(chunks, model, encoder).select(
         stable_embedding_id(F.col("job_id"), F.col("chunk_index"), F.lit(model)).alias("embedding_id"),
         "job_id", "chunk_index", "chunk_text", "embedding", "model_name", stamped.alias("created_at"))
 
 
+def chunk_digests(chunks: DataFrame) -> DataFrame:
+    """``digest`` of each posting's chunk texts in order; equal digests mean equal texts."""
+    return chunks.select("job_id", F.struct("chunk_index", F.sha2("chunk_text", 256).alias("hash")).alias("c")) \
+        .groupBy("job_id").agg(F.array_sort(F.collect_list("c")).alias("c")) \
+        .select("job_id", F.sha2(F.array_join("c.hash", ""), 256).alias("digest"))
+
+
 def backfill_report(batch: DataFrame, model: str, settings: ChunkSettings, dim: int = VECTOR_DIM) -> DataFrame:
     """One report row over a written batch of new vectors."""
     return batch.agg(F.countDistinct("job_id").alias("jobs_processed"),

@@ -14,8 +14,13 @@ from ..functions.text import round_half_up, strip_unicode
 from ..operators import ranking as RK
 from ..operators import retrieval as RT
 from ..operators.curation import gold_by_job
-from ..operators.embedding import vector_problem
-from ..rules import TOOL_POLICY, WEB_POLICY, SearchPolicy
+from ..operators.embedding import resolve_encoder, vector_problem
+from ..rules import DEFAULT_MODEL, TOOL_POLICY, WEB_POLICY, SearchPolicy
+from ..session import cut_lineage
+from ..sources.vector_index import VectorIndex
+
+#: Cells searched for each profile; profile texts are long and mixed, so their neighbours are widely spread.
+PROFILE_PROBES = 16
 
 
 def candidates(requests: DataFrame, chunks: DataFrame, gold: DataFrame, pool=40) -> DataFrame:
@@ -77,6 +82,33 @@ def search_jobs_compact(requests, chunks, gold, profiles, skills) -> DataFrame:
         F.substring(F.coalesce(F.col("description_text"), F.lit("")), 1, 700).alias("preview"))
 
 
+def profile_searches(profiles: DataFrame, skills: DataFrame, k: int, model: str, encoder=None) -> DataFrame:
+    """One web search per profile, for its headline, roles, skills and résumé; none if all are blank."""
+    names = skills.groupBy("profile_id").agg(F.array_sort(F.collect_list("skill_name")).alias("_skills"))
+    text = strip_unicode(F.concat_ws(" ", "headline", F.array_join("target_roles", " "), F.array_join("_skills", " "), "resume_text"))
+    asked = profiles.join(names, "profile_id", "left").select("profile_id", text.alias("query_text")).where(F.length("query_text") > 0)
+    return asked.select(F.col("profile_id").alias("query_id"), "profile_id", "query_text", F.lit(k).alias("top_k"),
+                        F.lit(model).alias("model_name"), resolve_encoder(model, encoder).encode(F.col("query_text")).alias("embedding"))
+
+
+def match_profiles(profiles: DataFrame, skills: DataFrame, gold: DataFrame, index: VectorIndex, k: int = 8, model: str = DEFAULT_MODEL,
+                   probes: int = PROFILE_PROBES, policy: SearchPolicy = WEB_POLICY, encoder=None) -> DataFrame:
+    """The ``k`` best-fitting Gold postings of every profile, with the skills it has and lacks.
+
+    ``index`` holds the chunks of ``gold``.  Profiles are grouped by the cells they probe, so each chunk is
+    read once for all of them.
+    """
+    k_col, pool = RK.policy_k_and_pool(F.col("top_k"), policy)
+    searches = cut_lineage(profile_searches(profiles, skills, k, model, encoder)).withColumn("_k", k_col).withColumn("_pool", pool)
+    entries = index.entries()
+    found = RT.ann_topk(entries, entries, index.centroids(), searches, pool=F.col("_pool"), probes=probes)
+    gap = with_skill_gap(RK.best_chunk(found), searches, gold, profiles, skills, policy)
+    scored = RK.match_score(gap, policy).join(searches.select("query_id", "_k"), "query_id")
+    ranked = RK.rank_matches(scored, F.col("_k"), policy, max_k=policy.k_max)
+    return ranked.select("profile_id", "rank", "job_id", "title", "company", "quality_score", round_half_up(F.col("_s"), 4).alias("similarity"),
+                         round_half_up(F.col("_overlap"), 4).alias("skill_overlap"), "match_score", "matched_skills", "missing_skills")
+
+
 def refusal() -> Column:
     """Why a web request is refused before ranking, or null: blank text, or an unusable vector."""
     text, vector = strip_unicode(F.col("query_text")), F.col("embedding")

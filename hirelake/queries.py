@@ -297,6 +297,14 @@ def rejected_requests(spark, base, target: str | None = None):
     return _written(spark, _of_both(spark, base, PS.rejected_requests, "search_requests", "queued_searches"), "rejected_requests", target)
 
 
+def match_profiles(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, k: int = 8, target: str | None = None):
+    """Every candidate's best-fitting postings, found through an index of Gold's chunks."""
+    trusted = cut_lineage(gold(spark, base, run_id))
+    index = VectorIndex(spark, target or new_work_dir(spark, "gold-index"))
+    index.add(E.embed_postings(C.gold_by_job(trusted), model), run_id)
+    return PS.match_profiles(_t(spark, base, "profiles"), _t(spark, base, "profile_skills"), trusted, index, k, model)
+
+
 def _index(spark, base) -> VectorIndex:
     """The stored index of the vector table as it stands; built when its first search finds none."""
     path = table_path(base, "job_vectors")
@@ -509,6 +517,16 @@ def embed_backfill(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL
     return run(spark, gold(spark, base, run_id), store, model, limit=limit)
 
 
+def refresh_embeddings(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, size: int = 1200, overlap: int = 150,
+                       target: str | None = None):
+    """Renew the vectors of edited and new postings; runs on one ``target`` build on each other."""
+    from .plans.embedding import refresh_embeddings as run
+    target = target or new_work_dir(spark, "refreshed")
+    table = VersionedTable(spark, f"{target}/job_vectors")
+    stored = table.read() if table.exists() else cut_lineage(current_vectors(spark, base))
+    return run(spark, gold(spark, base, run_id), stored, target, model, ChunkSettings(size, overlap))
+
+
 def refresh_catalog(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, target: str | None = None):
     from .plans.embedding import refresh_catalog as run
     from .sources.vector_store import VectorStore

@@ -101,6 +101,27 @@ class VersionedTable:
         return version
 
 
+class BatchLog:
+    """Rows that each batch of a stream adds to a table, once per batch however often it is replayed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _committed(self) -> dict:
+        return dict(reversed(name.split("-", 1)) for name in marks(self.spark, f"{self.root}/{COMMITS}"))
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        if str(batch_id) not in self._committed().values():
+            attempt = uuid.uuid4().hex[:12]
+            rows.write.parquet(f"{self.root}/{attempt}")
+            mark(self.spark, f"{self.root}/{COMMITS}", f"{batch_id}-{attempt}")
+
+    def read(self) -> DataFrame:
+        """All rows of committed batches; there must be one."""
+        return self.spark.read.parquet(*[f"{self.root}/{attempt}" for attempt in self._committed()])
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", table: str | None = None) -> None:
     """Replace the data and schema at ``path`` (or the catalog table ``table``)."""
     writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")

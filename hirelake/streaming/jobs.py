@@ -12,19 +12,19 @@ otherwise ``processing_time`` runs periodically until stopped.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import curation as C
 from ..operators import embedding as E
+from ..operators.profiles import parse_updates, rejected_updates, replace_skills, upsert_profiles
 from ..operators.sync import apply_changes, gold_changes
 from ..operators.tracker import TrackerBatch, apply_stage_stats, fold_stage_stats
 from ..rules import DEFAULT_MODEL, ChunkSettings
-from ..schemas import FEED_PAGES, JOB_POSTINGS, JOB_VECTORS, SILVER_COLUMNS, TRACKER_ACTIONS
+from ..schemas import FEED_PAGES, JOB_POSTINGS, JOB_VECTORS, PROFILE_UPDATES, SILVER_COLUMNS, TRACKER_ACTIONS
 from ..sources import feeds as FD
-from ..sources.storage import BucketedState, VersionedTable, mark, marks
+from ..sources.storage import BatchLog, BucketedState, VersionedTable, mark, marks
 from ..session import cut_lineage
 from ..sources.vector_index import VectorIndex
 from ..sources.vector_store import VectorStore
@@ -84,7 +84,7 @@ def stream_curation(spark: SparkSession, source: str, work: str, run_id: str, fi
         if applied.done(batch_id):
             return
         classified = FD.read_feed_pages(batch)
-        FD.rejected_pages(classified).write.mode("errorifexists").parquet(f"{work}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+        BatchLog(spark, f"{work}/quarantine").add(batch_id, FD.rejected_pages(classified))
         normalized = FD.union_sources(FD.normalize_remoteok(classified), FD.normalize_adzuna(classified),
                                       check_empty=False)
         scored = C.score_postings(C.bronze_jobs(normalized, run_id)).select(*SILVER_COLUMNS)
@@ -154,9 +154,9 @@ def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: Da
         if applied.done(batch_id):
             return
         tb = TrackerBatch(batch, gold, profiles, empty, applications, empty_notes)
-        tb.checked().where(F.col("action").isin("save", "stage") & F.col("reason").isNotNull()) \
-          .select("seq", "ts", "channel", "action", "profile_id", "job_id", "reason") \
-          .write.mode("errorifexists").parquet(f"{work}/rejected/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+        # Whether a note has an application is for the job that stores notes to say.
+        BatchLog(spark, f"{work}/rejected").add(batch_id, tb.checked().where(F.col("reason").isNotNull()).select(
+            "seq", "ts", "channel", "action", "profile_id", "job_id", "reason"))
         state.merge(tb.stage_stats(), fold_stage_stats)
         applied.mark(batch_id)
 
@@ -168,6 +168,47 @@ def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: Da
     return apply_stage_stats(applications, state.read(), snapshots).select(*applications.columns)
 
 
+# ---------------------------------------------------------------- profiles
+
+def stream_profile_updates(spark: SparkSession, source: str, work: str, profiles: DataFrame, skills: DataFrame,
+                           files_per_batch: int = 1, available_now: bool = True) -> DataFrame:
+    """Apply profile write requests as they arrive; returns every profile with its skill names.
+
+    The state holds the requests that can still matter: of those for a known profile, the last by
+    (ts, update_id); of those that create profiles, all, since a late request may change whom they write.
+    So any arrival order, batch bounds and repeats give what one run over all requests gives.  Every batch
+    writes the next profiles and skills tables, and its refused requests with their reason.
+    """
+    given = cut_lineage(profiles)
+    known = given.select(F.col("profile_id").alias("_known"))
+    state = BucketedState(spark, f"{work}/requests", "slot", schema=StructType([*PROFILE_UPDATES.fields, StructField("slot", LongType())]))
+    tables = {name: VersionedTable(spark, f"{work}/{name}") for name in ("profiles", "profile_skills")}
+    applied = _Applied(spark, f"{work}/_APPLIED")
+
+    def last_per_slot(requests: DataFrame) -> DataFrame:
+        fields = [f for f in requests.columns if f != "slot"]
+        return requests.groupBy("slot").agg(F.max_by(F.struct(*fields), F.struct("ts", "update_id")).alias("r")).select("r.*", "slot")
+
+    def handle(batch: DataFrame, batch_id: int):
+        if applied.done(batch_id):
+            return
+        BatchLog(spark, f"{work}/rejected").add(batch_id, rejected_updates(batch))
+        accepted = batch.join(parse_updates(batch).where("reason IS NULL").select("update_id").distinct(), "update_id", "left_semi")
+        # Known profiles share a slot by their id; every other request has one of its own, below zero.
+        state.merge(accepted.join(known, F.col("profile_id") == F.col("_known"), "left").select(
+            *PROFILE_UPDATES.fieldNames(), F.coalesce("_known", -F.col("update_id") - 1).alias("slot")), last_per_slot)
+        requests = state.read().drop("slot")
+        tables["profiles"].commit(upsert_profiles(given, requests))
+        tables["profile_skills"].commit(replace_skills(given, skills, requests))
+        applied.mark(batch_id)
+
+    _run(_reader(spark, PROFILE_UPDATES, source, files_per_batch), handle, f"{work}/checkpoint", available_now)
+    current = {name: table.read() if table.exists() else start for (name, table), start in zip(tables.items(), (given, skills), strict=True)}
+    names = current["profile_skills"].groupBy("profile_id").agg(F.array_sort(F.collect_list("skill_name")).alias("skills"))
+    return current["profiles"].join(names, "profile_id", "left").withColumn(
+        "skills", F.coalesce("skills", F.array().cast("array<string>"))).select(*given.columns, "skills")
+
+
 # ---------------------------------------------------------------- serving sync
 
 def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, files_per_batch: int = 1,
@@ -198,4 +239,5 @@ def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, f
     return serving.read()
 
 
-__all__ = ["stream_curation", "stream_embed_backfill", "stream_vector_index", "stream_tracker_actions", "incremental_sync"]
+__all__ = ["stream_curation", "stream_embed_backfill", "stream_vector_index", "stream_tracker_actions",
+           "stream_profile_updates", "incremental_sync"]
