@@ -349,6 +349,31 @@ def _prober(spark: SparkSession, centroids: dict, probes: int):
     return probe
 
 
+def centroid_arrays(centroids: DataFrame) -> dict:
+    """Each model's centroids as one array, by cell."""
+    found: dict = {}
+    for r in centroids.orderBy("model_name", "cell").collect():
+        found.setdefault(r["model_name"], []).append(r["centroid"])
+    return {model: np.array(c, dtype=np.float64) for model, c in found.items()}
+
+
+def probes_for_recall(entries: DataFrame, centroids: DataFrame, queries: DataFrame, pool: int = 40, recall: float = 0.95,
+                      sample: int = 64) -> int:
+    """How many cells to search so that ``recall`` of the true pools is found, measured on ``sample`` queries.
+
+    ``entries`` are indexed chunks with their ``cell`` and ``spill``.  The sampled queries are searched exactly;
+    a neighbour is found once its nearer cell is among those searched.
+    """
+    asked = cut_lineage(queries.orderBy(F.xxhash64("query_id")).limit(sample))
+    exact = vector_topk(entries.drop("cell", "spill"), asked, pool=pool).select("query_id", "embedding_id")
+    cells = exact.join(entries.select("embedding_id", "cell", "spill"), "embedding_id").collect()
+    arrays = centroid_arrays(centroids)
+    place = {q["query_id"]: np.argsort(np.argsort(-(arrays[q["model_name"]] @ np.array(q["embedding"], dtype=np.float64)), kind="stable"))
+             for q in asked.collect() if q["model_name"] in arrays}
+    needed = [1 + min(place[r["query_id"]][r["cell"]], place[r["query_id"]][r["spill"]]) for r in cells]
+    return int(np.quantile(needed, recall, method="higher")) if needed else 1
+
+
 def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, queries: DataFrame,
              pool=40, probes: int = 8, **blocks) -> DataFrame:
     """Approximate top pool: exact similarity over the ``probes`` cells nearest each query.
@@ -359,10 +384,7 @@ def ann_topk(chunks: DataFrame, assignments: DataFrame, centroids: DataFrame, qu
     read from a stored index bring their cells along; ``assignments`` then only size the blocks.
     """
     spark = chunks.sparkSession
-    cents: dict = {}
-    for r in centroids.orderBy("model_name", "cell").collect():
-        cents.setdefault(r["model_name"], []).append(r["centroid"])
-    cents = {m: np.asarray(v, dtype=np.float64) for m, v in cents.items()}
+    cents = centroid_arrays(centroids)
     pool_col = pool if not isinstance(pool, int) else F.lit(pool)
     q = _query_side(queries, pool_col)
     probed = q.mapInPandas(_prober(spark, cents, probes),

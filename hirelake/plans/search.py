@@ -19,9 +19,6 @@ from ..rules import DEFAULT_MODEL, TOOL_POLICY, WEB_POLICY, SearchPolicy
 from ..session import cut_lineage
 from ..sources.vector_index import VectorIndex
 
-#: Cells searched for each profile; profile texts are long and mixed, so their neighbours are widely spread.
-PROFILE_PROBES = 16
-
 
 def candidates(requests: DataFrame, chunks: DataFrame, gold: DataFrame, pool=40) -> DataFrame:
     """Best chunk per (request, posting) inside each request's exact top pool."""
@@ -92,15 +89,18 @@ def profile_searches(profiles: DataFrame, skills: DataFrame, k: int, model: str,
 
 
 def match_profiles(profiles: DataFrame, skills: DataFrame, gold: DataFrame, index: VectorIndex, k: int = 8, model: str = DEFAULT_MODEL,
-                   probes: int = PROFILE_PROBES, policy: SearchPolicy = WEB_POLICY, encoder=None) -> DataFrame:
+                   probes: int | None = None, policy: SearchPolicy = WEB_POLICY, encoder=None) -> DataFrame:
     """The ``k`` best-fitting Gold postings of every profile, with the skills it has and lacks.
 
     ``index`` holds the chunks of ``gold``.  Profiles are grouped by the cells they probe, so each chunk is
-    read once for all of them.
+    read once for all of them.  Unless ``probes`` fixes how many cells that are, as many are searched as find
+    95 % of the true nearest chunks of a sample of profiles.
     """
     k_col, pool = RK.policy_k_and_pool(F.col("top_k"), policy)
     searches = cut_lineage(profile_searches(profiles, skills, k, model, encoder)).withColumn("_k", k_col).withColumn("_pool", pool)
     entries = index.entries()
+    if probes is None:
+        probes = RT.probes_for_recall(entries, index.centroids(), searches, RT.largest_pool(searches, F.col("_pool")))
     found = RT.ann_topk(entries, entries, index.centroids(), searches, pool=F.col("_pool"), probes=probes)
     gap = with_skill_gap(RK.best_chunk(found), searches, gold, profiles, skills, policy)
     scored = RK.match_score(gap, policy).join(searches.select("query_id", "_k"), "query_id")

@@ -88,13 +88,9 @@ class VectorIndex:
         return bool(self._steps())
 
     def _centroids(self) -> dict:
-        steps = self._current()
-        if not steps:
+        if not self.exists():
             return {}
-        found: dict = {}
-        for r in self.spark.read.parquet(f"{self.root}/{steps[0].cells}").orderBy("model_name", "cell").collect():
-            found.setdefault(r["model_name"], []).append(r["centroid"])
-        return {model: np.array(c, dtype=np.float64) for model, c in found.items()}
+        return RT.centroid_arrays(self.centroids())
 
     def centroids(self) -> DataFrame:
         """``model_name``, ``cell`` and its unit-length ``centroid``."""
@@ -133,10 +129,7 @@ class VectorIndex:
     def build(self, vectors: DataFrame, cells: int | None = None) -> None:
         """Index a folded vector table from nothing, with k-means cells that are settled completely."""
         _, centroids = RT.build_ann_index(vectors, cells=cells)
-        found: dict = {}
-        for r in centroids.orderBy("model_name", "cell").collect():
-            found.setdefault(r["model_name"], []).append(r["centroid"])
-        self._commit(self._as_rows(vectors), True, f"build-{uuid.uuid4().hex[:8]}", {m: np.array(c) for m, c in found.items()})
+        self._commit(self._as_rows(vectors), True, f"build-{uuid.uuid4().hex[:8]}", RT.centroid_arrays(centroids))
 
     def _as_rows(self, writes: DataFrame) -> DataFrame:
         return writes.select("embedding_id", *VECTOR_KEY, F.col("created_at").alias("first_at"), "embedding",

@@ -73,6 +73,6 @@ def test_matches_of_every_profile(spark, sf001, tmp_path):
     index = VectorIndex(spark, str(tmp_path))
     entries = index.entries().cache()
     exact = {(r.query_id, r.embedding_id) for r in RT.vector_topk(entries.drop("cell", "spill"), searches).collect()}
-    near = {(r.query_id, r.embedding_id) for r in RT.ann_topk(entries, entries, index.centroids(), searches, probes=PS.PROFILE_PROBES).collect()}
-    print("recall", len(near & exact) / len(exact), index.centroids().count(), entries.count())
-    assert len(near & exact) >= 0.9 * len(exact)
+    probes = RT.probes_for_recall(entries, index.centroids(), searches, sample=30)
+    near = {(r.query_id, r.embedding_id) for r in RT.ann_topk(entries, entries, index.centroids(), searches, probes=probes).collect()}
+    assert probes < index.centroids().count() and len(near & exact) >= 0.9 * len(exact)
