@@ -88,19 +88,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         lines = hits if lines is None else lines.unionAll(hits)
     lines = saved(lines.distinct(), "seed-hits")
+    items = named.select(F.col("item_id").cast("bigint").alias("item_id"), _word_codes(F.col("text")).alias("item"))
+    sized = lines.join(items.select("item_id", F.size("item").alias("size")), "item_id")
+    places = sized.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "size")).alias("places"))
     # Few documents are hit as a rule; then their texts are picked out where they are read.
-    few = F.broadcast(lines) if lines.count() <= HITS_AT_ONCE else lines
+    few = F.broadcast(places) if lines.count() <= HITS_AT_ONCE else places
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(few, "doc_id")
-    items = named.select(F.col("item_id").cast("bigint").alias("item_id"), _word_codes(F.col("text")).alias("item"))
-    # Written down, or the words would be split anew for every comparison.
-    pairs = saved(texts.withColumn("codes", _word_codes(F.col("text"))).drop("text").join(items, "item_id"), "hit-documents")
+    # Written down once per document, or the words would be split anew for every comparison.
+    hit = saved(texts.select("doc_id", _word_codes(F.col("text")).alias("codes"), "places"), "hit-documents")
+    # Each comparison takes along only the words that lie beside its item.
+    beside = F.transform("places", lambda p: F.struct(
+        p["item_id"].alias("item_id"), p["shift"].alias("shift"),
+        F.slice("codes", F.greatest(p["shift"], F.lit(0)) + 1, p["size"] + F.least(p["shift"], F.lit(0))).alias("beside")))
+    pairs = hit.select("doc_id", F.size("codes").alias("words"), F.explode(beside).alias("p")).select("doc_id", "words", "p.*").join(items, "item_id")
     span = F.least(F.lit(OVERLAP), F.size("item"))
-    compared = pairs.select(
-        "doc_id", "item_id", "shift", span.alias("span"),
-        F.filter(_agreement(F.col("item"), F.col("codes"), F.col("shift"), span), lambda w: w["same"] >= F.ceil(span * SAME)).alias("good"))
+    agreeing = _agreement(F.col("item"), F.col("beside"), F.least("shift", F.lit(0)), span)
+    compared = pairs.select("doc_id", "item_id", "shift", "words", span.alias("span"),
+                            F.filter(agreeing, lambda w: w["same"] >= F.ceil(span * SAME)).alias("good"))
     found = compared.filter(F.size("good") > 0).groupBy("doc_id", "item_id").agg(
         F.min(F.greatest(F.lit(0), F.col("good")[0]["start"] + F.col("shift"))).alias("first_word"),
-        F.max(F.element_at("good", -1)["start"] + F.col("shift") + F.col("span") - 1).alias("last_word"),
+        F.max(F.least(F.element_at("good", -1)["start"] + F.col("shift") + F.col("span"), F.col("words")) - 1).alias("last_word"),
         F.max(F.array_max(F.transform("good", lambda w: w["same"]))).alias("same_words"))
     whole = _whole_items(docs.filter("doc_id IS NOT NULL"), items)
     if whole is None:

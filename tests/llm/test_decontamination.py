@@ -60,6 +60,13 @@ def test_short_items_are_found_as_a_whole(spark):
     assert sorted(tuple(r) for r in found) == [(k, k, 1, 2 * len(t) + 1, len(t)) for k, t in enumerate(items)] + [(12, 1, 0, 3, 4)]
 
 
+def test_long_repetitive_text(spark):
+    words = 20_000
+    docs = spark.createDataFrame([(1, "again " * words, "", 0), (2, "again " * 12, "", 0)], DOCS)
+    found = benchmark_overlaps(docs, spark.createDataFrame([(5, "again " * 20, 0)], ITEMS)).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 5, 0, words - 1, 13), (2, 5, 0, 11, 12)]
+
+
 def test_empty_tables(spark):
     none, item = spark.createDataFrame([], DOCS), spark.createDataFrame([(1, "a " * 20, 0)], ITEMS)
     assert benchmark_overlaps(none, item).collect() == []
