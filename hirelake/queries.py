@@ -20,7 +20,7 @@ from .rules import DEFAULT_MODEL, ChunkSettings
 from .session import apply_defaults, checkpoint_root, cut_lineage, new_work_dir
 from .sources import feeds as FD
 from .sources.storage import VersionedTable, table_state
-from .sources.tables import read_table, table_path
+from .sources.tables import read_or_empty, read_table, table_path
 from .sources.vector_index import VectorIndex
 
 RUN_ID = "run-00000000"
@@ -409,7 +409,9 @@ def constraint_violations(spark, base):
 
 def purge_profiles(spark, base, ids: tuple = (1,), target: str | None = None):
     from .operators.integrity import purge_profiles as run
-    report, nxt = run(_state(spark, base), list(ids))
+    optional = {name: read_or_empty(spark, base, name) for name in ("contacts", "agent_action_log")}
+    present = {name: table for name, (table, found) in optional.items() if found}
+    report, nxt = run({**_state(spark, base), **present}, list(ids))
     target = target or new_work_dir(spark, "purge")
     for name, df in nxt.items():
         VersionedTable(spark, f"{target}/{name}").commit(df)

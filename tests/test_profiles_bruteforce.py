@@ -143,3 +143,17 @@ def test_purge_counts(spark, base):
              "applications": len(apps), "interview_notes": len(notes)}
     got = {r["table_name"]: (r["rows_removed"], r["rows_kept"]) for r in Q.purge_profiles(spark, base).collect()}
     assert got == {t: (n, sizes[t] - n) for t, n in want.items()}
+
+
+def test_purge_reaches_contacts_and_the_audit_log(spark, sf0001, tmp_path):
+    for name in ("profiles", "profile_skills", "saved_jobs", "applications", "interview_notes", "job_vectors"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    # Made up for the test.
+    for name in ("contacts", "agent_action_log"):
+        rows = spark.createDataFrame([(1,), (2,)], "profile_id long")
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    Q.purge_profiles(spark, str(tmp_path), target=str(tmp_path / "next")).collect()
+
+    def left(name):
+        return {r.profile_id for r in Q.VersionedTable(spark, f"{tmp_path}/next/{name}").read().collect()}
+    assert left("contacts") == {2} and left("agent_action_log") == {None, 2}
