@@ -1,7 +1,8 @@
 """A small causal self-attention language model in NumPy.
 
-The model predicts the next token's class; within a class, tokens keep their shares of the corpus.  A class's
-score is a table entry for the token before, learned from counts, plus what attention reads from the context.
+The model predicts the next token's class; within a class, tokens have the shares that they had in the corpus after
+the same token.  A class's score is a table entry for the token before, learned from counts, plus what attention
+reads from the context.
 
 Long texts are cut into overlapping windows of ``WINDOW`` tokens.  A window scores the tokens of its second half
 only, so every token is scored once, and with at least half a window before it unless the text starts there.
@@ -18,17 +19,23 @@ HALF = WINDOW // 2
 SIZE = 16
 #: Frequent tokens with an embedding and table row of their own; all others share the last row.
 ROWS = 2048
-#: Classes of next tokens: the most frequent ones alone, the rest in classes of about equal weight.
+#: Classes of next tokens: the most frequent ones alone; of the rest, those that begin a word and those that
+#: continue one each have half of the other classes, of about equal weight.
 CLASSES, ALONE = 128, 112
 BATCH_WINDOWS = 128
+#: Weight of the shares in the whole corpus against those after one token, in occurrences.
+PRIOR = 5
 
 _CAUSAL = np.where(np.arange(WINDOW) <= np.arange(HALF)[:, None] + HALF, 0, -1e9).astype(np.float32)
 
 
 class Vocabulary:
-    """Rows, classes and in-class shares of tokens 0 to ``end``; ``end`` closes every text."""
+    """Rows, classes and in-class shares of tokens 0 to ``end``; ``end`` closes every text.
 
-    def __init__(self, counts: np.ndarray) -> None:
+    ``begins`` marks the tokens that begin a word, ``end`` among them.
+    """
+
+    def __init__(self, counts: np.ndarray, begins: np.ndarray) -> None:
         order = np.argsort(-counts, kind="stable")
         self.end = len(counts) - 1
         self.row = np.full(len(counts), ROWS - 1, dtype=np.int32)
@@ -36,18 +43,34 @@ class Vocabulary:
         self.group = np.empty(len(counts), dtype=np.int32)
         self.group[order[:ALONE]] = np.arange(len(order[:ALONE]))
         # One is added to every count, so that tokens never seen keep a chance.
-        rest = np.cumsum(counts[order[ALONE:]] + 1.0)
-        if len(rest):
-            self.group[order[ALONE:]] = ALONE + np.minimum(rest / rest[-1] * (CLASSES - ALONE), CLASSES - ALONE - 1).astype(np.int32)
+        half = (CLASSES - ALONE) // 2
+        for first, kind in ((ALONE, begins), (ALONE + half, ~begins)):
+            tokens = order[ALONE:][kind[order[ALONE:]]]
+            rest = np.cumsum(counts[tokens] + 1.0)
+            if len(rest):
+                self.group[tokens] = first + np.minimum(rest / rest[-1] * half, half - 1).astype(np.int32)
+        self.opening = np.zeros(CLASSES, dtype=np.float32)
+        self.opening[self.group[begins]] = 1
         self.weight = np.bincount(self.group, counts + 1.0, CLASSES)
         self.log_share = np.log((counts + 1.0) / self.weight[self.group]).astype(np.float32)
 
 
 class AttentionModel:
-    """Weights over a vocabulary; ``table[r]`` holds the log chances of every class after a token of row r."""
+    """Weights over a vocabulary; ``table[r]`` holds the log chances of every class after a token of row r.
+
+    ``after[r, c]`` counts the tokens of class c after those of row r.  ``pairs`` names, in ascending order as
+    r * number of tokens + token, those followers that occurred ``counts`` times; all others share what is left.
+    """
 
-    def __init__(self, words: Vocabulary, after: np.ndarray) -> None:
+    def __init__(self, words: Vocabulary, after: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> None:
         self.words = words
+        row, token = np.divmod(pairs, len(words.row))
+        several = words.group[token] >= ALONE
+        self.pairs, counts, token = pairs[several], counts[several], token[several]
+        cell = row[several] * CLASSES + words.group[token]
+        left = after.ravel() - np.bincount(cell, counts, ROWS * CLASSES) + PRIOR
+        self.pair_share = np.log((counts + left[cell] * np.exp(words.log_share[token])) / (after.ravel()[cell] + PRIOR)).astype(np.float32)
+        self.left = np.log(left.reshape(ROWS, CLASSES) / (after + PRIOR)).astype(np.float32)
         chance = words.weight / words.weight.sum() + 1e-12
         self.table = np.log((after + 20 * chance) / (after.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
         rng = np.random.default_rng(1)
@@ -87,7 +110,7 @@ class AttentionModel:
             yield rows, np.where(inside, token, -1)[:, HALF:], (place + begin[owner[part], None])[:, HALF:]
 
     def forward(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        """Scores of all classes for the second half of every window, the log of their summed powers, and what led to them."""
+        """Scores and chances of all classes for the second half of every window, and what led to them."""
         w = self.weights
         x = w["embed"][rows] + w["place"]
         q, k, v = x[:, HALF:] @ w["query"], x @ w["key"], x @ w["value"]
@@ -99,17 +122,33 @@ class AttentionModel:
         read = score @ v
         logits = read.reshape(-1, SIZE) @ w["out"] + self.table[rows[:, HALF:].ravel()]
         top = logits.max(axis=1, keepdims=True)
-        total = top + np.log(np.exp(logits - top).sum(axis=1, keepdims=True))
-        return {"x": x, "q": q, "k": k, "v": v, "attention": score, "read": read, "logits": logits, "total": total}
+        chance = np.exp(logits - top)
+        total = chance.sum(axis=1, keepdims=True)
+        chance /= total
+        return {"x": x, "q": q, "k": k, "v": v, "attention": score, "read": read, "logits": logits, "total": top + np.log(total), "chance": chance}
+
+    def log_shares(self, rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Natural logs of the tokens' shares of their classes, each after a token of the given row."""
+        out = self.words.log_share[tokens] + self.left[rows, self.words.group[tokens]]
+        if len(self.pairs):
+            several = np.flatnonzero(self.words.group[tokens] >= ALONE)
+            pair = rows[several] * np.int64(len(self.words.row)) + tokens[several]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            known = self.pairs[at] == pair
+            out[several[known]] = self.pair_share[at[known]]
+        return out
 
-    def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log of the chance of every token, text after text."""
+    def log_chances(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logs of every token's chance, and of the chance that a word begins at its place, text after text."""
         out = np.zeros(sum(map(len, texts)))
+        begins = np.zeros(len(out))
         for rows, token, place in self.windows(texts):
             f, flat = self.forward(rows), token.ravel()
             real = np.flatnonzero(flat >= 0)
-            out[place.ravel()[real]] = f["logits"][real, self.words.group[flat[real]]] - f["total"][real, 0] + self.words.log_share[flat[real]]
-        return out
+            out[place.ravel()[real]] = (f["logits"][real, self.words.group[flat[real]]] - f["total"][real, 0]
+                                        + self.log_shares(rows[:, HALF:].ravel()[real], flat[real]))
+            begins[place.ravel()[real]] = np.log(f["chance"][real] @ self.words.opening + 1e-30)
+        return out, begins
 
     def learn(self, texts: list[np.ndarray], squares: dict[str, np.ndarray], rate: float = 0.2, batch: int = 128) -> None:
         """AdaGrad steps on every window of each text; ``squares`` carries the steps' scale from call to call."""
@@ -124,7 +163,7 @@ class AttentionModel:
         """Gradients of the mean loss over the tokens that are there."""
         w, f = self.weights, self.forward(rows)
         real = token >= 0
-        error = np.exp(f["logits"] - f["total"])
+        error = f["chance"]
         error[np.flatnonzero(real), self.words.group[token[real]]] -= 1
         error *= (real / max(1, real.sum()))[:, None].astype(np.float32)
         read = (error @ w["out"].T).reshape(f["read"].shape)

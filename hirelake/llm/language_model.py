@@ -1,8 +1,9 @@
 """Log probabilities of whole documents: a word-frequency baseline and a causal self-attention model.
 
-Word counts cover all training text.  The attention model reads subword ids; its vocabulary statistics come from
-the word counts, and its weights from every window of every training document: each partition trains a copy, and the
-copies are averaged.  A word's chance is the product over its subwords, interpolated with the word's own frequency.
+Word counts cover all training text.  The attention model reads subword ids; its tables count the subwords and their
+neighbours in all training text, and its weights come from every window of every training document: each partition
+trains a copy, and the copies are averaged.  A word's chance is the product over its subwords and of the word's end
+after them, interpolated with the word's own frequency.
 Common words are looked up in memory, all others by a join with the word counts.
 """
 
@@ -32,9 +33,12 @@ END = "\n"
 #: Words with at least this share of all tokens are looked up in memory: at most 250,000, of at most COMMON_BYTES.
 COMMON_SHARE, COMMON_BYTES = 4e-6, 64
 #: Weight of the word frequencies against the attention model.
-MEMORY = 0.5
+MEMORY = 0.1
+#: Pairs of neighbouring subwords with at least this share of all are kept: at most two million.
+PAIR_SHARE = 5e-7
 REMEMBERED = 400_000
 COUNTED_AT_ONCE = 300_000
+PAIRS_AT_ONCE = 4_000_000
 
 
 def held_out() -> Column:
@@ -56,6 +60,10 @@ class Subwords:
         self.known: dict[bytes, int] = {}
         self.ids, self.starts = np.array([self.end], dtype=np.int32), np.array([0, 1])
 
+    def begins(self) -> np.ndarray:
+        """Whether each id begins a word: byte-level vocabularies write the blank before it as this letter."""
+        return np.array([*((self.library.id_to_token(i) or "").startswith("\u0120") for i in range(self.end)), True])
+
     def split(self, words: list[str]) -> list[tuple[int, ...]]:
         return [tuple(e.ids) for e in self.library.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
 
@@ -112,51 +120,52 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
-def _start_model(counts: DataFrame, path: str) -> AttentionModel:
-    """A model whose tables hold the subword statistics of all counted words."""
+def _start_model(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
+    """A model whose tables hold how often each subword occurs and what follows it, over all of ``docs``."""
     library = Subwords(path)
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"ids": subwords(path).split(frame["word"].tolist()), "count": frame["count"]})
 
-    words = saved(counts.filter(F.col("word") != END).mapInPandas(split, "ids array<int>, count bigint"), "subwords")
+    words = counts.filter(F.col("word") != END).mapInPandas(split, "ids array<int>, count bigint")
     closed = counts.filter(F.col("word") == END).first()
     totals = np.zeros(library.end + 1)
     for token, n in words.select(F.explode("ids").alias("id"), "count").groupBy("id").agg(F.sum("count")).collect():
         totals[token] = n
     totals[-1] = closed["count"] if closed else 0
-    vocabulary = Vocabulary(totals)
+    vocabulary = Vocabulary(totals, library.begins())
 
-    def follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        after = np.zeros((ROWS + 1, CLASSES))
-        for frame in frames:
-            if len(frame):
-                size = frame["ids"].str.len().to_numpy()
-                ids, n = np.concatenate(frame["ids"].to_numpy()), np.repeat(frame["count"].to_numpy(), size)
-                last = np.zeros(len(ids), dtype=bool)
-                last[np.cumsum(size) - 1] = True
-                inner = np.flatnonzero(~last)
-                np.add.at(after, (vocabulary.row[ids[inner]], vocabulary.group[ids[inner + 1]]), n[inner])
-                # The row below the table counts how words begin.
-                first = np.cumsum(size) - size
-                np.add.at(after, (ROWS, vocabulary.group[ids[first]]), n[first])
-        row, group = np.nonzero(after)
-        yield pd.DataFrame({"row": row, "class": group, "n": after[row, group]})
-
-    after = np.zeros((ROWS + 1, CLASSES))
-    for row, group, n in words.mapInPandas(follow, "row int, class int, n double").groupBy("row", "class").agg(F.sum("n")).collect():
-        after[row, group] = n
-    # After the last part of a word comes any word's beginning, or the end of the text.
-    opening = after[ROWS].copy()
-    opening[vocabulary.group[-1]] += totals[-1]
-    left = np.maximum(0, np.bincount(vocabulary.row, totals, ROWS) - after[:ROWS].sum(axis=1))
-    return AttentionModel(vocabulary, after[:ROWS] + left[:, None] * opening / max(1.0, opening.sum()))
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            pair, n = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+            waiting.clear()
+            row, token = np.divmod(pair, len(totals))
+            return pa.RecordBatch.from_arrays([pa.array(row * CLASSES + vocabulary.group[token]), pa.array(pair), pa.array(n)], names=["cell", "pair", "n"])
+
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                # Every text ends with the closing token, after which the next one opens.
+                ids = np.concatenate([[vocabulary.end], *subwords(path).texts(_split(block))[0]])
+                waiting.append(vocabulary.row[ids[:-1]] * np.int64(len(totals)) + ids[1:])
+                if sum(map(len, waiting)) > PAIRS_AT_ONCE:
+                    yield flush()
+        yield flush()
+
+    pairs = saved(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(follow, "cell bigint, pair bigint, n bigint").groupBy(
+        "cell", "pair").agg(F.sum("n").alias("n")), "subword-pairs")
+    cells = pairs.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    after = np.zeros(ROWS * CLASSES)
+    after[cells["cell"].to_numpy(dtype=np.int64)] = cells["n"]
+    common = pairs.filter(F.col("n") >= after.sum() * PAIR_SHARE).select("pair", "n").toPandas().sort_values("pair")
+    return AttentionModel(vocabulary, after.reshape(ROWS, CLASSES), common["pair"].to_numpy(dtype=np.int64), common["n"].to_numpy(dtype=float))
 
 
 def train(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
     """Train on every document of ``docs``, one model copy per partition, and average the copies."""
-    model = _start_model(counts, path)
+    model = _start_model(docs, counts, path)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +189,16 @@ def train(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
 
 
 def _word_logs(model: AttentionModel, texts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """The attention model's part of every word's chance, as natural logs."""
-    return np.add.reduceat(model.log_chances(texts), np.cumsum(sizes) - sizes) + np.log(1 - MEMORY)
+    """The attention model's chance of every word after those before it, as natural logs.
+
+    That a word begins is given; that it ends is the chance that another one begins after it.  So the chances of
+    all words that could stand at a place add up to 1 at most.
+    """
+    chances, begins = model.log_chances(texts)
+    first = np.cumsum(sizes) - sizes
+    ends = np.append(begins[first[1:]], 0)
+    ends[np.concatenate(texts)[first] == model.words.end] = 0
+    return np.add.reduceat(chances, first) - begins[first] + ends
 
 
 def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -216,7 +233,7 @@ def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
                 sizes = np.array([len(words) for words in split])
                 first = np.cumsum(sizes) - sizes
                 count = np.fromiter((known.get(w, 0) for words in split for w in words), dtype=np.float64, count=sizes.sum())
-                logs = _word_logs(model, texts, parts)
+                logs = _word_logs(model, texts, parts) + np.log(1 - MEMORY)
                 flat, owner = list(chain.from_iterable(split)), np.repeat(np.arange(len(split)), sizes)
                 missing = np.flatnonzero(count == 0)
                 rare = [defaultdict(list) for _ in split]

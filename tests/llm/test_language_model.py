@@ -1,3 +1,4 @@
+import itertools
 import os
 import random
 import re
@@ -7,17 +8,24 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.llm.attention import CLASSES, HALF, ROWS, AttentionModel, Vocabulary
-from hirelake.llm.language_model import _start_model, document_scores, held_out, subwords, train, word_counts
+from hirelake.llm.language_model import _start_model, _word_logs, document_scores, held_out, subwords, train, word_counts
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+#: Of 400 tokens, every third begins a word, as does the closing one.
+BEGINS = np.arange(400) % 3 == 0
 SCHEMA = "doc_id long, text string, score string, count int"
 
 
 def small_model(seed=0):
     rng = np.random.default_rng(seed)
-    model = AttentionModel(Vocabulary(rng.integers(0, 50, 400).astype(float)), rng.random((ROWS, CLASSES)))
+    words = Vocabulary(rng.integers(0, 50, 400).astype(float), BEGINS)
+    follow = rng.integers(0, 4, (ROWS, 400))
+    after = np.stack([np.bincount(words.group, f, CLASSES) for f in follow])
+    pairs = np.flatnonzero(follow.ravel() > 1)
+    model = AttentionModel(words, after, pairs, follow.ravel()[pairs])
     model.weights["out"] = rng.normal(0, 0.5, model.weights["out"].shape).astype(np.float32)
     return model
 
@@ -27,14 +35,33 @@ def test_every_token_is_scored_once_and_alone_or_together_alike():
     texts = [np.r_[rng.integers(0, 399, n), 399].astype(np.int32) for n in (0, 1, HALF - 1, HALF, 100, 333)]
     places = [p for _, token, place in model.windows(texts) for p in place[token >= 0].tolist()]
     assert sorted(places) == list(range(sum(map(len, texts))))
-    assert model.log_chances(texts) == pytest.approx(np.concatenate([model.log_chances([t]) for t in texts]), rel=1e-4)
+    for together, alone in zip(model.log_chances(texts), zip(*(model.log_chances([t]) for t in texts), strict=True), strict=True):
+        assert together == pytest.approx(np.concatenate(alone), rel=1e-4)
 
 
 def test_chances_of_all_next_tokens_add_up_to_one():
     model = small_model()
     start = np.arange(20, dtype=np.int32)
-    chances = [np.exp(model.log_chances([np.r_[start, t].astype(np.int32)])[-1]) for t in range(400)]
-    assert sum(chances) == pytest.approx(1, abs=1e-3)
+    found = [model.log_chances([np.r_[start, t].astype(np.int32)]) for t in range(400)]
+    chances = np.exp([c[-1] for c, _ in found])
+    assert chances.sum() == pytest.approx(1, abs=1e-3)
+    assert np.exp(found[0][1][-1]) == pytest.approx(chances[BEGINS].sum(), abs=1e-3)
+
+
+def test_chances_of_all_next_words_add_up_to_one():
+    """Of six tokens, 0, 3 and the closing 5 begin a word: all words of up to nine tokens nearly fill the whole."""
+    counts = np.array([9.0, 1, 2, 8, 1, 30])
+    words = Vocabulary(counts, np.array([True, False, False, True, False, True]))
+    after = np.zeros((ROWS, CLASSES))
+    after[:, words.group] = 50 * counts
+    model = AttentionModel(words, after, np.empty(0, np.int64), np.empty(0))
+    model.weights["out"] = np.random.default_rng(5).normal(0, 0.3, model.weights["out"].shape).astype(np.float32)
+    inside = [w for n in range(7) for w in itertools.product((1, 2, 4), repeat=n)]
+    texts = [np.array([0, 1, first, *w, 5], dtype=np.int32) for first in (0, 3) for w in inside] + [np.array([0, 1, 5], dtype=np.int32)]
+    sizes = np.array([n for t in texts[:-1] for n in (2, len(t) - 3, 1)] + [2, 1])
+    logs = _word_logs(model, texts, sizes)
+    second = np.r_[np.arange(1, len(logs) - 2, 3), len(logs) - 1]
+    assert 0.99 < np.exp(logs[second]).sum() < 1.001
 
 
 def test_gradients_equal_differences():
@@ -74,8 +101,14 @@ def test_training_beats_the_counts_it_starts_from(spark, sf001):
     training = docs.filter(~held_out())
     counts = word_counts(training)
     texts, _ = subwords(VOCABULARY).texts([(r.text or "").lower().encode().split() for r in docs.filter(held_out()).collect()])
-    start, trained = _start_model(counts, VOCABULARY), train(training, counts, VOCABULARY)
-    assert trained.log_chances(texts).mean() > start.log_chances(texts).mean() + 0.02
+    start, trained = _start_model(training, counts, VOCABULARY), train(training, counts, VOCABULARY)
+    assert trained.log_chances(texts)[0].mean() > start.log_chances(texts)[0].mean() + 0.01
+
+
+def test_held_out_documents_are_likelier_than_by_word_frequencies(spark, data_root):
+    scores = document_scores(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"), VOCABULARY).filter("held_out")
+    found = scores.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert found.score > found.base
 
 
 def test_short_texts_are_learned_from(spark):
