@@ -152,13 +152,13 @@ def silver_jobs(bronze: DataFrame, q: R.QualityRules = R.QualityRules()) -> Data
     return keep_best_per_key(score_postings(bronze, q)).select(*SILVER_COLUMNS)
 
 
-def to_gold(silver: DataFrame, require_relevant: bool = False) -> DataFrame:
-    """High-quality Silver rows projected to the 21 serving columns."""
+def to_gold(silver: DataFrame, require_relevant: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """High-quality Silver rows projected to the 21 serving columns, and any ``extra`` ones."""
     rows = silver.where(F.col("is_high_quality"))
     if require_relevant:
         rows = rows.where(F.col("is_data_ai_role"))
     return rows.withColumnRenamed("published_at_ts", "published_at") \
-               .withColumnRenamed("ingested_at_ts", "ingested_at").select(*GOLD_COLUMNS)
+               .withColumnRenamed("ingested_at_ts", "ingested_at").select(*GOLD_COLUMNS, *extra)
 
 
 def gold_jobs(bronze: DataFrame, q: R.QualityRules = R.QualityRules(), require_relevant: bool = False) -> DataFrame:

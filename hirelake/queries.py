@@ -509,6 +509,16 @@ def gold_changes(spark, base, cutoff: str = "2025-10-01T00:00:00Z", run_id: str
     return run(old, gold(spark, base, run_id))
 
 
+def gold_change_log(spark, base, run_id: str = RUN_ID, target: str | None = None):
+    """Every day's changes to Gold, as stored; a log already at ``target`` gains the days it lacks."""
+    from .operators.change_log import GoldChangeLog
+    apply_defaults(spark)
+    log = GoldChangeLog(spark, target or new_work_dir(spark, "change-log"))
+    log.update(_postings(spark, base), run_id)
+    return log.changes().select("version", "fetched_on", "job_id", "change", "dedup_key", "title", "company", "location",
+                                "quality_score", "description_text")
+
+
 # ---------------------------------------------------------------- incremental embedding and refresh
 
 def embed_backfill(spark, base, run_id: str = RUN_ID, model: str = DEFAULT_MODEL, limit: int | None = None,

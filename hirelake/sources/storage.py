@@ -111,6 +111,9 @@ class BatchLog:
     def _committed(self) -> dict:
         return dict(reversed(name.split("-", 1)) for name in marks(self.spark, f"{self.root}/{COMMITS}"))
 
+    def exists(self) -> bool:
+        return bool(self._committed())
+
     def add(self, batch_id: int, rows: DataFrame) -> None:
         if str(batch_id) not in self._committed().values():
             attempt = uuid.uuid4().hex[:12]
