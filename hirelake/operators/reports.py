@@ -129,3 +129,20 @@ def application_funnel(stages: DataFrame) -> DataFrame:
     medians = middle.groupBy("stage", "_next").agg(F.avg(F.col("_time") / 86_400_000_000).alias("median_days"), F.first("visits").alias("visits"))
     return medians.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("stage"))).select(
         "stage", F.when(F.col("_next") != "", F.col("_next")).alias("next_stage"), "visits", "share", "median_days")
+
+
+def candidate_standing(saved: DataFrame, applications: DataFrame, notes: DataFrame) -> DataFrame:
+    """One row per candidate and posting with a bookmark or an application, and the application's notes in order.
+
+    Of several rows for one pair, the one with the smallest id counts.
+    """
+    first = lambda table, key, **columns: table.groupBy("profile_id", "job_id").agg(
+        F.min_by(F.struct(key, *[F.col(c).alias(name) for name, c in columns.items()]), key).alias("r")).select("profile_id", "job_id", "r.*")
+    texts = notes.groupBy("application_id").agg(F.array_sort(F.collect_list(F.struct("created_at", "note_text"))).alias("n")).select(
+        "application_id", F.col("n.note_text").alias("interview_notes"))
+    bookmarks = first(saved, "saved_job_id", saved_at="saved_at", saved_notes="notes")
+    stages = first(applications, "application_id", stage="stage", follow_up_at="follow_up_at", company="company_snapshot",
+                   title="title_snapshot", updated_at="updated_at")
+    return bookmarks.join(stages, ["profile_id", "job_id"], "full_outer").join(texts, "application_id", "left").select(
+        "profile_id", "job_id", "saved_at", "saved_notes", "stage", "follow_up_at", "company", "title", "updated_at",
+        F.coalesce("interview_notes", F.array().cast("array<string>")).alias("interview_notes"))

@@ -20,7 +20,9 @@ from ..operators import curation as C
 from ..operators import embedding as E
 from ..operators.profiles import parse_updates, rejected_updates, replace_skills, upsert_profiles
 from ..operators.sync import apply_changes, gold_changes
-from ..operators.tracker import TrackerBatch, apply_stage_stats, fold_stage_stats
+from ..operators.reports import candidate_standing
+from ..operators.tracker import PAIR, TrackerBatch, apply_stage_stats, fold_stage_stats
+from ..plans.tracker import OUTPUTS, next_tables
 from ..rules import DEFAULT_MODEL, ChunkSettings
 from ..schemas import FEED_PAGES, JOB_POSTINGS, JOB_VECTORS, PROFILE_UPDATES, SILVER_COLUMNS, TRACKER_ACTIONS
 from ..sources import feeds as FD
@@ -168,6 +170,66 @@ def stream_tracker_actions(spark: SparkSession, source: str, work: str, gold: Da
     return apply_stage_stats(applications, state.read(), snapshots).select(*applications.columns)
 
 
+class TrackerState:
+    """The five tracker tables under a stream of actions, kept as what each batch wrote for the pairs it touched.
+
+    A late action can change whatever its (profile, job) pair had before: bookmarks, the application, which notes
+    find one, audit rows and refusals.  So a batch computes its pairs anew from all their actions, and appends the
+    result; a pair's rows are those of the last batch that touched it, or the given ones.  No other pair is rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, saved: DataFrame, applications: DataFrame, notes: DataFrame):
+        self.given = {"saved_jobs": saved, "applications": applications, "interview_notes": notes}
+        self.actions = BatchLog(spark, f"{work}/actions")
+        self.tables = {name: BatchLog(spark, f"{work}/{name}") for name in OUTPUTS}
+
+    def apply(self, batch: DataFrame, batch_id: int, gold: DataFrame, profiles: DataFrame) -> None:
+        """Add a batch of actions; one that was added before, wholly or in part, is completed but not repeated."""
+        self.actions.add(batch_id, batch.withColumn("batch", F.lit(batch_id)))
+        pairs = cut_lineage(batch.select(*PAIR).distinct())
+        own = lambda table: table.join(pairs, PAIR, "left_semi")
+        seen = cut_lineage(own(self.actions.read()).drop("batch").dropDuplicates(["seq"]))
+        tables = next_tables(TrackerBatch(seen, gold, profiles, own(self.given["saved_jobs"]), own(self.given["applications"]),
+                                          self.given["interview_notes"].limit(0)))
+        # Notes and audit rows carry the number of their action, which names the pair.
+        for name, number in (("interview_notes", "note_id"), ("agent_action_log", "action_id")):
+            tables[name] = tables[name].drop("profile_id").join(seen.select(F.col("seq").alias(number), *PAIR), number)
+        for name, rows in tables.items():
+            self.tables[name].add(batch_id, rows.withColumn("batch", F.lit(batch_id)))
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table; audit rows and refusals need a first batch."""
+        given = self.given.get(name)
+        if not self.actions.exists():
+            return given
+        last = self.actions.read().groupBy(*PAIR).agg(F.max("batch").alias("batch"))
+        rows = self.tables[name].read().join(last, [*PAIR, "batch"], "left_semi").drop("batch")
+        if given is None:
+            return rows.drop("job_id") if name == "agent_action_log" else rows
+        kept = given if name == "interview_notes" else given.join(last, PAIR, "left_anti")
+        return kept.unionByName(rows.select(*given.columns))
+
+
+def stream_tracker_state(spark: SparkSession, source: str, work: str, gold: DataFrame, profiles: DataFrame, saved: DataFrame,
+                         applications: DataFrame, notes: DataFrame, files_per_batch: int = 1, available_now: bool = True) -> DataFrame:
+    """Keep bookmarks, applications, notes, audit log and refusals current; returns where each candidate stands.
+
+    Whatever the arrival order, batch bounds, repeats or restarts, the tables equal those of one run over all actions.
+    """
+    state = TrackerState(spark, work, saved, applications, notes)
+    applied = _Applied(spark, f"{work}/_APPLIED")
+    gold = cut_lineage(gold.select("job_id", "dedup_key", "company", "title", "quality_score"))
+    profiles = cut_lineage(profiles.select("profile_id"))
+
+    def handle(batch: DataFrame, batch_id: int):
+        if not applied.done(batch_id):
+            state.apply(batch, batch_id, gold, profiles)
+            applied.mark(batch_id)
+
+    _run(_reader(spark, TRACKER_ACTIONS, source, files_per_batch), handle, f"{work}/checkpoint", available_now)
+    return candidate_standing(*(state.read(name) for name in ("saved_jobs", "applications", "interview_notes")))
+
+
 # ---------------------------------------------------------------- profiles
 
 def stream_profile_updates(spark: SparkSession, source: str, work: str, profiles: DataFrame, skills: DataFrame,
@@ -239,5 +301,5 @@ def incremental_sync(spark: SparkSession, source: str, work: str, run_id: str, f
     return serving.read()
 
 
-__all__ = ["stream_curation", "stream_embed_backfill", "stream_vector_index", "stream_tracker_actions",
+__all__ = ["stream_curation", "stream_embed_backfill", "stream_vector_index", "stream_tracker_actions", "stream_tracker_state",
            "stream_profile_updates", "incremental_sync"]
