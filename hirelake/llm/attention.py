@@ -22,7 +22,8 @@ ROWS = 2048
 #: Classes of next tokens: the most frequent ones alone; of the rest, those that begin a word and those that
 #: continue one each have half of the other classes, of about equal weight.
 CLASSES, ALONE = 128, 112
-BATCH_WINDOWS = 128
+#: Windows of one learning step; and of one scoring step, whose arrays stay in the processor's cache.
+BATCH_WINDOWS, SCORED_WINDOWS = 128, 64
 #: Weight of the shares in the whole corpus against those after one token, in occurrences.
 PRIOR = 5
 
@@ -88,7 +89,7 @@ class AttentionModel:
             self.weights[name] = flat[at:at + w.size].reshape(w.shape).astype(np.float32)
             at += w.size
 
-    def windows(self, texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def windows(self, texts: list[np.ndarray], size: int = BATCH_WINDOWS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of input rows (-1: before or beyond the text), next tokens (-1: none) and the tokens' places among all.
 
         ``texts`` hold token ids with the closing one.
@@ -99,8 +100,8 @@ class AttentionModel:
         flat = np.concatenate(texts)
         owner = np.repeat(np.arange(len(texts)), count)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        for at in range(0, len(owner), BATCH_WINDOWS):
-            part = slice(at, at + BATCH_WINDOWS)
+        for at in range(0, len(owner), size):
+            part = slice(at, at + size)
             place = (number[part, None] - 1) * HALF + np.arange(WINDOW)
             inside = (place >= 0) & (place < lengths[owner[part], None])
             token = flat[np.where(inside, place + begin[owner[part], None], 0)]
@@ -122,7 +123,8 @@ class AttentionModel:
         read = score @ v
         logits = read.reshape(-1, SIZE) @ w["out"] + self.table[rows[:, HALF:].ravel()]
         top = logits.max(axis=1, keepdims=True)
-        chance = np.exp(logits - top)
+        chance = logits - top
+        np.exp(chance, out=chance)
         total = chance.sum(axis=1, keepdims=True)
         chance /= total
         return {"x": x, "q": q, "k": k, "v": v, "attention": score, "read": read, "logits": logits, "total": top + np.log(total), "chance": chance}
@@ -142,7 +144,7 @@ class AttentionModel:
         """Natural logs of every token's chance, and of the chance that a word begins at its place, text after text."""
         out = np.zeros(sum(map(len, texts)))
         begins = np.zeros(len(out))
-        for rows, token, place in self.windows(texts):
+        for rows, token, place in self.windows(texts, SCORED_WINDOWS):
             f, flat = self.forward(rows), token.ravel()
             real = np.flatnonzero(flat >= 0)
             out[place.ravel()[real]] = (f["logits"][real, self.words.group[flat[real]]] - f["total"][real, 0]
