@@ -95,6 +95,9 @@ def layers_cte(source: str = "job_postings", px: str = "") -> str:
 
 SCORED_CTE = layers_cte()
 SILVER_CTE = SCORED_CTE
+#: The layers as they stood on 1 October 2025: ``old_scored``, ``old_silver`` and ``old_gold``.
+OLD_LAYERS_CTE = layers_cte("(SELECT * FROM job_postings WHERE " + _iso("ingested_at")
+                            + " < TIMESTAMPTZ '2025-10-01 00:00:00+00') jp", "old_")
 
 
 COLLAPSE_DESCRIPTION_SQL = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..rules import STAGES, VECTOR_DIM
+from ..session import cut_lineage
 
 NOT_NULL = {
     "profiles": ["display_name", "target_roles", "preferred_locations", "remote_only", "created_at", "updated_at"],
@@ -27,6 +28,11 @@ ROW_ID = {"profiles": "profile_id", "profile_skills": "skill_id", "saved_jobs":
           "applications": "application_id", "interview_notes": "note_id", "job_vectors": "embedding_id"}
 
 
+#: The parent table and key that each table's rows refer to, parents first.
+PARENTS = {"profiles": None, "profile_skills": ("profiles", "profile_id"), "saved_jobs": ("profiles", "profile_id"),
+           "applications": ("profiles", "profile_id"), "interview_notes": ("applications", "application_id")}
+
+
 def _rows(df: DataFrame, table: str, rule: str, cond) -> DataFrame:
     return df.where(cond).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                                  F.col(ROW_ID[table]).cast("bigint").alias("row_id"))
@@ -61,6 +67,53 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def repair_state(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Make the tables named in ``PARENTS`` meet their constraints; returns (report, repaired tables, rows set aside).
+
+    Rows that break a not-null or check rule, or whose parent is missing or set aside, are set aside with their
+    ``reason``.  Of rows that share a unique key, the one with the smallest id stays; notes of a removed application
+    move to the one that stays.  The report has one row per row set aside, merged or moved.
+    """
+    found: dict[str, DataFrame] = {}
+    for table, parent in PARENTS.items():
+        row_id = ROW_ID[table]
+        broken = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NOT_NULL[table]])
+        reason = F.when(broken, F.lit("not_null"))
+        if table == "applications":
+            reason = reason.when(~F.col("stage").isin(*STAGES), F.lit("check"))
+        rows = tables[table].withColumn("_kept", F.lit(None).cast("bigint"))
+        if parent:
+            parent_table, key = parent
+            standing = found[parent_table].where(F.col("_reason").isNull()).groupBy(key).agg(
+                F.lit(True).alias("_parent"), F.min("_kept").alias("_moved"))
+            rows = rows.drop("_kept").join(standing, key, "left").withColumnRenamed("_moved", "_kept")
+            reason = reason.when(F.col("_parent").isNull(), F.lit("foreign_key"))
+        rows = rows.withColumn("_reason", reason)
+        if table in UNIQUE:
+            # Only repeated keys are joined back, each as one row.
+            repeated = rows.where(F.col("_reason").isNull()).groupBy(*UNIQUE[table]).agg(
+                F.min(row_id).alias("_first"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+            rows = rows.drop("_kept").join(repeated, UNIQUE[table], "left").withColumn(
+                "_kept", F.when(F.col("_reason").isNull() & (F.col("_first") != F.col(row_id)), F.col("_first")))
+        found[table] = cut_lineage(rows.select(*tables[table].columns, "_reason", F.when(F.col("_reason").isNull(), F.col("_kept")).alias("_kept")))
+
+    reports, repaired, aside = [], {}, {}
+    for table, rows in found.items():
+        columns, moves = tables[table].columns, table == "interview_notes"
+        reports.append(rows.where(F.col("_reason").isNotNull() | F.col("_kept").isNotNull()).select(
+            F.lit(table).alias("table_name"), F.col(ROW_ID[table]).cast("bigint").alias("row_id"),
+            F.when(F.col("_reason").isNotNull(), F.lit("set_aside")).otherwise(F.lit("moved" if moves else "merged")).alias("action"),
+            F.coalesce("_reason", F.lit("unique")).alias("reason"), F.col("_kept").alias("kept_id")))
+        aside[table] = rows.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reason"))
+        good = rows.where(F.col("_reason").isNull())
+        if moves:
+            good = good.withColumn("application_id", F.coalesce("_kept", "application_id"))
+        else:
+            good = good.where(F.col("_kept").isNull())
+        repaired[table] = good.select(*columns)
+    return reduce(DataFrame.unionByName, reports), repaired, aside
+
+
 def purge_profiles(tables: dict[str, DataFrame], ids: list[int]):
     """Remove profiles and their skills, saves, applications and those applications' notes.
 

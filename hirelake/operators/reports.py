@@ -109,6 +109,22 @@ def skill_demand(gold: DataFrame, profile_skills: DataFrame) -> DataFrame:
     return counts.select("skill", "postings", (F.col("postings") / max(1, total)).alias("posting_share"), "profiles")
 
 
+def search_outcomes(results: DataFrame, requests: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per rank: the search results shown there, and how many of them the candidate later saved or applied to.
+
+    ``results`` holds ``query_id``, ``rank`` and ``job_id``; ``actions`` the accepted tracker actions with ``stage_norm``.
+    The latest action of a pair tells whether any came after the search.
+    """
+    latest = actions.groupBy("profile_id", "job_id").agg(
+        F.max(F.when(F.col("action") == "save", F.col("ts"))).alias("_saved"),
+        F.max(F.when((F.col("action") == "stage") & (F.col("stage_norm") == "applied"), F.col("ts"))).alias("_applied"))
+    shown = results.select("query_id", "rank", "job_id").join(requests.select("query_id", "profile_id", "requested_at"), "query_id")
+    counts = shown.join(latest, ["profile_id", "job_id"], "left").groupBy("rank").agg(
+        F.count("*").alias("results"), F.count_if(F.col("_saved") > F.col("requested_at")).alias("saved"),
+        F.count_if(F.col("_applied") > F.col("requested_at")).alias("applied"))
+    return counts.select("*", (F.col("saved") / F.col("results")).alias("saved_share"), (F.col("applied") / F.col("results")).alias("applied_share"))
+
+
 def application_funnel(stages: DataFrame) -> DataFrame:
     """How visits to a stage lead on to the next one: number, share of the stage's visits, median days.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .curation_sql import SILVER_CTE, _iso, layers_cte
+from .curation_sql import OLD_LAYERS_CTE, SILVER_CTE
 from .retrieval_sql import VECTORS_CTE
 
 _STAGES = "('saved', 'applied', 'interviewing', 'rejected', 'offer', 'withdrawn')"
@@ -138,9 +138,33 @@ def _violations() -> str:
 
 CONSTRAINT_VIOLATIONS_SQL = _violations()
 
+
+def _repairs() -> str:
+    marked, reports = [], []
+    parents = {"profile_skills": ("profiles", "profile_id"), "saved_jobs": ("profiles", "profile_id"),
+               "applications": ("profiles", "profile_id"), "interview_notes": ("applications", "application_id")}
+    for t in ("profiles", *parents):
+        rid, cols = _NOT_NULL[t]
+        rules = f"WHEN {' OR '.join(f'{c} IS NULL' for c in cols)} THEN 'not_null'"
+        if t == "applications":
+            rules += f" WHEN stage NOT IN {_STAGES} THEN 'check'"
+        if t in parents:
+            parent, key = parents[t]
+            rules += f" WHEN {key} NOT IN (SELECT {key} FROM {parent}_m WHERE reason IS NULL) THEN 'foreign_key'"
+        kept = f"min({rid}) OVER (PARTITION BY reason IS NULL, {', '.join(_UNIQUE[t])})" if t in _UNIQUE else rid
+        marked.append(f"{t}_m AS (SELECT *, {rid} AS row_id, {kept} AS kept FROM (SELECT *, CASE {rules} END AS reason FROM {t}))")
+        reports.append(f"SELECT '{t}' AS table_name, row_id, 'set_aside' AS action, reason, NULL::BIGINT AS kept_id FROM {t}_m "
+                       "WHERE reason IS NOT NULL")
+        reports.append(f"SELECT '{t}', row_id, 'merged', 'unique', kept FROM {t}_m WHERE reason IS NULL AND kept <> row_id")
+    reports.append("SELECT 'interview_notes', n.row_id, 'moved', 'unique', a.kept FROM interview_notes_m n "
+                   "JOIN applications_m a USING (application_id) WHERE n.reason IS NULL AND a.kept <> a.row_id")
+    return f"WITH {', '.join(marked)}\n" + "\nUNION ALL\n".join(reports)
+
+
+REPAIR_STATE_SQL = _repairs()
+
 GOLD_CHANGES_SQL = f"""WITH {SILVER_CTE},
-{layers_cte("(SELECT * FROM job_postings WHERE " + _iso("ingested_at")
-            + " < TIMESTAMPTZ '2025-10-01 00:00:00+00') jp", "old_")},
+{OLD_LAYERS_CTE},
 n AS (SELECT * FROM gold QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY quality_score DESC, dedup_key) = 1),
 o AS (SELECT * FROM old_gold
       QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY quality_score DESC, dedup_key) = 1),
@@ -177,5 +201,6 @@ REFERENCE_SQL = {
     "read_feed_pages": READ_FEED_PAGES_SQL,
     "pending_jobs": PENDING_JOBS_SQL,
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "repair_state": REPAIR_STATE_SQL,
     "gold_changes": GOLD_CHANGES_SQL,
 }

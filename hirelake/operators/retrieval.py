@@ -1,6 +1,9 @@
 """Vector retrieval: exact cosine scoring, per-query top pools and an inverted-file index.
 
-Scoring is blocked.  Chunks are cut into blocks of at most ``chunk_block`` rows per
+Exact search sends a query table of limited size to the chunks: every task reads its chunks once,
+keeps each query's local top pool, and only those winners are shuffled.
+
+Larger query tables, and searches of single cells, are scored in blocks.  Chunks are cut into blocks of at most ``chunk_block`` rows per
 (model, cell) and queries into blocks of at most ``query_block`` rows per model; each
 (chunk block, query block) pair meets in one co-grouped pandas task that computes the
 similarity matrix with one NumPy matrix product and keeps only each query's local top
@@ -35,6 +38,10 @@ SCORE_SCHEMA = StructType([StructField("query_id", LongType()), StructField("emb
                            StructField("job_id", StringType()), StructField("chunk_index", IntegerType()),
                            StructField("similarity", DoubleType())])
 MAX_CENTROID_BYTES = 256 * 1024 * 1024
+#: Query vectors of at most this size in all are sent to every task that reads chunks.
+MAX_QUERY_BYTES = 32 * 1024 * 1024
+#: Queries and chunks scored by one matrix product while chunks are read.
+QUERIES_AT_ONCE, CHUNKS_AT_ONCE = 512, 1024
 #: Two vectors have one direction when their cosine falls short of 1 by less than this.
 SAME_DIRECTION = 1e-12
 
@@ -116,6 +123,69 @@ def block_scores(chunks: DataFrame, queries: DataFrame, keep_all: bool = False,
     return c.groupBy(*keys).cogroup(q.groupBy(*keys)).applyInPandas(lambda a, b: scorer(a, b), SCORE_SCHEMA)
 
 
+class _LocalPools:
+    """The nearest chunks of a block of queries among all chunks seen so far; ties go to the smaller embedding id."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pools: np.ndarray):
+        self.ids, self.pools = ids, pools
+        self.vectors = vectors.astype(np.float64)
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.bars = np.full(len(ids), -np.inf)
+        self.kept: list[pd.DataFrame] = []
+        self.waiting = 0
+
+    def add(self, chunks: pd.DataFrame, vectors: np.ndarray) -> None:
+        """Take in ``chunks`` (embedding_id, job_id, chunk_index) with their vectors."""
+        sims = np.clip((self.vectors @ vectors.T) / np.outer(self.norms, np.linalg.norm(vectors, axis=1)), -1.0, 1.0)
+        query, chunk = np.nonzero(sims >= self.bars[:, None])
+        self.kept.append(chunks.iloc[chunk].assign(query=query, similarity=sims[query, chunk]))
+        self.waiting += len(query)
+        if self.waiting > self.pools.sum():
+            self.cut()
+
+    def cut(self) -> pd.DataFrame:
+        """Drop chunks outside their query's pool, and raise the bar of queries whose pool is full."""
+        rows = pd.concat(self.kept)
+        rows = rows.iloc[np.lexsort((rows["embedding_id"], -rows["similarity"], rows["query"]))]
+        query = rows["query"].to_numpy()
+        place = np.arange(len(rows)) - np.searchsorted(query, query)
+        last = place == self.pools[query] - 1
+        self.bars[query[last]] = rows["similarity"].to_numpy()[last]
+        rows = rows[place < self.pools[query]]
+        self.kept, self.waiting = [rows], 0
+        return rows
+
+    def result(self) -> pd.DataFrame:
+        rows = self.cut()
+        return rows.assign(query_id=self.ids[rows["query"]])[[f.name for f in SCORE_SCHEMA.fields]]
+
+
+def scan_scores(chunks: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each task's local top ``pool`` per query of the same model, without a shuffle of ``chunks``.
+
+    ``queries`` (model_name, query_id, qvec, pool) is sent to every task, so its size must be bounded.
+    """
+    asked = queries.toPandas()
+    blocks = {model: [(part["query_id"].to_numpy()[i:i + QUERIES_AT_ONCE], np.stack(part["qvec"].to_numpy()[i:i + QUERIES_AT_ONCE]),
+                       part["pool"].to_numpy()[i:i + QUERIES_AT_ONCE]) for i in range(0, len(part), QUERIES_AT_ONCE)]
+              for model, part in asked.groupby("model_name")}
+    shared = chunks.sparkSession.sparkContext.broadcast(blocks)
+
+    def score(batches):
+        pools = {model: [_LocalPools(*block) for block in found] for model, found in shared.value.items()}
+        for batch in batches:
+            for model, part in batch.groupby("model_name"):
+                for start in range(0, len(part), CHUNKS_AT_ONCE):
+                    rows = part.iloc[start:start + CHUNKS_AT_ONCE]
+                    vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
+                    for block in pools.get(model, []):
+                        block.add(rows[["embedding_id", "job_id", "chunk_index"]], vectors)
+        for block in (b for found in pools.values() for b in found if b.kept):
+            yield block.result()
+
+    return chunks.select("model_name", "embedding_id", "job_id", "chunk_index", "embedding").mapInPandas(score, SCORE_SCHEMA)
+
+
 def top_pool(scores: DataFrame, pools: DataFrame, max_pool: int) -> DataFrame:
     """Global per-query pool: best ``pool`` candidates by similarity, then embedding id."""
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("embedding_id").asc())
@@ -143,13 +213,19 @@ def cosine_similarity(chunks: DataFrame, queries: DataFrame, **blocks) -> DataFr
 
 
 def vector_topk(chunks: DataFrame, queries: DataFrame, pool=40, max_pool: int | None = None,
-                count_from: DataFrame | None = None, **blocks) -> DataFrame:
-    """Exact nearest chunks per query; ``pool`` is an int or a Column of ``queries``."""
+                count_from: DataFrame | None = None, max_query_bytes: int = MAX_QUERY_BYTES, **blocks) -> DataFrame:
+    """Exact nearest chunks per query; ``pool`` is an int or a Column of ``queries``.
+
+    Queries whose vectors take more than ``max_query_bytes`` meet the chunks in shuffled blocks.
+    """
     pool_col = pool if not isinstance(pool, int) else F.lit(pool)
     q = _query_side(queries, pool_col).withColumn("cell", F.lit(0))
     max_pool = max_pool or largest_pool(queries, pool)
-    sizing = count_from.select("model_name", F.lit(0).alias("cell")) if count_from is not None else None
-    scores = block_scores(chunks.withColumn("cell", F.lit(0)), q, count_from=sizing, **blocks)
+    if 4 * (q.agg(F.sum(F.size("qvec"))).first()[0] or 0) <= max_query_bytes:
+        scores = scan_scores(chunks, q)
+    else:
+        sizing = count_from.select("model_name", F.lit(0).alias("cell")) if count_from is not None else None
+        scores = block_scores(chunks.withColumn("cell", F.lit(0)), q, count_from=sizing, **blocks)
     return top_pool(scores, q.select("query_id", "pool"), max_pool)
 
 

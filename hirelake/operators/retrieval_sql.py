@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .curation_sql import SILVER_CTE, UNICODE_SPACE_CLASS, strip_sql
+from .curation_sql import OLD_LAYERS_CTE, SILVER_CTE, UNICODE_SPACE_CLASS, strip_sql
 
 _PROBLEM = """CASE WHEN {v} IS NULL OR len({v}) <> 384 THEN 'wrong_dimension'
      WHEN list_bool_or(list_transform({v}, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
@@ -45,14 +45,14 @@ SELECT q.query_id, c.embedding_id, {_SIM} AS similarity
 FROM queries q JOIN vectors c ON q.model_name = c.model_name"""
 
 
-def _topk_cte(pool_expr: str, request_filter: str = "TRUE") -> str:
-    return f"""{SILVER_CTE}, {VECTORS_CTE},
+def _topk_cte(pool_expr: str, request_filter: str = "TRUE", layers: str = SILVER_CTE, postings: str = "SELECT job_id FROM gold") -> str:
+    return f"""{layers}, {VECTORS_CTE},
 reqs AS (SELECT *, {pool_expr} AS pool FROM queries WHERE {request_filter}),
 pool AS (
   SELECT q.query_id, row_number() OVER (PARTITION BY q.query_id ORDER BY {_SIM} DESC, c.embedding_id)::INT AS rank,
          c.embedding_id, c.job_id, c.chunk_index, {_SIM} AS similarity, q.pool
   FROM reqs q JOIN vectors c ON q.model_name = c.model_name
-  WHERE c.job_id IN (SELECT job_id FROM gold)
+  WHERE c.job_id IN ({postings})
   QUALIFY rank <= q.pool
 ),
 best AS (
@@ -136,18 +136,30 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY match_score D
                                                          pool_rank)::INT AS rank, job_id, match_score
 FROM ranked_in QUALIFY rank <= 8"""
 
-SEARCH_JOBS_SQL = f"""WITH {_topk_cte(_WEB_POOL, "channel = 'web'")}, {_scored(True, 'skill_name', (0.85, 0.0, 0.15))},
+_WEB_RANKED_CTE = f"""{_scored(True, 'skill_name', (0.85, 0.0, 0.15))},
 ranked AS (
   SELECT s.*, row_number() OVER (PARTITION BY s.query_id ORDER BY match_score DESC, quality_score DESC NULLS LAST,
                                                            pool_rank)::INT AS rank, {_WEB_K} AS k
   FROM ranked_in s JOIN reqs r ON s.query_id = r.query_id
   QUALIFY rank <= k
-)
+)"""
+
+SEARCH_JOBS_SQL = f"""WITH {_topk_cte(_WEB_POOL, "channel = 'web'")}, {_WEB_RANKED_CTE}
 SELECT r.query_id, r.rank, r.job_id, r.title, r.company, r.location, r.quality_score, r.relevance_score,
        r.similarity_r AS similarity, r.overlap_r AS skill_overlap, r.match_score, r.matched_skills, r.missing_skills,
        r.chunk_index, v.chunk_text, {{'similarity': ws, 'skill_overlap': wo, 'quality': wq}} AS weights
 FROM ranked r LEFT JOIN vectors v ON r.embedding_id = v.embedding_id"""
 
+SEARCH_ALERTS_SQL = f"""WITH {_topk_cte(_WEB_POOL, "channel = 'web'", f"{SILVER_CTE}, {OLD_LAYERS_CTE}",
+                                        "SELECT job_id FROM gold WHERE job_id NOT IN (SELECT job_id FROM old_gold)")}, {_WEB_RANKED_CTE},
+alerts AS (
+  SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY profile_id, job_id ORDER BY match_score DESC, query_id) = 1
+)
+SELECT a.profile_id, row_number() OVER (PARTITION BY a.profile_id ORDER BY a.match_score DESC, a.quality_score DESC, a.job_id)::INT AS pos,
+       a.job_id, a.query_id, a.title, a.company, g.apply_url, a.quality_score, a.similarity_r AS similarity, a.match_score,
+       a.matched_skills, a.missing_skills
+FROM alerts a JOIN gold_one g ON a.job_id = g.job_id"""
+
 SEARCH_JOBS_COMPACT_SQL = f"""WITH {_topk_cte(_TOOL_POOL, "channel = 'tool'")},
 {_scored(False, 'normalized_skill', None)},
 ranked AS (
@@ -167,6 +179,20 @@ FROM profiles p LEFT JOIN (SELECT profile_id, {_norm_skill('skill_name', True)}
   ON p.profile_id = n.profile_id
 GROUP BY p.profile_id"""
 
+_WORD_CHARACTER = r"\p{L}\p{Nd}_"
+UNTAGGED_SKILLS_SQL = f"""WITH {SILVER_CTE},
+held AS (SELECT unnest(skills) AS skill, count(*) AS profiles FROM ({NORMALIZE_SKILLS_SQL}) GROUP BY 1),
+texts AS (
+  SELECT extracted_skills, regexp_replace(lower(concat_ws(' ', coalesce(title, ''), coalesce(company, ''), coalesce(location, ''),
+           coalesce(description_text, ''), coalesce(array_to_string(tags, ' '), ''))), '{UNICODE_SPACE_CLASS}+', ' ', 'g') AS t
+  FROM gold
+)
+SELECT skill, count(*) AS mentions, count(*) FILTER (WHERE NOT list_contains(extracted_skills, skill)) AS missed,
+       any_value(profiles) AS profiles
+FROM held JOIN texts ON contains(t, skill)
+  AND regexp_matches(t, '(^|[^{_WORD_CHARACTER}])' || regexp_escape(skill) || '([^{_WORD_CHARACTER}]|$)')
+GROUP BY skill HAVING missed > 0"""
+
 REFERENCE_SQL = {
     "validate_vectors": VALIDATE_VECTORS_SQL,
     "upsert_embeddings": UPSERT_EMBEDDINGS_SQL,
@@ -178,5 +204,7 @@ REFERENCE_SQL = {
     "match_score": MATCH_SCORE_SQL,
     "rank_matches": RANK_MATCHES_SQL,
     "search_jobs": SEARCH_JOBS_SQL,
+    "search_alerts": SEARCH_ALERTS_SQL,
+    "untagged_skills": UNTAGGED_SKILLS_SQL,
     "search_jobs_compact": SEARCH_JOBS_COMPACT_SQL,
 }

@@ -7,6 +7,7 @@ action in (ts, seq) order with running windows, so the two formulations check ea
 from __future__ import annotations
 
 from .curation_sql import SILVER_CTE, strip_sql
+from .retrieval_sql import SEARCH_JOBS_SQL
 
 _STAGES = "('saved', 'applied', 'interviewing', 'rejected', 'offer', 'withdrawn')"
 _TS = "'%Y-%m-%dT%H:%M:%S.%fZ'"
@@ -142,7 +143,24 @@ SELECT n.seq, n.profile_id, 'add_interview_note', json_object('job_id', n.job_id
        n.ts
 FROM notes_ok n WHERE n.channel = 'tool' AND n.app_id IS NOT NULL"""
 
+SEARCH_OUTCOMES_SQL = f"""WITH results AS ({SEARCH_JOBS_SQL}),
+accepted AS (
+  SELECT * FROM tracker_actions WHERE seq NOT IN (SELECT seq FROM ({REJECT_ACTIONS_SQL}))
+),
+judged AS (
+  SELECT r.rank,
+    EXISTS (SELECT 1 FROM accepted a WHERE a.profile_id = q.profile_id AND a.job_id = r.job_id AND a.ts > q.requested_at
+            AND a.action = 'save') AS saved,
+    EXISTS (SELECT 1 FROM accepted a WHERE a.profile_id = q.profile_id AND a.job_id = r.job_id AND a.ts > q.requested_at
+            AND a.action = 'stage' AND lower({strip_sql('a.stage')}) = 'applied') AS applied
+  FROM results r JOIN search_requests q ON r.query_id = q.query_id
+)
+SELECT rank, count(*) AS results, count(*) FILTER (WHERE saved) AS saved, count(*) FILTER (WHERE applied) AS applied,
+       avg(saved::INT) AS saved_share, avg(applied::INT) AS applied_share
+FROM judged GROUP BY rank"""
+
 REFERENCE_SQL = {
+    "search_outcomes": SEARCH_OUTCOMES_SQL,
     "reject_actions": REJECT_ACTIONS_SQL,
     "save_jobs": SAVE_JOBS_SQL,
     "set_stages": SET_STAGES_SQL,

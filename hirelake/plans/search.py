@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import with_group_position
 from ..functions.text import round_half_up, strip_unicode
 from ..operators import ranking as RK
 from ..operators import retrieval as RT
@@ -36,7 +37,7 @@ def with_skill_gap(best: DataFrame, requests: DataFrame, gold: DataFrame, profil
     else:
         prof = RK.normalize_skills(profiles, skills, "normalized_skill", collapse=False)
     postings = gold_by_job(gold).select(
-        "job_id", "title", "company", "location", "quality_score", "relevance_score", "description_text",
+        "job_id", "title", "company", "location", "apply_url", "quality_score", "relevance_score", "description_text",
         RK.normalize_skill_array(F.col("extracted_skills"), policy.collapse_skill_spaces).alias("_job_skills"))
     req = requests.select("query_id", "profile_id")
     joined = best.join(req, "query_id").join(prof, "profile_id", "left").join(postings, "job_id", "left")
@@ -70,6 +71,24 @@ def search_jobs(requests, chunks, gold, profiles, skills) -> DataFrame:
         "match_score", "matched_skills", "missing_skills", "chunk_index", "chunk_text", "weights")
 
 
+def search_alerts(requests: DataFrame, chunks: DataFrame, gold: DataFrame, old_gold: DataFrame, profiles: DataFrame,
+                  skills: DataFrame) -> DataFrame:
+    """Postings new to Gold that fit the web searches of each profile, best fit first.
+
+    Every search is ranked again among the chunks of postings that ``gold`` has and ``old_gold`` lacks, so older
+    postings take no place.  A posting that several searches of a profile find is reported once, with the search
+    that it fits best.
+    """
+    new_ids = gold.select("job_id").distinct().join(old_gold.select("job_id"), "job_id", "left_anti")
+    new_chunks = cut_lineage(RT.gold_chunks(chunks, new_ids))
+    found = search(requests.where(refusal().isNull()), new_chunks, gold, profiles, skills, WEB_POLICY)
+    shown = ["query_id", "title", "company", "apply_url", "quality_score", "similarity", "match_score", "matched_skills", "missing_skills"]
+    best = found.withColumn("similarity", round_half_up(F.col("_s"), 4)).groupBy("profile_id", "job_id").agg(
+        F.min_by(F.struct(*shown), F.struct(-F.col("match_score"), "query_id")).alias("best")).select("profile_id", "job_id", "best.*")
+    order = [F.col("match_score").desc(), F.col("quality_score").desc(), F.col("job_id").asc()]
+    return with_group_position(best, ["profile_id"], order).select("profile_id", "pos", "job_id", *shown)
+
+
 def search_jobs_compact(requests, chunks, gold, profiles, skills) -> DataFrame:
     """Tool search output: fixed weights and a 700-character description preview."""
     ranked = search(requests, chunks, gold, profiles, skills, TOOL_POLICY)

@@ -282,6 +282,21 @@ def search_jobs(spark, base, run_id: str = RUN_ID):
     return PS.search_jobs(*_search_inputs(spark, base, run_id))
 
 
+def search_alerts(spark, base, run_id: str = RUN_ID, cutoff: str = "2025-10-01T00:00:00Z"):
+    """Postings that entered Gold since ``cutoff`` and fit searches that candidates made."""
+    requests, vectors, _, profiles, skills = _search_inputs(spark, base, run_id)
+    return PS.search_alerts(requests, vectors, cut_lineage(gold(spark, base, run_id)), _gold_before(spark, base, cutoff, run_id), profiles, skills)
+
+
+def search_outcomes(spark, base, run_id: str = RUN_ID):
+    """How often candidates save or apply to what the search shows them, by rank."""
+    from .operators.reports import search_outcomes as run
+    trusted = cut_lineage(gold(spark, base, run_id))
+    requests, vectors, _, profiles, skills = _search_inputs(spark, base, run_id)
+    accepted = _batch(spark, base, run_id, trusted).checked().where(F.col("reason").isNull())
+    return run(PS.search_jobs(requests, vectors, trusted, profiles, skills), requests, accepted)
+
+
 def search_jobs_compact(spark, base, run_id: str = RUN_ID):
     return PS.search_jobs_compact(*_search_inputs(spark, base, run_id))
 
@@ -344,9 +359,9 @@ def ann_recall(spark, base, run_id: str = RUN_ID, pool: int = 40, probes: int =
 
 # ---------------------------------------------------------------- tracker
 
-def _batch(spark, base, run_id: str = RUN_ID):
+def _batch(spark, base, run_id: str = RUN_ID, trusted: DataFrame | None = None):
     from .operators.tracker import TrackerBatch
-    return TrackerBatch(_t(spark, base, "tracker_actions"), gold(spark, base, run_id), _t(spark, base, "profiles"),
+    return TrackerBatch(_t(spark, base, "tracker_actions"), gold(spark, base, run_id) if trusted is None else trusted, _t(spark, base, "profiles"),
                         _t(spark, base, "saved_jobs"), _t(spark, base, "applications"),
                         _t(spark, base, "interview_notes"))
 
@@ -407,6 +422,17 @@ def constraint_violations(spark, base):
     return run(_state(spark, base))
 
 
+def repair_state(spark, base, target: str | None = None):
+    """Bring the tracker's tables in line with their constraints; writes them and the rows set aside as one version."""
+    from .operators.integrity import repair_state as run
+    from .sources.storage import commit_together
+    tables = _state(spark, base)
+    del tables["job_vectors"]
+    report, repaired, aside = run(tables)
+    frames = {"repairs": report, **repaired, **{f"rejected_{name}": rows for name, rows in aside.items()}}
+    return commit_together(spark, target or new_work_dir(spark, "repair"), frames)["repairs"]
+
+
 def purge_profiles(spark, base, ids: tuple = (1,), target: str | None = None):
     from .operators.integrity import purge_profiles as run
     optional = {name: read_or_empty(spark, base, name) for name in ("contacts", "agent_action_log")}
@@ -465,6 +491,12 @@ def skill_demand(spark, base, run_id: str = RUN_ID):
     return run(cut_lineage(gold(spark, base, run_id).select("extracted_skills")), normalize_skills(spark, base))
 
 
+def untagged_skills(spark, base, run_id: str = RUN_ID):
+    """Skills that candidates have and trusted postings mention, but that tagging misses."""
+    from .operators.skill_mentions import untagged_skills as run
+    return run(cut_lineage(gold(spark, base, run_id)), normalize_skills(spark, base))
+
+
 def replace_skills(spark, base, target: str | None = None):
     from .operators.profiles import replace_skills as run
     return _written(spark, run(_t(spark, base, "profiles"), _t(spark, base, "profile_skills"), _t(spark, base, "profile_updates")), "profile_skills", target)
@@ -500,13 +532,16 @@ def publish_snapshot(spark, base, run_id: str = RUN_ID, target: str | None = Non
     return report
 
 
-def gold_changes(spark, base, cutoff: str = "2025-10-01T00:00:00Z", run_id: str = RUN_ID):
+def _gold_before(spark, base, cutoff: str, run_id: str) -> DataFrame:
+    """Gold as it stood before ``cutoff``."""
     from .functions.time import parse_iso_timestamp
+    older = _postings(spark, base).where(parse_iso_timestamp(F.col("ingested_at")) < F.to_timestamp(F.lit(cutoff)))
+    return C.to_gold(C.silver_jobs(C.bronze_jobs(older, run_id)))
+
+
+def gold_changes(spark, base, cutoff: str = "2025-10-01T00:00:00Z", run_id: str = RUN_ID):
     from .operators.sync import gold_changes as run
-    postings = _postings(spark, base)
-    older = postings.where(parse_iso_timestamp(F.col("ingested_at")) < F.to_timestamp(F.lit(cutoff)))
-    old = C.to_gold(C.silver_jobs(C.bronze_jobs(older, run_id)))
-    return run(old, gold(spark, base, run_id))
+    return run(_gold_before(spark, base, cutoff, run_id), gold(spark, base, run_id))
 
 
 def gold_change_log(spark, base, run_id: str = RUN_ID, target: str | None = None):

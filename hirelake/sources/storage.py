@@ -101,6 +101,19 @@ class VersionedTable:
         return version
 
 
+def commit_together(spark: SparkSession, target: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write ``frames`` as the next version of the tables under ``target`` and return them as written.
+
+    Each goes to ``<target>/v<N>-<id>/<table>``.  One commit marker, created last, makes all of them current.
+    """
+    versions = [int(name.split("-", 1)[0]) for name in marks(spark, f"{target}/{COMMITS}")]
+    name = f"{max(versions, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    for table, rows in frames.items():
+        rows.write.mode("errorifexists").parquet(f"{target}/v{name}/{table}")
+    mark(spark, f"{target}/{COMMITS}", name)
+    return {table: spark.read.parquet(f"{target}/v{name}/{table}") for table in frames}
+
+
 class BatchLog:
     """Rows that each batch of a stream adds to a table, once per batch however often it is replayed."""
 
