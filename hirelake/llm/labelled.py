@@ -20,17 +20,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, longest: int,
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int,
                   encode: Callable[[list[bytes]], list[bytes]]) -> tuple[list[bytes], np.ndarray]:
     """At most ``limit`` encoded labelled texts, drawn by a hash of their id, and their 0/1 labels.
 
-    Held-out documents, null labels and texts above ``longest`` bytes are not learned from.  A document
-    labelled more than once counts with its larger label.
+    Held-out documents and null labels are not learned from.  A document labelled more than once counts with
+    its larger label.  The driver holds all codes, so ``encode`` must bound the size of each.
     """
     named = labels.filter(~held_out()).filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(
         F.max(label).cast("int").alias("label"))
     chosen = named.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(limit)
-    texts = docs.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest).select("doc_id", "text").join(
+    texts = docs.select("doc_id", "text").join(
         F.broadcast(chosen), "doc_id").select("doc_id", F.col("text").cast("string").alias("text"), "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

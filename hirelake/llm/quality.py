@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from hirelake.llm.labelled import log_odds, scored, sigmoid, training_rows
 from hirelake.llm.words import find_words, hash_words, sum_by_text
 
-#: Labelled rows used for training, and the longest text among them in bytes.
+#: Labelled rows used for training, and the different words learned from each: a text with more gives its heaviest.
 TRAINING_ROWS = 12_000
-LONGEST_TRAINING_TEXT = 400_000
+LEARNED_WORDS = 8_192
 
 BUCKETS = 1 << 17
 FACTORS = 8
@@ -58,8 +58,12 @@ def features(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def _encode(block: list[bytes]) -> list[bytes]:
     ids, weight, first, values = features(block)
-    return [values[i].tobytes() + ids[a:b].astype(np.int32).tobytes() + weight[a:b].tobytes()
-            for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True))]
+    coded = []
+    for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
+        # Words stand in the order of their hashes, so equal weights don't favour the start of a text.
+        chosen = a + np.sort(np.argsort(-weight[a:b], kind="stable")[:LEARNED_WORDS])
+        coded.append(values[i].tobytes() + ids[chosen].astype(np.int32).tobytes() + weight[chosen].tobytes())
+    return coded
 
 
 def _decode(coded: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,7 +150,7 @@ def fit(coded: list[bytes], labels: np.ndarray, steps: int = 300, batch: int = 1
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> QualityModel:
     """Fit a model to labelled documents outside the held-out fold; ``labels`` holds ``doc_id`` and ``quality``."""
-    return fit(*training_rows(docs, labels, "quality", limit, LONGEST_TRAINING_TEXT, _encode))
+    return fit(*training_rows(docs, labels, "quality", limit, _encode))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS, threshold: float = 0.3) -> DataFrame:

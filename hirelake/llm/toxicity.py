@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from hirelake.llm.labelled import log_odds, scored, sigmoid, training_rows
 from hirelake.llm.words import ALPHANUMERIC, find_words, hash_words
 
-#: Labelled rows used for training, and the longest text among them in bytes.
+#: Labelled rows used for training, and the words learned from each: a longer text gives those that it repeats least.
 TRAINING_ROWS = 12_000
-LONGEST_TRAINING_TEXT = 400_000
+LEARNED_WORDS = 8_192
 
 BUCKETS = 1 << 20
 #: A word that training has not seen is read by its first bytes.
@@ -44,7 +44,15 @@ def _buckets(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(block: list[bytes]) -> list[bytes]:
     ids, first = _buckets(block)
-    return [ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+    return [_least_repeated(ids[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
+def _least_repeated(ids: np.ndarray) -> np.ndarray:
+    """At most ``LEARNED_WORDS`` words of a text, in their order; ties go by hash, not by place."""
+    if len(ids) <= LEARNED_WORDS:
+        return ids
+    _, word, times = np.unique(ids[:, 0], return_inverse=True, return_counts=True)
+    return ids[np.sort(np.lexsort((ids[:, 0], times[word]))[:LEARNED_WORDS])]
 
 
 class ToxicityModel:
@@ -215,7 +223,7 @@ def _calibrate(model: ToxicityModel, logits: np.ndarray, language: np.ndarray, l
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit a model to labelled documents outside the held-out fold; ``labels`` holds ``doc_id`` and ``toxic``."""
-    return fit(*training_rows(docs, labels, "toxic", limit, LONGEST_TRAINING_TEXT, _encode))
+    return fit(*training_rows(docs, labels, "toxic", limit, _encode))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:

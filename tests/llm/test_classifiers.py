@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from hirelake.llm import quality, toxicity
+from hirelake.llm.labelled import training_rows
 
 SYLLABLES = "ba ce di fo gu ha le mi no pu ra se ti vo zu".split()
 INSULTS = ["blockhead", "scoundrel", "nitwit", "knave"]
@@ -77,3 +78,16 @@ def test_filters_stop_at_the_end_of_a_text():
                          np.array([t for _, _, t, _ in made_up(400, 3)], dtype=np.float32))
     texts = [b"ba ce", b"nitwit", b"", b"di fo gu"]
     assert model.score(texts) == pytest.approx(np.concatenate([model.score([t]) for t in texts]), abs=1e-6)
+
+
+def test_long_texts_are_learned_from_in_bounded_size(spark):
+    # Invented words, far more of them than are learned from one text.
+    long = " ".join("".join(SYLLABLES[int(d, 16) % 15] for d in f"{i:05x}") for i in range(30_000)) + " la" * 300_000 + " blockhead"
+    for module, size in ((quality, 8 * len(quality.STATISTICS) + 8 * quality.LEARNED_WORDS), (toxicity, 8 * toxicity.LEARNED_WORDS)):
+        assert len(module._encode([long.encode()])[0]) == size
+    short = "la " * 9_000 + "blockhead"
+    insult = toxicity._buckets([b"blockhead"])[0][0].tobytes()
+    assert insult in toxicity._encode([short.encode()])[0]
+    docs = spark.createDataFrame([(i, long) for i in range(1, 4)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 4)], "doc_id long, toxic int")
+    assert len(training_rows(docs, labels, "toxic", 10, toxicity._encode)[0]) == sum(zlib.crc32(str(i).encode()) % 5 != 0 for i in range(1, 4))
