@@ -34,3 +34,14 @@ def test_a_chunk_is_copied_only_for_queries_of_its_cell(spark, chunks):
     found = RT.block_scores(cells, asked, query_block=10)
     assert found.count() == 500 * 3  # more blocks would each give local winners of their own
     assert found.where("query_id = embedding_id AND similarity > 0.999999").count() == 500
+
+
+def test_cells_fitted_on_few_vectors_settle_on_all(spark, chunks, vectors):
+    found, centroids = RT.build_ann_index(chunks, cells=4, seeding=100)
+    cell = np.array([r.cell for r in found.orderBy("embedding_id").collect()])
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    centres = RT.centroid_arrays(centroids)["m"]
+    assert len(cell) == 1500 and (cell == (unit @ centres.T).argmax(axis=1)).all()
+    for i, centre in enumerate(centres):
+        mean = unit[cell == i].sum(axis=0)
+        assert np.allclose(mean / np.linalg.norm(mean), centre, atol=1e-8)
