@@ -45,3 +45,12 @@ def test_cells_fitted_on_few_vectors_settle_on_all(spark, chunks, vectors):
     for i, centre in enumerate(centres):
         mean = unit[cell == i].sum(axis=0)
         assert np.allclose(mean / np.linalg.norm(mean), centre, atol=1e-8)
+
+
+def test_cells_that_kept_their_members_are_not_fetched_again(spark, chunks, vectors):
+    centroids = {"m": vectors[:20].astype(float) / np.linalg.norm(vectors[:20], axis=1)[:, None]}
+    members = {}
+    first, total = RT._round(spark, chunks, centroids, members)
+    again, same = RT._round(spark, chunks, centroids, members)
+    assert all(v is not None for v in first["m"].values()) and set(again["m"].values()) == {None}
+    assert same["m"] == pytest.approx(total["m"])
