@@ -57,3 +57,18 @@ def test_stream_reports_where_candidates_stand(spark, sf0001):
         expected.append((*key, b.get("saved_at"), b.get("notes"), a.get("stage"), a.get("follow_up_at"), a.get("company_snapshot"),
                          a.get("title_snapshot"), a.get("updated_at"), [t for _, t in texts]))
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
+
+
+def test_actions_are_validated_once_for_all_tables(spark, sf0001):
+    profiles, saved, applications, notes = tables(spark, sf0001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    state = TrackerState(spark, tempfile.mkdtemp(), saved, applications, notes)
+    known = profiles.select("profile_id")
+    state.apply(read_table(spark, sf0001, "tracker_actions"), 0, Q.gold(spark, sf0001).checkpoint(), known.mapInArrow(counted, known.schema))
+    assert read.value == profiles.count()
