@@ -45,6 +45,20 @@ def test_cells_that_kept_their_members_are_not_fetched_again(spark, chunks, vect
     assert same["m"] == pytest.approx(total["m"])
 
 
+def test_centroids_reach_the_driver_only_once(spark, chunks, vectors, monkeypatch):
+    """However many rounds the cells take to settle, their vectors are collected at the end alone."""
+    fetched, collect = [], type(chunks).collect
+
+    def counted(df):
+        rows = collect(df)
+        fetched.extend(r for r in rows if any(isinstance(value, list) for value in r))
+        return rows
+    monkeypatch.setattr(type(chunks), "collect", counted)
+    start = vectors[:20].astype(float) / np.linalg.norm(vectors[:20], axis=1)[:, None]
+    found, _ = RT._lloyd(spark, chunks, {"m": start}, 1e-10)
+    assert found["m"].shape == start.shape and len(fetched) == 20
+
+
 def test_cells_fitted_on_few_vectors_settle_on_all(spark, chunks, vectors):
     found, centroids = RT.build_ann_index(chunks, cells=4, seeding=100)
     cell = np.array([r.cell for r in found.orderBy("embedding_id").collect()])
