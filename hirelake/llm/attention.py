@@ -27,7 +27,10 @@ BATCH_WINDOWS, SCORED_WINDOWS = 128, 64
 #: Weight of the shares in the whole corpus against those after one token, in occurrences.
 PRIOR = 5
 
-_CAUSAL = np.where(np.arange(WINDOW) <= np.arange(HALF)[:, None] + HALF, 0, -1e9).astype(np.float32)
+_CAUSAL = (np.arange(WINDOW) <= np.arange(HALF)[:, None] + HALF).astype(np.float32)
+#: What is read from the context is kept within these bounds, so that sums of powers neither overflow nor vanish.
+MOST = np.float32(40)
+_ONES = np.ones((CLASSES, 1), dtype=np.float32)
 
 
 class Vocabulary:
@@ -39,7 +42,7 @@ class Vocabulary:
     def __init__(self, counts: np.ndarray, begins: np.ndarray) -> None:
         order = np.argsort(-counts, kind="stable")
         self.end = len(counts) - 1
-        self.row = np.full(len(counts), ROWS - 1, dtype=np.int32)
+        self.row = np.full(len(counts), ROWS - 1, dtype=np.int16)
         self.row[order[:ROWS - 1]] = np.arange(len(order[:ROWS - 1]))
         self.group = np.empty(len(counts), dtype=np.int32)
         self.group[order[:ALONE]] = np.arange(len(order[:ALONE]))
@@ -94,40 +97,44 @@ class AttentionModel:
 
         ``texts`` hold token ids with the closing one.
         """
-        count = np.array([-(-len(t) // HALF) for t in texts])
+        flat = np.concatenate(texts)
         lengths = np.array([len(t) for t in texts])
         begin = np.cumsum(lengths) - lengths
-        flat = np.concatenate(texts)
-        owner = np.repeat(np.arange(len(texts)), count)
-        number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        for at in range(0, len(owner), size):
-            part = slice(at, at + size)
-            place = (number[part, None] - 1) * HALF + np.arange(WINDOW)
-            inside = (place >= 0) & (place < lengths[owner[part], None])
-            token = flat[np.where(inside, place + begin[owner[part], None], 0)]
-            before = flat[np.where(inside & (place > 0), place - 1 + begin[owner[part], None], 0)]
-            # A text opens as if another one had just ended.
-            rows = np.where(inside, self.words.row[np.where(place > 0, before, self.words.end)], -1)
-            yield rows, np.where(inside, token, -1)[:, HALF:], (place + begin[owner[part], None])[:, HALF:]
+        rows = self.words.row[np.append(self.words.end, flat[:-1])]
+        # A text opens as if another one had just ended.
+        rows[begin] = self.words.row[self.words.end]
+        # Half windows lie side by side, with an empty one before each text.
+        halves = -(-lengths // HALF) + 1
+        start = np.cumsum(halves) - halves
+        slot = np.arange(len(flat)) + np.repeat((start + 1) * HALF - begin, lengths)
+        filled = np.full((3, halves.sum() * HALF), -1, dtype=np.int32)
+        filled[:, slot] = rows, flat, np.arange(len(flat))
+        row, token, place = filled.reshape(3, -1, HALF)
+        scored = np.delete(np.arange(len(row)), start)
+        for at in range(0, len(scored), size):
+            part = scored[at:at + size]
+            yield np.concatenate([row[part - 1], row[part]], axis=1), token[part], place[part]
 
     def forward(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        """Scores and chances of all classes for the second half of every window, and what led to them."""
+        """Scores of all classes for the second half of every window, their powers and sums, and what led to them."""
         w = self.weights
-        x = w["embed"][rows] + w["place"]
-        q, k, v = x[:, HALF:] @ w["query"], x @ w["key"], x @ w["value"]
-        score = q @ k.transpose(0, 2, 1) / np.float32(SIZE ** 0.5) + _CAUSAL
-        score += np.where(rows < 0, np.float32(-1e9), np.float32(0))[:, None]
-        score -= score.max(axis=2, keepdims=True)
-        np.exp(score, out=score)
-        score /= score.sum(axis=2, keepdims=True)
+        x = w["embed"].take(rows, axis=0, mode="clip")
+        x += w["place"]
+        k, v = ((x.reshape(-1, SIZE) @ w[name]).reshape(x.shape) for name in ("key", "value"))
+        q = (x[:, HALF:].reshape(-1, SIZE) @ (w["query"] / np.float32(SIZE ** 0.5))).reshape(-1, HALF, SIZE)
+        score = q @ k.transpose(0, 2, 1)
+        np.exp(np.clip(score, -MOST, MOST, out=score), out=score)
+        score *= _CAUSAL
+        outside = np.flatnonzero(rows.min(axis=1) < 0)
+        score[outside] *= (rows[outside] >= 0)[:, None]
+        score /= score @ _ONES[:WINDOW]
         read = score @ v
-        logits = read.reshape(-1, SIZE) @ w["out"] + self.table[rows[:, HALF:].ravel()]
-        top = logits.max(axis=1, keepdims=True)
-        chance = logits - top
-        np.exp(chance, out=chance)
-        total = chance.sum(axis=1, keepdims=True)
-        chance /= total
-        return {"x": x, "q": q, "k": k, "v": v, "attention": score, "read": read, "logits": logits, "total": top + np.log(total), "chance": chance}
+        logits = read.reshape(-1, SIZE) @ w["out"]
+        np.clip(logits, -MOST, MOST, out=logits)
+        logits += self.table.take(rows[:, HALF:].ravel(), axis=0, mode="clip")
+        power = np.exp(logits)
+        total = power @ _ONES
+        return {"x": x, "q": q, "k": k, "v": v, "attention": score, "read": read, "logits": logits, "total": np.log(total), "power": power, "sum": total}
 
     def log_shares(self, rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural logs of the tokens' shares of their classes, each after a token of the given row."""
@@ -149,33 +156,41 @@ class AttentionModel:
             real = np.flatnonzero(flat >= 0)
             out[place.ravel()[real]] = (f["logits"][real, self.words.group[flat[real]]] - f["total"][real, 0]
                                         + self.log_shares(rows[:, HALF:].ravel()[real], flat[real]))
-            begins[place.ravel()[real]] = np.log(f["chance"][real] @ self.words.opening + 1e-30)
+            begins[place.ravel()[real]] = np.log((f["power"] @ self.words.opening)[real] / f["sum"][real, 0] + 1e-30)
         return out, begins
 
-    def learn(self, texts: list[np.ndarray], squares: dict[str, np.ndarray], rate: float = 0.2, batch: int = 128) -> None:
+    def learn(self, texts: list[np.ndarray], squares: dict[str, np.ndarray], rate: float = 0.2) -> None:
         """AdaGrad steps on every window of each text; ``squares`` carries the steps' scale from call to call."""
-        for all_rows, all_tokens, _ in self.windows(texts):
-            for at in range(0, len(all_rows), batch):
-                rows, token = all_rows[at:at + batch], all_tokens[at:at + batch].ravel()
-                for name, step in self.gradients(rows, token).items():
-                    squares[name] = squares.get(name, 1e-4) + step ** 2
-                    self.weights[name] -= (rate * step / np.sqrt(squares[name])).astype(np.float32)
+        for rows, token, _ in self.windows(texts):
+            for name, step in self.gradients(rows, token.ravel()).items():
+                if name not in squares:
+                    squares[name] = np.full_like(step, 1e-4)
+                squares[name] += step * step
+                step /= np.sqrt(squares[name])
+                step *= np.float32(rate)
+                self.weights[name] -= step
 
     def gradients(self, rows: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss over the tokens that are there."""
         w, f = self.weights, self.forward(rows)
-        real = token >= 0
-        error = f["chance"]
-        error[np.flatnonzero(real), self.words.group[token[real]]] -= 1
-        error *= (real / max(1, real.sum()))[:, None].astype(np.float32)
+        real = np.flatnonzero(token >= 0)
+        share = np.zeros((len(token), 1), dtype=np.float32)
+        share[real] = 1 / max(1, len(real))
+        error = f["power"]
+        error *= share / f["sum"]
+        error[real, self.words.group[token[real]]] -= share[real, 0]
         read = (error @ w["out"].T).reshape(f["read"].shape)
-        mixed = read @ f["v"].transpose(0, 2, 1)
-        score = f["attention"] * (mixed - (mixed * f["attention"]).sum(axis=2, keepdims=True)) / np.float32(SIZE ** 0.5)
-        q, k, v = score @ f["k"], score.transpose(0, 2, 1) @ f["q"], f["attention"].transpose(0, 2, 1) @ read
-        x = k @ w["key"].T + v @ w["value"].T
-        x[:, HALF:] += q @ w["query"].T
+        score = read @ f["v"].transpose(0, 2, 1)
+        score -= (read * f["read"]).sum(axis=2, keepdims=True)
+        score *= f["attention"]
         flat = lambda a: a.reshape(-1, a.shape[-1])
+        q, k, v = flat(score @ f["k"]), flat(score.transpose(0, 2, 1) @ f["q"]), flat(f["attention"].transpose(0, 2, 1) @ read)
+        q *= np.float32(SIZE ** -0.5)
+        x = (k @ w["key"].T + v @ w["value"].T).reshape(f["x"].shape)
+        x[:, HALF:] += (q @ w["query"].T).reshape(-1, HALF, SIZE)
+        order = np.argsort(rows.astype(np.int16), axis=None, kind="stable")
+        found, start = np.unique(rows.ravel()[order], return_index=True)
         embed = np.zeros_like(w["embed"])
-        np.add.at(embed, rows.ravel(), flat(x))
-        return {"embed": embed, "place": x.sum(axis=0), "query": flat(f["x"][:, HALF:]).T @ flat(q), "key": flat(f["x"]).T @ flat(k),
-                "value": flat(f["x"]).T @ flat(v), "out": flat(f["read"]).T @ error}
+        embed[found] = np.add.reduceat(flat(x)[order], start)
+        return {"embed": embed, "place": x.sum(axis=0), "query": flat(f["x"][:, HALF:]).T @ q, "key": flat(f["x"]).T @ k,
+                "value": flat(f["x"]).T @ v, "out": flat(f["read"]).T @ error}

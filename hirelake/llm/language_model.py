@@ -1,9 +1,9 @@
 """Log probabilities of whole documents: a word-frequency baseline and a causal self-attention model.
 
-Word counts cover all training text.  The attention model reads subword ids; its tables count the subwords and their
-neighbours in all training text, and its weights come from every window of every training document: each partition
-trains a copy, and the copies are averaged.  A word's chance is the product over its subwords and of the word's end
-after them, interpolated with the word's own frequency.
+Word counts cover all training text.  The attention model reads subword ids, which are found once and stored; its
+tables count the subwords and their neighbours in all training text, and its weights come from every window of every
+training document: each partition trains a copy, and the copies are averaged.  A word's chance is the product over
+its subwords and of the word's end after them, interpolated with the word's own frequency.
 Common words are looked up in memory, all others by a join with the word counts.
 """
 
@@ -17,10 +17,10 @@ from itertools import chain
 from math import log, log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from hirelake.llm.attention import CLASSES, ROWS, AttentionModel, Vocabulary
@@ -39,6 +39,8 @@ PAIR_SHARE = 5e-7
 REMEMBERED = 400_000
 COUNTED_AT_ONCE = 300_000
 PAIRS_AT_ONCE = 4_000_000
+#: Subwords handled at once, about; and words that the vocabulary splits in one call.
+SUBWORDS_AT_ONCE, SPLIT_AT_ONCE = 500_000, 1000
 
 
 def held_out() -> Column:
@@ -53,6 +55,8 @@ class Subwords:
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.end = self.library.get_vocab_size()
+        # Byte-level vocabularies write the blank before a word as this letter.
+        self.begins = np.array([*((self.library.id_to_token(i) or "").startswith("\u0120") for i in range(self.end)), True])
         self.forget()
 
     def forget(self) -> None:
@@ -60,12 +64,17 @@ class Subwords:
         self.known: dict[bytes, int] = {}
         self.ids, self.starts = np.array([self.end], dtype=np.int32), np.array([0, 1])
 
-    def begins(self) -> np.ndarray:
-        """Whether each id begins a word: byte-level vocabularies write the blank before it as this letter."""
-        return np.array([*((self.library.id_to_token(i) or "").startswith("\u0120") for i in range(self.end)), True])
-
-    def split(self, words: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.library.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+    def split(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, one after the other, and how many each has."""
+        pieces: list[str] = []
+        for at in range(0, len(words), SPLIT_AT_ONCE):
+            some = words[at:at + SPLIT_AT_ONCE]
+            line = " ".join(some)
+            # Words that hold other kinds of blanks could be taken together with the blank between them.
+            pieces += [line] if line.split() == some else some
+        found = self.library.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(f.ids for f in found), dtype=np.int32)
+        return ids, np.diff(np.append(np.flatnonzero(self.begins[ids]), len(ids)))
 
     def texts(self, block: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
         """Ids of each text's words and the closing id; and how many ids every word has, text after text."""
@@ -73,10 +82,10 @@ class Subwords:
             self.forget()
         new = list(set().union(*block).difference(self.known))
         if new:
-            found = self.split([w.decode("utf-8", "replace") for w in new])
+            ids, sizes = self.split([w.decode("utf-8", "replace") for w in new])
             self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int32)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
         look = self.known.__getitem__
         word = np.fromiter(chain.from_iterable(chain(map(look, words), (0,)) for words in block), dtype=np.int64)
         sizes = self.starts[word + 1] - self.starts[word]
@@ -95,6 +104,37 @@ def _split(block: list[bytes]) -> list[list[bytes]]:
     return [text.lower().split() for text in block]
 
 
+def with_subwords(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with the subword ids of each ``text``, the closing one included, stored as ``ids``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for block in text_blocks(batch.column("text")):
+                texts, _ = subwords(path).texts(_split(block))
+                ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, texts)], dtype=np.int32), np.concatenate(texts))
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, len(block)).columns, ids], names=[*batch.schema.names, "ids"])
+                at += len(block)
+
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    return saved(docs.mapInArrow(run, StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])), "subwords")
+
+
+def _texts(ids: pa.ListArray) -> list[np.ndarray]:
+    return np.split(ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())[:-1])
+
+
+def _id_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Ids of consecutive texts, about ``SUBWORDS_AT_ONCE`` at a time."""
+    for batch in batches:
+        if len(batch):
+            texts = _texts(batch.column("ids"))
+            ends = np.cumsum([len(t) for t in texts])
+            cuts = [0, *(np.flatnonzero(np.diff(ends // SUBWORDS_AT_ONCE)) + 1).tolist(), len(texts)]
+            for start, stop in zip(cuts, cuts[1:]):
+                yield texts[start:stop]
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and its ``count`` over all texts, the closing token included."""
 
@@ -123,39 +163,44 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def _start_model(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
     """A model whose tables hold how often each subword occurs and what follows it, over all of ``docs``."""
     library = Subwords(path)
+    docs = docs if "ids" in docs.columns else with_subwords(docs, path)
 
-    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"ids": subwords(path).split(frame["word"].tolist()), "count": frame["count"]})
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = subwords(path).split(batch.column("word").to_pylist())
+            n = np.bincount(ids, np.repeat(batch.column("count").to_numpy(), sizes), library.end).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], names=["id", "n"])
 
-    words = counts.filter(F.col("word") != END).mapInPandas(split, "ids array<int>, count bigint")
+    words = counts.filter(F.col("word") != END).select("word", "count")
     closed = counts.filter(F.col("word") == END).first()
     totals = np.zeros(library.end + 1)
-    for token, n in words.select(F.explode("ids").alias("id"), "count").groupBy("id").agg(F.sum("count")).collect():
+    for token, n in words.mapInArrow(split, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():
         totals[token] = n
     totals[-1] = closed["count"] if closed else 0
-    vocabulary = Vocabulary(totals, library.begins())
+    vocabulary = Vocabulary(totals, library.begins)
+
+    # Pairs of a row and a token, in the smaller type where it holds them: that one is sorted much faster.
+    kind = np.int32 if ROWS * len(totals) < 2 ** 31 else np.int64
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+            pair, n = np.unique(np.concatenate([np.empty(0, kind), *waiting]), return_counts=True)
             waiting.clear()
-            row, token = np.divmod(pair, len(totals))
-            return pa.RecordBatch.from_arrays([pa.array(row * CLASSES + vocabulary.group[token]), pa.array(pair), pa.array(n)], names=["cell", "pair", "n"])
-
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                # Every text ends with the closing token, after which the next one opens.
-                ids = np.concatenate([[vocabulary.end], *subwords(path).texts(_split(block))[0]])
-                waiting.append(vocabulary.row[ids[:-1]] * np.int64(len(totals)) + ids[1:])
-                if sum(map(len, waiting)) > PAIRS_AT_ONCE:
-                    yield flush()
+            row, token = np.divmod(pair.astype(np.int64), len(totals))
+            return pa.RecordBatch.from_arrays([pa.array(row * CLASSES + vocabulary.group[token]), pa.array(pair, pa.int64()), pa.array(n)], names=["cell", "pair", "n"])
+
+        for texts in _id_blocks(batches):
+            # Every text ends with the closing token, after which the next one opens.
+            ids = np.concatenate([[vocabulary.end], *texts]).astype(kind)
+            waiting.append(vocabulary.row[ids[:-1]] * kind(len(totals)) + ids[1:])
+            if sum(map(len, waiting)) > PAIRS_AT_ONCE:
+                yield flush()
         yield flush()
 
-    pairs = saved(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(follow, "cell bigint, pair bigint, n bigint").groupBy(
-        "cell", "pair").agg(F.sum("n").alias("n")), "subword-pairs")
+    pairs = saved(docs.select("ids").mapInArrow(follow, "cell bigint, pair bigint, n bigint").groupBy("cell", "pair").agg(
+        F.sum("n").alias("n")), "subword-pairs")
     cells = pairs.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     after = np.zeros(ROWS * CLASSES)
     after[cells["cell"].to_numpy(dtype=np.int64)] = cells["n"]
@@ -164,7 +209,11 @@ def _start_model(docs: DataFrame, counts: DataFrame, path: str) -> AttentionMode
 
 
 def train(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
-    """Train on every document of ``docs``, one model copy per partition, and average the copies."""
+    """Train on every document of ``docs``, one model copy per partition, and average the copies.
+
+    Documents without ``ids`` get them from ``with_subwords``.
+    """
+    docs = docs if "ids" in docs.columns else with_subwords(docs, path)
     model = _start_model(docs, counts, path)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -173,14 +222,13 @@ def train(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
         own.__dict__ = shared.value.__dict__ | {"weights": {n: w.copy() for n, w in shared.value.weights.items()}}
         squares: dict[str, np.ndarray] = {}
         seen = 0
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                own.learn(subwords(path).texts(_split(block))[0], squares)
-                seen += sum(map(len, block))
+        for texts in _id_blocks(batches):
+            own.learn(texts, squares)
+            seen += sum(map(len, texts))
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([own.flat()], pa.list_(pa.float32())), pa.array([float(seen)])], names=["weights", "seen"])
 
-    copies = saved(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "weights array<float>, seen double"), "model-copies")
+    copies = saved(docs.select("ids").mapInArrow(run, "weights array<float>, seen double"), "model-copies")
     mean = copies.select(F.posexplode("weights").alias("at", "w"), "seen").groupBy("at").agg(
         (F.sum(F.col("w") * F.col("seen")) / F.sum("seen")).alias("w")).toPandas().sort_values("at")
     if len(mean):
@@ -210,7 +258,7 @@ def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
     are an end alone; repeated rows and null ids are kept, extra columns ignored.  Without any training text the
     attention model knows no shares and takes all subwords for equally likely.
     """
-    kept = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    kept = with_subwords(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), vocabulary)
     training = kept.filter(~held_out())
     counts = saved(word_counts(training).filter("count > 0"), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -221,13 +269,16 @@ def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value
+        library = subwords(vocabulary)
         rare_type = pa.list_(pa.struct([("word", pa.string()), ("logs", pa.list_(pa.float64()))]))
         for batch in batches:
             ids = batch.column("doc_id")
             at = 0
             for block in text_blocks(batch.column("text")):
                 split = _split(block)
-                texts, parts = subwords(vocabulary).texts(split)
+                texts = _texts(batch.column("ids").slice(at, len(block)))
+                flat_ids = np.concatenate(texts)
+                parts = np.diff(np.append(np.flatnonzero(library.begins[flat_ids]), len(flat_ids)))
                 for words in split:
                     words.append(END.encode())
                 sizes = np.array([len(words) for words in split])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.llm.attention import CLASSES, HALF, ROWS, AttentionModel, Vocabulary
-from hirelake.llm.language_model import _start_model, _word_logs, document_scores, held_out, subwords, train, word_counts
+from hirelake.llm.language_model import Subwords, _start_model, _word_logs, document_scores, held_out, subwords, train, with_subwords, word_counts
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 #: Of 400 tokens, every third begins a word, as does the closing one.
@@ -118,5 +118,19 @@ def test_short_texts_are_learned_from(spark):
     assert not np.array_equal(first.flat(), both.flat())
 
 
+def test_words_split_together_have_the_subwords_of_each_alone():
+    library, words = Subwords(VOCABULARY), ["red", "\u00a0blue", "x\u00a0", "it's", "12,5", "\u00e9t\u00e9", "\u2003", "<|endoftext|>"]
+    ids, sizes = library.split(words)
+    alone = [library.library.encode(" " + w, add_special_tokens=False).ids for w in words]
+    assert (ids.tolist(), sizes.tolist()) == ([i for w in alone for i in w], [len(w) for w in alone])
+
+
+def test_stored_subwords_are_not_split_again(spark, monkeypatch):
+    docs = with_subwords(spark.createDataFrame([(0, "red green blue"), (1, None)], "doc_id long, text string"), VOCABULARY)
+    monkeypatch.setattr("hirelake.llm.language_model.with_subwords", None)
+    assert [len(r.ids) > 1 for r in docs.orderBy("doc_id").collect()] == [True, False]
+    assert np.any(train(docs, word_counts(docs), VOCABULARY).weights["out"])
+
+
 def test_empty_table(spark):
     assert document_scores(spark.createDataFrame([], SCHEMA), VOCABULARY).collect() == []
