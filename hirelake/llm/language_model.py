@@ -13,11 +13,12 @@ import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import accumulate, chain
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -30,8 +31,8 @@ from hirelake.llm.words import saved, text_blocks
 FOLDS, HELD_OUT_FOLD = 7, 2
 #: The closing token among the words; no word holds a line end.
 END = "\n"
-#: Words with at least this share of all tokens are looked up in memory: at most 250,000, of at most COMMON_BYTES.
-COMMON_SHARE, COMMON_BYTES = 4e-6, 64
+#: The most frequent words are looked up in memory: at most so many, each of at most COMMON_BYTES.
+COMMON_WORDS, COMMON_BYTES = 250_000, 64
 #: Weight of the word frequencies against the attention model.
 MEMORY = 0.1
 #: Pairs of neighbouring subwords with at least this share of all are kept: at most two million.
@@ -117,7 +118,7 @@ def with_subwords(docs: DataFrame, path: str) -> DataFrame:
                 at += len(block)
 
     docs = docs.withColumn("text", F.col("text").cast("string"))
-    return saved(docs.mapInArrow(run, StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])), "subwords")
+    return saved(docs.mapInArrow(run, StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])), "subwords", compression="zstd")
 
 
 def _texts(ids: pa.ListArray) -> list[np.ndarray]:
@@ -160,6 +161,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
+def common_words(counts: DataFrame) -> pa.Table:
+    """``word`` and ``count`` of the most frequent words: all that occur so often, as long as they are ``COMMON_WORDS`` at most."""
+    short = counts.filter(F.octet_length("word") <= COMMON_BYTES).withColumn("level", F.floor(F.log2("count") * 8))
+    sizes = short.groupBy("level").agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
+    levels = [level for (level, _), n in zip(sizes, accumulate(n for _, n in sizes)) if n <= COMMON_WORDS]
+    return short.filter(F.col("level") >= levels[-1] if levels else F.lit(False)).select("word", "count").toArrow()
+
+
 def _start_model(docs: DataFrame, counts: DataFrame, path: str) -> AttentionModel:
     """A model whose tables hold how often each subword occurs and what follows it, over all of ``docs``."""
     library = Subwords(path)
@@ -263,14 +272,15 @@ def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
     counts = saved(word_counts(training).filter("count > 0"), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     spark = docs.sparkSession
-    common = {w.encode(): n for w, n in counts.filter(
-        (F.col("count") >= total * COMMON_SHARE) & (F.octet_length("word") <= COMMON_BYTES)).collect()}
-    shared = spark.sparkContext.broadcast((train(training, counts, vocabulary), common))
+    common = common_words(counts)
+    shared = spark.sparkContext.broadcast((train(training, counts, vocabulary), common["word"].combine_chunks().cast(pa.binary()),
+                                           np.append(common["count"].to_numpy(), 0).astype(np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value
+        model, known, often = shared.value
         library = subwords(vocabulary)
-        rare_type = pa.list_(pa.struct([("word", pa.string()), ("logs", pa.list_(pa.float64()))]))
+        library.forget()
+        rare_type = pa.list_(pa.struct([("word", pa.string()), ("logs", pa.list_(pa.float32()))]))
         for batch in batches:
             ids = batch.column("doc_id")
             at = 0
@@ -283,9 +293,10 @@ def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
                     words.append(END.encode())
                 sizes = np.array([len(words) for words in split])
                 first = np.cumsum(sizes) - sizes
-                count = np.fromiter((known.get(w, 0) for words in split for w in words), dtype=np.float64, count=sizes.sum())
-                logs = _word_logs(model, texts, parts) + np.log(1 - MEMORY)
                 flat, owner = list(chain.from_iterable(split)), np.repeat(np.arange(len(split)), sizes)
+                # Words that are not among the common ones get the last count, which is 0.
+                count = often[pc.fill_null(pc.index_in(pa.array(flat, pa.binary()), value_set=known), -1).to_numpy()]
+                logs = _word_logs(model, texts, parts) + np.log(1 - MEMORY)
                 missing = np.flatnonzero(count == 0)
                 rare = [defaultdict(list) for _ in split]
                 for place, text, chance in zip(missing.tolist(), owner[missing].tolist(), logs[missing].tolist(), strict=True):
@@ -300,8 +311,8 @@ def document_scores(docs: DataFrame, vocabulary: str) -> DataFrame:
                      pa.array([[{"word": w.decode("utf-8", "replace"), "logs": c} for w, c in r.items()] for r in rare], rare_type), pa.array(score, pa.float64())], names=["doc_id", "n_tokens", "found", "sum", "rare", "score"])
                 at += len(block)
 
-    scored = saved(kept.mapInArrow(run, "doc_id bigint, n_tokens bigint, found bigint, sum double, rare array<struct<word:string,logs:array<double>>>, "
-                                        "score double").withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scored = saved(kept.mapInArrow(run, "doc_id bigint, n_tokens bigint, found bigint, sum double, rare array<struct<word:string,logs:array<float>>>, "
+                                        "score double").withColumn("row", F.monotonically_increasing_id()), "scored-texts", compression="zstd")
     # What a counted word's frequency adds to the attention model's part alone.
     gain = lambda x: F.log(F.exp(x) + F.col("count") * (MEMORY / max(1, total))) - x
     looked_up = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.logs").join(counts, "word").groupBy("row").agg(

@@ -48,10 +48,10 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and return the stored table."""
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and return the stored table; ``options`` are the writer's."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.attention import CLASSES, HALF, ROWS, AttentionModel, Vocabulary
 from hirelake.llm.language_model import Subwords, _start_model, _word_logs, document_scores, held_out, subwords, train, with_subwords, word_counts
+from hirelake.llm.words import saved
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 #: Of 400 tokens, every third begins a word, as does the closing one.
@@ -96,6 +97,22 @@ def test_base_scores(spark):
     assert all(r.score < 0 for r in found)
 
 
+def test_counted_words_are_looked_up_in_memory_if_they_fit(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr("hirelake.llm.language_model.saved", lambda df, name, **options: stored.setdefault(name, saved(df, name, **options)))
+    docs = spark.createDataFrame([(0, "the " * 250_000 + " ".join(f"w{i}" for i in range(3000))), (1, "the w1 unseen words")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_tokens, r.n_known, r.score) for r in document_scores(docs, VOCABULARY).collect()}
+    assert found[0][:2] == (253_001, 253_001) and found[1][:2] == (5, 3)
+    rare = {r.doc_id: sorted(w.word for w in r.rare) for r in stored.pop("scored-texts").collect()}
+    assert rare == {0: [], 1: ["unseen", "words"]}
+    # Words that do not fit, here all but the first, are joined with the same result; so is the closing token.
+    stored.clear()
+    monkeypatch.setattr("hirelake.llm.language_model.COMMON_WORDS", 2)
+    joined = {r.doc_id: (r.n_tokens, r.n_known, r.score) for r in document_scores(docs, VOCABULARY).collect()}
+    assert {r.doc_id: len(r.rare) for r in stored["scored-texts"].collect()} == {0: 3001, 1: 4}
+    assert all(joined[i] == pytest.approx(found[i], rel=1e-5) for i in found)
+
+
 def test_training_beats_the_counts_it_starts_from(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     training = docs.filter(~held_out())
